@@ -153,6 +153,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A glob naming exactly the table's file or folder, as file streams need a glob or folder.
+
+    Use it with the ``basePath`` option set to ``data_dir``.
+    """
+    return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir``; known tables are read with their declared schema."""
     reader = spark.read
