@@ -13,27 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DESCENDANTS_SQL = """
-WITH RECURSIVE walk(ancestor_id, descendant_id, depth, path) AS (
-  SELECT id, id, 0, array(id) FROM {nodes}
+_WALK_SQL = """
+WITH RECURSIVE walk(ancestor_id, descendant_id, depth, path, names) AS (
+  SELECT id, id, 0, array(id), array(name) FROM {nodes}
   UNION ALL
-  SELECT w.ancestor_id, n.id, w.depth + 1, concat(w.path, array(n.id))
+  SELECT w.ancestor_id, n.id, w.depth + 1, concat(w.path, array(n.id)), concat(w.names, array(n.name))
   FROM walk w JOIN {nodes} n ON n.parent_id = w.descendant_id
   WHERE NOT array_contains(w.path, n.id)
 )
-SELECT ancestor_id, descendant_id, CAST(min(depth) AS INT) AS depth
-FROM walk GROUP BY ancestor_id, descendant_id
-"""
-
-_FOREST_SQL = """
-WITH RECURSIVE walk(root_id, id, depth, path, seen) AS (
-  SELECT id, id, 0, array(name), array(id) FROM {roots}
-  UNION ALL
-  SELECT w.root_id, n.id, w.depth + 1, concat(w.path, array(n.name)), concat(w.seen, array(n.id))
-  FROM walk w JOIN {inner} n ON n.parent_id = w.id
-  WHERE NOT array_contains(w.seen, n.id)
-)
-SELECT root_id, id, CAST(depth AS INT) AS depth, path FROM walk
+SELECT ancestor_id, descendant_id, depth, names FROM walk
 """
 
 
@@ -41,36 +29,48 @@ def _nodes(nodes: DataFrame) -> DataFrame:
     return nodes.select("id", "name", "parent_id", "level")
 
 
-def descendants(nodes: DataFrame) -> DataFrame:
-    """``(ancestor_id, descendant_id, depth)`` for every node and each node below it, itself at 0."""
-    spark = nodes.sparkSession
-    return spark.sql(_DESCENDANTS_SQL, nodes=_nodes(nodes))
+def walk(nodes: DataFrame) -> DataFrame:
+    """Every downward path ``(ancestor_id, descendant_id, depth, names)``, itself at depth 0."""
+    return nodes.sparkSession.sql(_WALK_SQL, nodes=_nodes(nodes))
 
 
-def roots(nodes: DataFrame) -> DataFrame:
-    """Nodes with no existing parent, plus nodes on a cycle (they never reach a root)."""
-    n = _nodes(nodes)
-    ids = n.select(F.col("id").alias("pid"))
-    no_parent = n.join(ids, n["parent_id"] == ids["pid"], "left_anti")
-    d = descendants(nodes)
-    # x is on a cycle when its parent is one of its own descendants.
-    on_cycle = n.join(d, (d["ancestor_id"] == n["id"]) & (d["descendant_id"] == n["parent_id"]), "left_semi")
-    return no_parent.unionByName(on_cycle).dropDuplicates(["id"])
+def descendants(nodes: DataFrame) -> DataFrame:
+    """``(ancestor_id, descendant_id, depth)`` for every node and each node below it, itself at 0.
+
+    Pairs reachable by several paths keep the smallest depth.
+    """
+    return (walk(nodes).groupBy("ancestor_id", "descendant_id")
+            .agg(F.min("depth").cast("int").alias("depth")))
 
 
 def department_tree(nodes: DataFrame) -> DataFrame:
-    """Each node's root, depth below it, path of names from it, and ordered child ids."""
-    spark = nodes.sparkSession
+    """Each node's root, depth below it, path of names from it, and ordered child ids.
+
+    Roots are nodes whose parent is NULL or missing, plus nodes on a cycle (they never reach a
+    root). Each node hangs under the nearest root above it. The walk is checkpointed because it
+    is used twice (to find cycles and to place nodes).
+    """
+    ensure = nodes.sparkSession.sparkContext.getCheckpointDir()
+    paths = walk(nodes)
+    paths = paths.checkpoint() if ensure else paths.cache()
     n = _nodes(nodes)
-    r = roots(nodes)
-    inner = n.join(r.select("id"), "id", "left_anti")
-    placed = spark.sql(_FOREST_SQL, roots=r, inner=inner)
+    ids = n.select(F.col("id").alias("pid"))
+    no_parent = n.join(ids, n["parent_id"] == ids["pid"], "left_anti").select("id")
+    # x is on a cycle when its parent is one of its own descendants.
+    on_cycle = n.join(paths, (paths["ancestor_id"] == n["id"]) & (paths["descendant_id"] == n["parent_id"]),
+                      "left_semi").select("id")
+    roots = no_parent.unionByName(on_cycle).distinct()
+    placed = (paths.join(roots.withColumnRenamed("id", "ancestor_id"), "ancestor_id", "left_semi")
+              .groupBy(F.col("descendant_id").alias("id"))
+              .agg(F.min_by(F.struct(F.col("ancestor_id").alias("root_id"), F.col("depth"), F.col("names")),
+                            F.col("depth")).alias("p")))
     kids = (n.filter(F.col("parent_id").isNotNull())
             .groupBy(F.col("parent_id").alias("id"))
             .agg(F.sort_array(F.collect_list(F.struct("level", "name", "id"))).alias("kids")))
     out = n.join(placed, "id", "left").join(kids, "id", "left")
     children = F.coalesce(F.transform("kids", lambda k: k.getField("id")), F.array().cast("array<string>"))
-    return out.select("id", "name", "root_id", "depth", "path", children.alias("children"))
+    return out.select("id", "name", F.col("p.root_id").alias("root_id"), F.col("p.depth").cast("int").alias("depth"),
+                      F.col("p.names").alias("path"), children.alias("children"))
 
 
 def rule_matches(rows: DataFrame, rules: DataFrame, key_cols: list[str]) -> DataFrame:

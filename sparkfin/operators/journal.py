@@ -24,7 +24,8 @@ CASH = "1000"
 RECEIVABLES = "1100"
 PAYABLES = "2000"
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+def zero() -> Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 # Aging buckets as (column, lowest day, highest day); None means open-ended.
 RECEIVABLE_BUCKETS = (("d0_30", None, 30), ("d31_60", 31, 60), ("d61_90", 61, 90), ("d90_plus", 91, None))
@@ -61,8 +62,8 @@ def entry_balances(lines: DataFrame) -> DataFrame:
     """Per entry: distinct lines, debits, credits (negative) and the imbalance."""
     return lines.groupBy("entry_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), ZERO)).alias("debit_total"),
-        dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), ZERO)).alias("credit_total"),
+        dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero())).alias("debit_total"),
+        dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), zero())).alias("credit_total"),
     ).withColumn("imbalance", dec(F.col("debit_total") + F.col("credit_total")))
 
 
@@ -96,11 +97,11 @@ def receivables_aging(gl: DataFrame, as_of) -> DataFrame:
         (F.col("code") == RECEIVABLES) & F.col("party_id").isNotNull())
     age = F.datediff(F.lit(as_of), F.col("posted"))
     cases = _bucket_case(age, RECEIVABLE_BUCKETS)
-    sums = [dec(F.coalesce(F.sum(F.when(c & (F.col("amount") > 0), F.col("amount"))), ZERO)).alias(f"s_{n}")
+    sums = [dec(F.coalesce(F.sum(F.when(c & (F.col("amount") > 0), F.col("amount"))), zero())).alias(f"s_{n}")
             for n, c in cases]
     per = lines.groupBy("party_id").agg(dec(F.sum("amount")).alias("balance"), *sums).filter(F.col("balance") != 0)
     # Newest-first allocation: buckets are in age order, so each takes what the younger ones left.
-    cols, left = [], F.greatest(F.col("balance"), ZERO)
+    cols, left = [], F.greatest(F.col("balance"), zero())
     for n, _ in cases:
         part = F.least(left, F.col(f"s_{n}"))
         cols.append(dec(part).alias(n))
@@ -119,20 +120,20 @@ def payables_aging(gl: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.col("due_date"), F.col("posted")).alias("due"))
     days = bills.groupBy("party_id", "posted").agg(F.sum("open_amount").alias("day_total"))
     newer_days = Window.partitionBy("party_id").orderBy(F.desc("posted")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("before_day", F.coalesce(F.sum("day_total").over(newer_days), ZERO))
+    days = days.withColumn("before_day", F.coalesce(F.sum("day_total").over(newer_days), zero()))
     within = Window.partitionBy("party_id", "posted").orderBy(F.desc("entry_id"), F.desc("line_no")) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    bills = bills.withColumn("before_in_day", F.coalesce(F.sum("open_amount").over(within), ZERO))
+    bills = bills.withColumn("before_in_day", F.coalesce(F.sum("open_amount").over(within), zero()))
     b = bills.join(days.select("party_id", "posted", "before_day"), ["party_id", "posted"]).join(balance, "party_id")
     newer = F.col("before_day") + F.col("before_in_day")
-    assigned = F.greatest(F.least(F.col("open_amount"), F.col("balance") - newer), ZERO)
+    assigned = F.greatest(F.least(F.col("open_amount"), F.col("balance") - newer), zero())
     past_due = F.datediff(F.lit(as_of), F.col("due"))
     cases = _bucket_case(past_due, PAYABLE_BUCKETS)
     parts = b.groupBy("party_id").agg(
-        *[dec(F.coalesce(F.sum(F.when(c, assigned)), ZERO)).alias(n) for n, c in cases])
+        *[dec(F.coalesce(F.sum(F.when(c, assigned)), zero())).alias(n) for n, c in cases])
     out = balance.join(parts, "party_id", "left")
     return out.select("party_id", "balance",
-                      *[dec(F.when(F.col("balance") > 0, F.coalesce(F.col(n), ZERO)).otherwise(ZERO)).alias(n)
+                      *[dec(F.when(F.col("balance") > 0, F.coalesce(F.col(n), zero())).otherwise(zero())).alias(n)
                         for n, _ in cases])
 
 
@@ -148,8 +149,8 @@ def balance_sheet(gl: DataFrame, date_1, date_2) -> DataFrame:
         F.col("posted"), F.col("amount"))
     g = keyed.groupBy("account").agg(
         F.max("section").alias("section"),
-        F.coalesce(F.sum(F.when(F.col("posted") <= F.lit(d1), F.col("amount"))), ZERO).alias("raw_1"),
-        F.coalesce(F.sum("amount"), ZERO).alias("raw_2"))
+        F.coalesce(F.sum(F.when(F.col("posted") <= F.lit(d1), F.col("amount"))), zero()).alias("raw_1"),
+        F.coalesce(F.sum("amount"), zero()).alias("raw_2"))
     sign = F.when(F.col("section") == "asset", F.lit(1)).otherwise(F.lit(-1))
     return g.select("account", "section", dec(F.col("raw_1") * sign).alias("balance_1"),
                     dec(F.col("raw_2") * sign).alias("balance_2"))
@@ -164,13 +165,13 @@ def cash_flow_direct(gl: DataFrame) -> DataFrame:
     cash = cash_lines(journal_lines(gl)).withColumn("month", F.trunc("posted", "month")).withColumn(
         "activity", F.coalesce(F.col("activity"), F.lit("unclassified")))
     g = cash.groupBy("month", "activity").agg(
-        dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), ZERO)).alias("receipts"),
-        dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), ZERO)).alias("payments"))
+        dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero())).alias("receipts"),
+        dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero())).alias("payments"))
     g = g.withColumn("net", dec(F.col("receipts") - F.col("payments")))
     monthly = g.groupBy("month").agg(F.sum("net").alias("month_net"))
     # One row per month: a running total over the calendar.
     before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    monthly = monthly.withColumn("opening", dec(F.coalesce(F.sum("month_net").over(before), ZERO)))
+    monthly = monthly.withColumn("opening", dec(F.coalesce(F.sum("month_net").over(before), zero())))
     monthly = monthly.withColumn("closing", dec(F.col("opening") + F.col("month_net")))
     return g.join(monthly.select("month", "opening", "closing"), "month").select(
         "month", "activity", "receipts", "payments", "net", "opening", "closing")
@@ -181,20 +182,20 @@ def cash_13_week(gl: DataFrame, start, min_cash: float = 0.0, weeks: int = 13) -
     start = to_date(start)
     end = start + dt.timedelta(days=7 * weeks)
     cash = cash_lines(journal_lines(gl.filter(F.col("posted") < F.lit(end))))
-    opening_cash = cash.filter(F.col("posted") < F.lit(start)).agg(F.coalesce(F.sum("amount"), ZERO)).scalar()
+    opening_cash = cash.filter(F.col("posted") < F.lit(start)).agg(F.coalesce(F.sum("amount"), zero())).scalar()
     in_range = cash.filter(F.col("posted") >= F.lit(start)).withColumn(
         "week", (F.floor(F.datediff(F.col("posted"), F.lit(start)) / 7) + 1).cast("int"))
     flows = in_range.groupBy("week").agg(
-        dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), ZERO)).alias("receipts"),
-        dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), ZERO)).alias("payments"))
+        dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero())).alias("receipts"),
+        dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero())).alias("payments"))
     spine = gl.sparkSession.range(1, weeks + 1).select(F.col("id").cast("int").alias("week"))
     w = spine.join(flows, "week", "left").select(
         "week", F.date_add(F.lit(start), (F.col("week") - 1) * 7).alias("week_start"),
-        dec(F.coalesce("receipts", ZERO)).alias("receipts"), dec(F.coalesce("payments", ZERO)).alias("payments"))
+        dec(F.coalesce("receipts", zero())).alias("receipts"), dec(F.coalesce("payments", zero())).alias("payments"))
     w = w.withColumn("net", dec(F.col("receipts") - F.col("payments")))
     # Thirteen rows: running sums over the week spine.
     before = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    w = w.withColumn("opening", dec(opening_cash + F.coalesce(F.sum("net").over(before), ZERO)))
+    w = w.withColumn("opening", dec(opening_cash + F.coalesce(F.sum("net").over(before), zero())))
     w = w.withColumn("closing", dec(F.col("opening") + F.col("net")))
     lowest = F.row_number().over(Window.orderBy(F.asc("closing"), F.asc("week"))) == 1
     return w.select("week", "week_start", "receipts", "payments", "net", "opening", "closing",
@@ -221,7 +222,7 @@ def cash_flow_indirect(lines: DataFrame) -> DataFrame:
     x = lines.withColumn("section", indirect_section()).filter(F.col("section") != "cash")
     x = x.withColumn("month", F.trunc("posted", "month"))
     g = x.groupBy("month").agg(*[
-        dec(F.coalesce(F.sum(F.when(F.col("section") == s, -F.col("amount"))), ZERO)).alias(s)
+        dec(F.coalesce(F.sum(F.when(F.col("section") == s, -F.col("amount"))), zero())).alias(s)
         for s in ("net_income", "non_cash", "working_capital", "investing", "financing", "unmapped")])
     g = g.withColumn("operating", dec(F.col("net_income") + F.col("non_cash") + F.col("working_capital")))
     g = g.withColumn("net_change", dec(F.col("operating") + F.col("investing") + F.col("financing")
@@ -242,6 +243,6 @@ def cash_reconciliation(lines: DataFrame) -> DataFrame:
     indirect = (cash_flow_indirect(lines).filter(F.col("line").isin("operating", "investing", "financing"))
                 .select("month", F.col("line").alias("section"), F.col("amount").alias("indirect")))
     j = direct.join(indirect, ["month", "section"], "full_outer")
-    d, i = F.coalesce(F.col("direct"), ZERO), F.coalesce(F.col("indirect"), ZERO)
+    d, i = F.coalesce(F.col("direct"), zero()), F.coalesce(F.col("indirect"), zero())
     return j.select("month", "section", dec(d).alias("direct"), dec(i).alias("indirect"),
                     dec(d - i).alias("variance"))

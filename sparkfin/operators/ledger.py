@@ -40,7 +40,8 @@ def dec(c: Column | str) -> Column:
     return c.cast("decimal(28,2)")
 
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+def zero() -> Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def is_detail(total_label: str = TOTAL) -> Column:
@@ -97,7 +98,7 @@ def product_month_matrix(ledger: DataFrame, year: int) -> DataFrame:
     if not cats:
         return rows.select("month", CATEGORY, dec(F.col(VALUE)).alias("revenue")).limit(0)
     long = wide.unpivot(["month"], cats, CATEGORY, "revenue")
-    return long.select("month", CATEGORY, dec(F.coalesce(F.col("revenue"), ZERO)).alias("revenue"))
+    return long.select("month", CATEGORY, dec(F.coalesce(F.col("revenue"), zero())).alias("revenue"))
 
 
 def product_drivers(ledger: DataFrame, current_year: int) -> DataFrame:
@@ -108,9 +109,9 @@ def product_drivers(ledger: DataFrame, current_year: int) -> DataFrame:
         (F.col(MONTH) >= F.lit(dt.date(last_year, 1, 1))) & (F.col(MONTH) < F.lit(dt.date(current_year + 1, 1, 1))))
     yr = F.year(MONTH)
     per = rows.groupBy(CATEGORY).agg(
-        dec(F.coalesce(F.sum(F.when(yr == last_year, F.col(VALUE))), ZERO)).alias("last_year_actual"),
-        dec(F.coalesce(F.sum(F.when(yr == current_year, F.col(VALUE))), ZERO)).alias("ytd_actual"),
-        dec(F.coalesce(F.sum(F.when(F.col(MONTH) == latest, F.col(VALUE))), ZERO)).alias("latest_month_actual"),
+        dec(F.coalesce(F.sum(F.when(yr == last_year, F.col(VALUE))), zero())).alias("last_year_actual"),
+        dec(F.coalesce(F.sum(F.when(yr == current_year, F.col(VALUE))), zero())).alias("ytd_actual"),
+        dec(F.coalesce(F.sum(F.when(F.col(MONTH) == latest, F.col(VALUE))), zero())).alias("latest_month_actual"),
         F.count(F.when(yr == last_year, F.lit(1))).alias("n_last"),
         F.count(F.when(yr == current_year, F.lit(1))).alias("n_cur"),
     )
@@ -123,9 +124,9 @@ def product_drivers(ledger: DataFrame, current_year: int) -> DataFrame:
                         growth.alias("yoy_growth"))
     total = detail.agg(
         F.lit(TOTAL).alias(CATEGORY),
-        dec(F.coalesce(F.sum("last_year_actual"), ZERO)).alias("last_year_actual"),
-        dec(F.coalesce(F.sum("ytd_actual"), ZERO)).alias("ytd_actual"),
-        dec(F.coalesce(F.sum("latest_month_actual"), ZERO)).alias("latest_month_actual"),
+        dec(F.coalesce(F.sum("last_year_actual"), zero())).alias("last_year_actual"),
+        dec(F.coalesce(F.sum("ytd_actual"), zero())).alias("ytd_actual"),
+        dec(F.coalesce(F.sum("latest_month_actual"), zero())).alias("latest_month_actual"),
         F.lit(None).cast("double").alias("yoy_growth"),
     )
     return detail.unionByName(total).withColumn("latest_month", latest)
@@ -150,8 +151,8 @@ def driver_forecast(drivers: DataFrame, overrides: DataFrame | None = None,
     factor = (F.lit(100).cast("decimal(38,12)") + g.cast("decimal(38,12)")) / F.lit(100)
     per = cats.select(CATEGORY, "last_year_actual", g.alias("growth_used"),
                       dec(F.round(F.col("last_year_actual").cast("decimal(38,12)") * factor, 2)).alias("forecast"))
-    total = per.agg(dec(F.coalesce(F.sum("last_year_actual"), ZERO)).alias("last_year_actual"),
-                    dec(F.coalesce(F.sum("forecast"), ZERO)).alias("forecast"))
+    total = per.agg(dec(F.coalesce(F.sum("last_year_actual"), zero())).alias("last_year_actual"),
+                    dec(F.coalesce(F.sum("forecast"), zero())).alias("forecast"))
     total = total.select(
         F.lit(TOTAL).alias(CATEGORY), "last_year_actual",
         F.when(F.col("last_year_actual") != 0,
@@ -175,7 +176,7 @@ def product_yoy(ledger: DataFrame, current_year: int) -> DataFrame:
     yr = F.year(MONTH)
     per = rows.groupBy(CATEGORY).agg(
         dec(F.sum(F.when(yr == current_year, F.col(VALUE)))).alias("current"),
-        dec(F.coalesce(F.sum(F.when(yr == prior_year, F.col(VALUE))), ZERO)).alias("prior"),
+        dec(F.coalesce(F.sum(F.when(yr == prior_year, F.col(VALUE))), zero())).alias("prior"),
         F.count(F.when(yr == current_year, F.lit(1))).alias("n_cur"),
     ).filter(F.col("n_cur") > 0)
     return per.select(CATEGORY, "current", "prior", growth_pct("current", "prior").alias("growth_pct"),
@@ -220,7 +221,7 @@ def revenue_mix(ledger: DataFrame, window_months: int = 12) -> DataFrame:
     newest = recent.agg(F.max("month")).scalar()
     per = in_window.groupBy(CATEGORY).agg(
         dec(F.sum(VALUE)).alias("window_revenue"),
-        dec(F.coalesce(F.sum(F.when(F.col("month") == newest, F.col(VALUE))), ZERO)).alias("latest_revenue"),
+        dec(F.coalesce(F.sum(F.when(F.col("month") == newest, F.col(VALUE))), zero())).alias("latest_revenue"),
     )
     all_latest = F.sum("latest_revenue").over(Window.partitionBy())
     return per.select(CATEGORY, "window_revenue", _ranked("window_revenue").alias("rank"),
@@ -231,7 +232,7 @@ def ledger_total_check(ledger: DataFrame, total_label: str = TOTAL) -> DataFrame
     """Stored Total rows against the sum of their detail rows, per month and metric."""
     det, tot = is_detail(total_label), is_total(total_label)
     g = ledger.groupBy(F.trunc(MONTH, "month").alias("month"), METRIC).agg(
-        dec(F.coalesce(F.sum(F.when(det, F.col(VALUE))), ZERO)).alias("detail_sum"),
+        dec(F.coalesce(F.sum(F.when(det, F.col(VALUE))), zero())).alias("detail_sum"),
         dec(F.sum(F.when(tot, F.col(VALUE)))).alias("stored_total"),
         F.count(F.when(det, F.lit(1))).alias("n_detail"),
         F.count(F.when(tot, F.lit(1))).alias("n_total"),
@@ -245,7 +246,7 @@ def ledger_total_check(ledger: DataFrame, total_label: str = TOTAL) -> DataFrame
 
 
 def _metric_sum(metric: str) -> Column:
-    return dec(F.coalesce(F.sum(F.when(F.col(METRIC) == metric, F.col(VALUE))), ZERO))
+    return dec(F.coalesce(F.sum(F.when(F.col(METRIC) == metric, F.col(VALUE))), zero()))
 
 
 def gross_margin(ledger: DataFrame, months: int = 6) -> DataFrame:
@@ -287,8 +288,8 @@ def pnl_statement(ledger: DataFrame, year: int) -> DataFrame:
     if not months:
         return rows.select(METRIC, "month", dec(F.col(VALUE)).alias("amount")).limit(0)
     long = wide.unpivot([METRIC], months, "month", "amount").select(
-        METRIC, F.to_date("month").alias("month"), dec(F.coalesce(F.col("amount"), ZERO)).alias("amount"))
-    year_rows = rows.groupBy(METRIC).agg(dec(F.coalesce(F.sum(tot_value), ZERO)).alias("amount")).select(
+        METRIC, F.to_date("month").alias("month"), dec(F.coalesce(F.col("amount"), zero())).alias("amount"))
+    year_rows = rows.groupBy(METRIC).agg(dec(F.coalesce(F.sum(tot_value), zero())).alias("amount")).select(
         METRIC, F.lit(None).cast("date").alias("month"), "amount")
     return long.unionByName(year_rows)
 
@@ -328,8 +329,8 @@ def quarter_comparison(ledger: DataFrame, first: str, second: str) -> DataFrame:
     (y1, q1), (y2, q2) = parse_quarter(first), parse_quarter(second)
     in1, in2 = quarter_range(MONTH, y1, q1), quarter_range(MONTH, y2, q2)
     rows = total_rows(ledger).filter((F.col(METRIC) == REVENUE) & (in1 | in2))
-    s = rows.agg(dec(F.coalesce(F.sum(F.when(in1, F.col(VALUE))), ZERO)).alias("first_revenue"),
-                 dec(F.coalesce(F.sum(F.when(in2, F.col(VALUE))), ZERO)).alias("second_revenue"))
+    s = rows.agg(dec(F.coalesce(F.sum(F.when(in1, F.col(VALUE))), zero())).alias("first_revenue"),
+                 dec(F.coalesce(F.sum(F.when(in2, F.col(VALUE))), zero())).alias("second_revenue"))
     return s.select(F.lit(first).alias("first_quarter"), F.lit(second).alias("second_quarter"),
                     "first_revenue", "second_revenue",
                     dec(F.col("second_revenue") - F.col("first_revenue")).alias("change"),
@@ -401,8 +402,8 @@ def income_statement(revenue_by_month: DataFrame, cost_feed: DataFrame) -> DataF
     missing from either side count as 0 on that side. Year rows have ``month`` NULL.
     """
     j = revenue_by_month.join(cost_feed, "month", "full_outer").select(
-        "month", dec(F.coalesce("revenue", ZERO)).alias("revenue"),
-        dec(F.coalesce("cogs", ZERO)).alias("cogs"), dec(F.coalesce("opex", ZERO)).alias("opex"))
+        "month", dec(F.coalesce("revenue", zero())).alias("revenue"),
+        dec(F.coalesce("cogs", zero())).alias("cogs"), dec(F.coalesce("opex", zero())).alias("opex"))
     j = j.withColumn("year", F.year("month").cast("int"))
     g = j.groupingSets([["year", "month"], ["year"]], "year", "month").agg(
         dec(F.sum("revenue")).alias("revenue"), dec(F.sum("cogs")).alias("cogs"), dec(F.sum("opex")).alias("opex"))

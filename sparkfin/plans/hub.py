@@ -31,11 +31,14 @@ AMOUNT_FIELDS = ("Amount", "Amount (USD)", "Debit", "Credit", "Balance")
 DATE_FIELDS = ("Posting Date", "Txn Date", "Bill Date", "Due Date", "Close Month")
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed upload records, checkpointed so the files are parsed once per job."""
+def records(spark: SparkSession, data_dir: str, dataset_id: str | None = None) -> DataFrame:
+    """Parsed upload records (of one dataset when given), checkpointed so each file is parsed once."""
     use_utc(spark)
     ensure_checkpoint_dir(spark)
-    return parse_uploads(read_table(spark, data_dir, "hub_uploads")).checkpoint()
+    uploads = read_table(spark, data_dir, "hub_uploads")
+    if dataset_id is not None:
+        uploads = uploads.filter(F.col("dataset_id") == dataset_id)
+    return parse_uploads(uploads).checkpoint()
 
 
 def _maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,17 +109,18 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_dataset(spark: SparkSession, data_dir: str, dataset_id: str = GL, date_field: str | None = None,
-                   path: str | None = None) -> str:
+                   path: str | None = None, report: bool = False) -> str:
     """Replay every upload of a dataset, write it partitioned by period, and return its folder.
 
-    The import report of every upload of the dataset is written to ``{path}/report``.
+    With ``report`` the import report of every upload is written to ``{path}/report``.
     """
     path = path or new_work_dir(spark, dataset_id)
-    rec = records(spark, data_dir).filter(F.col("dataset_id") == dataset_id)
+    rec = records(spark, data_dir, dataset_id)
     maps = _maps(spark, data_dir)
     store.write_dataset(ds.build_dataset(rec, maps, dataset_id, date_field,
                                          fields=DATASET_FIELDS.get(dataset_id, ())), path)
-    ds.import_report(rec, maps).write.mode("overwrite").parquet(f"{path}/report")
+    if report:
+        ds.import_report(rec, maps).write.mode("overwrite").parquet(f"{path}/report")
     return path
 
 
@@ -125,15 +129,15 @@ def stored_dataset(spark: SparkSession, data_dir: str, dataset_id: str = GL) ->
 
 
 def dataset_import(spark: SparkSession, data_dir: str, dataset_id: str = GL, date_field: str | None = None) -> DataFrame:
-    """The stored dataset after replaying all uploads in their import modes."""
-    return store.read_dataset(spark, import_dataset(spark, data_dir, dataset_id, date_field))
+    """The stored dataset after replaying all uploads in their import modes, with import reports."""
+    return store.read_dataset(spark, import_dataset(spark, data_dir, dataset_id, date_field, report=True))
 
 
 def dataset_period_upsert(spark: SparkSession, data_dir: str, dataset_id: str = GL, date_field: str | None = None,
                           path: str | None = None) -> DataFrame:
     """Every upload merged into the stored dataset by period, whatever its import mode."""
     path = path or new_work_dir(spark, f"{dataset_id}-upsert")
-    rec = records(spark, data_dir).filter(F.col("dataset_id") == dataset_id)
+    rec = records(spark, data_dir, dataset_id)
     rows = ds.build_dataset(rec, _maps(spark, data_dir), dataset_id, date_field, all_update=True,
                             fields=DATASET_FIELDS.get(dataset_id, ()))
     store.upsert_periods(rows, path)
