@@ -90,3 +90,74 @@ def prepaid_amortization(spark: SparkSession, data_dir: str, as_of_month=AS_OF_M
 def deferred_revenue(spark: SparkSession, data_dir: str, as_of_month=AS_OF_MONTH) -> DataFrame:
     """Deferred revenue by category."""
     return sch.deferred_revenue(_items(spark, data_dir), as_of_month)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the default runs return.
+
+_LINES = ("(SELECT DISTINCT ON (entry_id, line_no) *, regexp_extract(account, '^\\s*(\\d+)', 1) AS code "
+          "FROM gl_lines)")
+
+JOURNAL_BALANCE_CHECK_SQL = f"""
+SELECT entry_id, count(*) AS line_count,
+  CAST(coalesce(sum(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(28,2)) AS debit_total,
+  CAST(coalesce(sum(CASE WHEN amount < 0 THEN amount END), 0) AS DECIMAL(28,2)) AS credit_total,
+  CAST(sum(amount) AS DECIMAL(28,2)) AS imbalance
+FROM {_LINES} l GROUP BY entry_id HAVING sum(amount) <> 0
+"""
+
+BALANCE_SHEET_SQL = f"""
+WITH k AS (SELECT CASE WHEN lower(section) IN ('income', 'expense') THEN 'Current Earnings' ELSE account END AS account,
+                  CASE WHEN lower(section) IN ('income', 'expense') THEN 'equity' ELSE lower(section) END AS section,
+                  posted, amount FROM {_LINES} l WHERE posted <= DATE '2026-06-30'),
+g AS (SELECT account, max(section) AS section,
+             coalesce(sum(CASE WHEN posted <= DATE '2025-12-31' THEN amount END), 0) AS r1, sum(amount) AS r2
+      FROM k GROUP BY 1)
+SELECT account, section,
+  CAST(CASE WHEN section = 'asset' THEN r1 ELSE -r1 END AS DECIMAL(28,2)) AS balance_1,
+  CAST(CASE WHEN section = 'asset' THEN r2 ELSE -r2 END AS DECIMAL(28,2)) AS balance_2
+FROM g
+"""
+
+CASH_FLOW_DIRECT_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('month', posted) AS DATE) AS month, coalesce(activity, 'unclassified') AS activity,
+                  amount FROM {_LINES} l WHERE code = '1000'),
+g AS (SELECT month, activity,
+             CAST(coalesce(sum(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(28,2)) AS receipts,
+             CAST(coalesce(sum(CASE WHEN amount < 0 THEN -amount END), 0) AS DECIMAL(28,2)) AS payments
+      FROM c GROUP BY 1, 2),
+m AS (SELECT month, sum(receipts - payments) AS net FROM g GROUP BY 1),
+o AS (SELECT month, coalesce(sum(net) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS opening, net FROM m)
+SELECT g.month, activity, receipts, payments, CAST(receipts - payments AS DECIMAL(28,2)) AS net,
+       CAST(opening AS DECIMAL(28,2)) AS opening, CAST(opening + o.net AS DECIMAL(28,2)) AS closing
+FROM g JOIN o ON g.month = o.month
+"""
+
+DEPRECIATION_SQL = """
+WITH a AS (SELECT *, (year(DATE '2026-06-01') * 12 + month(DATE '2026-06-01'))
+                     - (year(start_month) * 12 + month(start_month)) + 1 AS span
+           FROM schedule_items WHERE kind = 'asset'),
+u AS (SELECT *, CASE WHEN periods > 0 THEN least(greatest(span, 0), periods) ELSE 0 END AS used FROM a)
+SELECT item_id, category, amount AS cost, CAST(used AS INTEGER) AS months_used,
+  CASE WHEN periods > 0 THEN CAST(round(CAST(amount AS DECIMAL(38,10)) / periods, 2) AS DECIMAL(18,2)) END
+    AS monthly_charge,
+  CAST(CASE WHEN periods > 0 THEN round(CAST(amount AS DECIMAL(38,10)) * used / periods, 2) ELSE 0 END
+       AS DECIMAL(18,2)) AS accumulated,
+  CAST(amount - CASE WHEN periods > 0 THEN round(CAST(amount AS DECIMAL(38,10)) * used / periods, 2) ELSE 0 END
+       AS DECIMAL(18,2)) AS net
+FROM u
+"""
+
+PREPAID_AMORTIZATION_SQL = """
+WITH t AS (SELECT *, (year(end_month) * 12 + month(end_month)) - (year(start_month) * 12 + month(start_month)) + 1
+                     AS months,
+                  (year(DATE '2026-06-01') * 12 + month(DATE '2026-06-01'))
+                     - (year(start_month) * 12 + month(start_month)) + 1 AS span
+           FROM schedule_items WHERE kind = 'prepaid' AND end_month IS NOT NULL AND end_month >= start_month),
+u AS (SELECT *, least(greatest(span, 0), months) AS used FROM t)
+SELECT item_id, category, amount, CAST(months AS INTEGER) AS months, CAST(used AS INTEGER) AS used,
+  CAST(round(CAST(amount AS DECIMAL(38,10)) * used / months, 2) AS DECIMAL(18,2)) AS amortized,
+  CAST(amount - round(CAST(amount AS DECIMAL(38,10)) * used / months, 2) AS DECIMAL(18,2)) AS balance,
+  used * 100.0 / months AS pct_used
+FROM u
+"""

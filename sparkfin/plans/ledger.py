@@ -150,3 +150,150 @@ def executive_summary(spark: SparkSession, data_dir: str, ebitda_factor: float =
     return latest.join(summary, how="left").select(
         "latest_month", "revenue", "gross_profit", "margin_pct", "change_pct", "avg_margin_pct",
         "ebitda_proxy_pct", headcount.alias("headcount"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the default runs return.
+
+_DETAIL = ("(SELECT CAST(date_trunc('month', month_year) AS DATE) AS month, product_category, value "
+           "FROM product_ledger WHERE metric_type = 'CSM Revenue' AND product_category IS NOT NULL "
+           "AND product_category <> 'Total')")
+_TOTALS = ("(SELECT CAST(date_trunc('month', month_year) AS DATE) AS month, metric_type, value "
+           "FROM product_ledger WHERE product_category = 'Total')")
+
+CATEGORY_BY_MONTH_SQL = f"""
+SELECT month, product_category, CAST(sum(value) AS DECIMAL(28,2)) AS revenue FROM {_DETAIL} d
+WHERE month > DATE '2025-07-15' GROUP BY GROUPING SETS ((month, product_category), (month))
+"""
+
+REVENUE_BY_PRODUCT_SQL = f"""
+WITH p AS (SELECT product_category, CAST(sum(value) AS DECIMAL(28,2)) AS revenue FROM {_DETAIL} d
+           WHERE month >= DATE '2025-01-01' AND month < DATE '2026-01-01' GROUP BY 1)
+SELECT product_category, revenue, CAST(sum(revenue) OVER () AS DECIMAL(28,2)) AS total,
+       CASE WHEN sum(revenue) OVER () <> 0 THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) * 100
+            ELSE 0 END AS share_pct,
+       CAST(row_number() OVER (ORDER BY revenue DESC, product_category) AS INTEGER) AS rank
+FROM p
+"""
+
+PRODUCT_MONTH_MATRIX_SQL = f"""
+WITH y AS (SELECT * FROM {_DETAIL} d WHERE month >= DATE '2025-01-01' AND month < DATE '2026-01-01'),
+ms AS (SELECT DISTINCT month FROM y), cs AS (SELECT DISTINCT product_category FROM y),
+s AS (SELECT month, product_category, sum(value) AS v FROM y GROUP BY 1, 2)
+SELECT ms.month, cs.product_category, CAST(coalesce(s.v, 0) AS DECIMAL(28,2)) AS revenue
+FROM ms CROSS JOIN cs LEFT JOIN s ON s.month = ms.month AND s.product_category = cs.product_category
+"""
+
+PRODUCT_YOY_SQL = f"""
+WITH p AS (SELECT product_category,
+                  CAST(sum(CASE WHEN year(month) = 2026 THEN value END) AS DECIMAL(28,2)) AS current,
+                  CAST(coalesce(sum(CASE WHEN year(month) = 2025 THEN value END), 0) AS DECIMAL(28,2)) AS prior,
+                  count(CASE WHEN year(month) = 2026 THEN 1 END) AS n
+           FROM {_DETAIL} d GROUP BY 1)
+SELECT product_category, current, prior,
+       CASE WHEN prior > 0 THEN CAST(current - prior AS DOUBLE) / CAST(prior AS DOUBLE) * 100 ELSE 0 END AS growth_pct,
+       CAST(row_number() OVER (ORDER BY current DESC, product_category) AS INTEGER) AS rank
+FROM p WHERE n > 0
+"""
+
+FASTEST_GROWING_SQL = f"""
+WITH lm AS (SELECT max(month_year) AS latest FROM product_ledger),
+p AS (SELECT product_category,
+             CAST(sum(CASE WHEN month = latest THEN value END) AS DECIMAL(28,2)) AS latest_revenue,
+             CAST(sum(CASE WHEN month = CAST(latest - INTERVAL 12 MONTH AS DATE) THEN value END) AS DECIMAL(28,2))
+               AS base_revenue,
+             count(CASE WHEN month = latest THEN 1 END) AS nl,
+             count(CASE WHEN month = CAST(latest - INTERVAL 12 MONTH AS DATE) THEN 1 END) AS nb
+      FROM {_DETAIL} d, lm GROUP BY 1),
+g AS (SELECT *, CAST(latest_revenue - base_revenue AS DOUBLE) / CAST(base_revenue AS DOUBLE) * 100 AS growth_pct
+      FROM p WHERE nl > 0 AND nb > 0 AND base_revenue > 0)
+SELECT product_category, latest_revenue, base_revenue, growth_pct,
+       CAST(row_number() OVER (ORDER BY growth_pct DESC, product_category) AS INTEGER) AS rank FROM g
+"""
+
+LEDGER_TOTAL_CHECK_SQL = """
+WITH g AS (
+  SELECT CAST(date_trunc('month', month_year) AS DATE) AS month, metric_type,
+    CAST(coalesce(sum(CASE WHEN product_category IS NOT NULL AND product_category <> 'Total' THEN value END), 0)
+         AS DECIMAL(28,2)) AS detail_sum,
+    CAST(sum(CASE WHEN product_category = 'Total' THEN value END) AS DECIMAL(28,2)) AS stored_total,
+    count(CASE WHEN product_category IS NOT NULL AND product_category <> 'Total' THEN 1 END) AS nd,
+    count(CASE WHEN product_category = 'Total' THEN 1 END) AS nt,
+    count(CASE WHEN product_category IS NULL THEN 1 END) AS null_category_rows
+  FROM product_ledger GROUP BY 1, 2)
+SELECT month, metric_type, detail_sum, stored_total, CAST(stored_total - detail_sum AS DECIMAL(28,2)) AS difference,
+  null_category_rows,
+  CASE WHEN stored_total - detail_sum = 0 THEN 'ok' WHEN nt = 0 THEN 'missing_total' WHEN nd = 0 THEN 'no_detail'
+       ELSE 'mismatch' END AS status
+FROM g WHERE nd > 0 OR nt > 0
+"""
+
+GROSS_MARGIN_SQL = f"""
+WITH lm AS (SELECT max(month_year) AS latest FROM product_ledger),
+g AS (SELECT month,
+             CAST(coalesce(sum(CASE WHEN metric_type = 'CSM Revenue' THEN value END), 0) AS DECIMAL(28,2)) AS revenue,
+             CAST(coalesce(sum(CASE WHEN metric_type = 'CSM Gross Profit' THEN value END), 0) AS DECIMAL(28,2))
+               AS gross_profit
+      FROM {_TOTALS} t, lm WHERE month >= CAST(latest - INTERVAL 5 MONTH AS DATE) AND month <= latest GROUP BY 1)
+SELECT month, revenue, gross_profit,
+       CASE WHEN revenue > 0 THEN CAST(gross_profit AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS margin_pct
+FROM g
+"""
+
+PNL_DETAIL_SQL = """
+SELECT CAST(date_trunc('month', month_year) AS DATE) AS month, metric_type, product_category,
+       CAST(sum(value) AS DECIMAL(28,2)) AS amount
+FROM product_ledger WHERE month_year >= DATE '2025-01-01' AND month_year < DATE '2026-01-01' GROUP BY 1, 2, 3
+"""
+
+PNL_KPIS_SQL = f"""
+WITH g AS (SELECT month,
+  CAST(coalesce(sum(CASE WHEN metric_type = 'CSM Revenue' THEN value END), 0) AS DECIMAL(28,2)) AS revenue,
+  CAST(coalesce(sum(CASE WHEN metric_type = 'CSM Gross Profit' THEN value END), 0) AS DECIMAL(28,2)) AS gross_profit,
+  CAST(coalesce(sum(CASE WHEN metric_type = 'CSM Opex' THEN value END), 0) AS DECIMAL(28,2)) AS opex
+  FROM {_TOTALS} t WHERE month >= DATE '2025-01-01' AND month < DATE '2026-01-01' GROUP BY 1),
+k AS (SELECT *, CAST(revenue - gross_profit AS DECIMAL(28,2)) AS cogs,
+             CASE WHEN opex <> 0 THEN CAST(gross_profit - abs(opex) AS DECIMAL(28,2)) END AS operating_income FROM g)
+SELECT month, revenue, gross_profit, cogs, opex, operating_income,
+  CASE WHEN revenue <> 0 THEN CAST(gross_profit AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS gross_margin_pct,
+  CASE WHEN revenue <> 0 THEN CAST(cogs AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS cogs_pct,
+  CASE WHEN revenue <> 0 THEN CAST(abs(opex) AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS opex_pct,
+  CASE WHEN revenue <> 0 AND operating_income IS NOT NULL
+       THEN CAST(operating_income AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS operating_margin_pct
+FROM k
+"""
+
+ANNUAL_REVENUE_SQL = f"""
+WITH m AS (SELECT month, CAST(sum(value) AS DECIMAL(28,2)) AS revenue FROM {_TOTALS} t
+           WHERE metric_type = 'CSM Revenue' AND month >= DATE '2025-01-01' AND month < DATE '2026-01-01' GROUP BY 1),
+n AS (SELECT CAST(count(*) AS INTEGER) AS k, CAST(sum(revenue) AS DECIMAL(28,2)) AS total FROM m)
+SELECT month, revenue, k AS months_with_data FROM m, n
+UNION ALL SELECT NULL, total, k FROM n
+"""
+
+QUARTER_COMPARISON_SQL = f"""
+WITH s AS (SELECT
+  CAST(coalesce(sum(CASE WHEN month >= DATE '2025-10-01' AND month < DATE '2026-01-01' THEN value END), 0)
+       AS DECIMAL(28,2)) AS f,
+  CAST(coalesce(sum(CASE WHEN month >= DATE '2026-01-01' AND month < DATE '2026-04-01' THEN value END), 0)
+       AS DECIMAL(28,2)) AS s
+  FROM {_TOTALS} t WHERE metric_type = 'CSM Revenue')
+SELECT '2025-Q4' AS first_quarter, '2026-Q1' AS second_quarter, f AS first_revenue, s AS second_revenue,
+       CAST(s - f AS DECIMAL(28,2)) AS change,
+       CASE WHEN f <> 0 THEN CAST(s - f AS DOUBLE) / CAST(f AS DOUBLE) * 100 ELSE 0 END AS change_pct
+FROM s
+"""
+
+BUDGET_VARIANCE_SQL = f"""
+WITH m AS (SELECT metric_type, month, sum(value) AS amount FROM {_TOTALS} t GROUP BY 1, 2)
+SELECT c.metric_type, c.month, CAST(c.amount AS DECIMAL(28,2)) AS actual,
+  CAST(round(b.amount * 1.1, 2) AS DECIMAL(28,2)) AS budget,
+  CAST(c.amount - round(b.amount * 1.1, 2) AS DECIMAL(28,2)) AS variance,
+  CASE WHEN round(b.amount * 1.1, 2) <> 0
+       THEN CAST(c.amount - round(b.amount * 1.1, 2) AS DOUBLE) / abs(CAST(round(b.amount * 1.1, 2) AS DOUBLE)) * 100
+  END AS variance_pct,
+  CAST(p.amount AS DECIMAL(28,2)) AS prior_month
+FROM m c
+LEFT JOIN m b ON b.metric_type = c.metric_type AND b.month = CAST(c.month - INTERVAL 12 MONTH AS DATE)
+LEFT JOIN m p ON p.metric_type = c.metric_type AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+WHERE c.month >= DATE '2026-01-01' AND c.month < DATE '2027-01-01'
+"""

@@ -138,3 +138,160 @@ def yoy_comparison(spark: SparkSession, data_dir: str, year1: int = 2025, year2:
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue by revenue type with totals and shares."""
     return rev.segment_revenue(_revenue(spark, data_dir), _types(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the default runs return.
+
+_REV_ROWS = "(SELECT user_id, month, month_revenue, CAST(date_trunc('month', month) AS DATE) AS rev_month " \
+            "FROM account_revenue WHERE month IS NOT NULL)"
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT rev_month AS month, CAST(sum(month_revenue) AS DECIMAL(28,2)) AS revenue,
+       count(DISTINCT user_id) AS customers
+FROM {_REV_ROWS} r WHERE month > DATE '2024-07-15' GROUP BY rev_month
+"""
+
+MOM_GROWTH_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_SQL}),
+l AS (SELECT *, lag(revenue) OVER (ORDER BY month) AS pr, lag(customers) OVER (ORDER BY month) AS pc,
+             row_number() OVER (ORDER BY month) AS rn FROM m)
+SELECT month, revenue, customers,
+  CASE WHEN rn = 1 THEN NULL WHEN pr > 0 THEN CAST(revenue - pr AS DOUBLE) / CAST(pr AS DOUBLE) * 100 ELSE 0 END
+    AS revenue_growth_pct,
+  CASE WHEN rn = 1 THEN NULL WHEN pc > 0 THEN CAST(customers - pc AS DOUBLE) / pc * 100 ELSE 0 END
+    AS customers_growth_pct
+FROM l
+"""
+
+RETENTION_SQL = f"""
+WITH per AS (
+  SELECT user_id,
+         sum(CASE WHEN rev_month = DATE '2025-07-01' THEN month_revenue END) AS base,
+         sum(CASE WHEN rev_month = DATE '2026-06-01' THEN month_revenue END) AS cur_raw
+  FROM {_REV_ROWS} r GROUP BY user_id),
+c AS (SELECT base, coalesce(cur_raw, 0) AS cur FROM per WHERE base > 0),
+t AS (SELECT coalesce(sum(base), 0) AS b, coalesce(sum(cur), 0) AS c, count(*) AS n,
+             count(*) FILTER (WHERE cur > 0) AS kept, count(*) FILTER (WHERE cur = 0) AS lost,
+             count(*) FILTER (WHERE cur < 0) AS neg,
+             coalesce(sum(least(greatest(cur, 0), base)), 0) AS strict FROM c)
+SELECT CAST(b AS DECIMAL(28,2)) AS base_revenue, CAST(c AS DECIMAL(28,2)) AS current_revenue,
+       n AS base_customers, kept AS retained_customers, lost AS churned_customers, neg AS negative_customers,
+       CASE WHEN b > 0 THEN CAST(c AS DOUBLE) / CAST(b AS DOUBLE) * 100 ELSE 0 END AS nrr,
+       least(CASE WHEN b > 0 THEN CAST(c AS DOUBLE) / CAST(b AS DOUBLE) * 100 ELSE 0 END, 100) AS grr,
+       CASE WHEN b > 0 THEN CAST(strict AS DOUBLE) / CAST(b AS DOUBLE) * 100 ELSE 0 END AS grr_strict,
+       CASE WHEN n > 0 THEN kept * 100.0 / n ELSE 0 END AS logo_retention
+FROM t
+"""
+
+TOP_CUSTOMERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, user_id) AS INTEGER) AS rank, user_id, revenue FROM (
+  SELECT user_id, CAST(sum(month_revenue) AS DECIMAL(28,2)) AS revenue FROM account_revenue
+  WHERE month IS NOT NULL AND month > DATE '2026-04-15' AND month_revenue > 0 GROUP BY user_id
+  ORDER BY revenue DESC, user_id LIMIT 10) t
+"""
+
+REVENUE_TREND_SQL = f"""
+WITH m AS (SELECT rev_month AS month, CAST(sum(month_revenue) AS DECIMAL(28,2)) AS revenue
+           FROM {_REV_ROWS} r WHERE month > DATE '2026-01-15' GROUP BY rev_month),
+e AS (SELECT arg_min(revenue, month) AS f, arg_max(revenue, month) AS l, count(*) AS n FROM m)
+SELECT month, revenue,
+       CASE WHEN n >= 2 AND f <> 0 THEN CAST(l - f AS DOUBLE) / CAST(f AS DOUBLE) * 100 END AS change_pct
+FROM m, e
+"""
+
+MONTH_REVENUE_SQL = f"""
+WITH led AS (SELECT CAST(date_trunc('month', month_year) AS DATE) AS month, sum(value) AS lv FROM product_ledger
+             WHERE metric_type = 'CSM Revenue' AND product_category = 'Total' GROUP BY 1),
+acc AS (SELECT rev_month AS month, sum(month_revenue) AS av, count(DISTINCT user_id) AS n
+        FROM {_REV_ROWS} r GROUP BY 1)
+SELECT coalesce(led.month, acc.month) AS month,
+  CAST(CASE WHEN lv IS NOT NULL AND lv <> 0 THEN lv WHEN av IS NOT NULL AND av <> 0 THEN av END AS DECIMAL(28,2))
+    AS revenue,
+  CASE WHEN lv IS NOT NULL AND lv <> 0 THEN 'ledger' WHEN av IS NOT NULL AND av <> 0 THEN 'accounts' ELSE 'none' END
+    AS source,
+  coalesce(n, 0) AS customers
+FROM led FULL OUTER JOIN acc ON led.month = acc.month
+"""
+
+ACTIVE_CUSTOMERS_SQL = f"""
+SELECT rev_month AS month, count(DISTINCT CASE WHEN month_revenue > 0 THEN user_id END) AS active_customers
+FROM {_REV_ROWS} r WHERE month > DATE '2025-07-15' GROUP BY rev_month
+"""
+
+LIKE_FOR_LIKE_YTD_SQL = f"""
+WITH pm AS (SELECT month(rev_month) AS m,
+                   sum(CASE WHEN year(rev_month) = 2026 THEN month_revenue END) AS cur,
+                   count(CASE WHEN year(rev_month) = 2026 THEN 1 END) AS cur_rows,
+                   sum(CASE WHEN year(rev_month) = 2025 THEN month_revenue END) AS prior
+            FROM {_REV_ROWS} r WHERE month >= DATE '2025-01-01' AND month < DATE '2027-01-01' GROUP BY 1),
+t AS (SELECT CAST(count(*) FILTER (WHERE cur_rows > 0) AS INTEGER) AS months_compared,
+             CAST(coalesce(sum(cur), 0) AS DECIMAL(28,2)) AS ytd_current,
+             CAST(coalesce(sum(CASE WHEN cur_rows > 0 THEN prior END), 0) AS DECIMAL(28,2)) AS ytd_prior,
+             CAST(coalesce(sum(prior), 0) AS DECIMAL(28,2)) AS prior_year_total FROM pm)
+SELECT *, CASE WHEN ytd_prior > 0 THEN CAST(ytd_current - ytd_prior AS DOUBLE) / CAST(ytd_prior AS DOUBLE) * 100 END
+  AS growth_pct FROM t
+"""
+
+SAME_MONTH_YOY_SQL = f"""
+WITH m AS (SELECT rev_month AS month, CAST(sum(month_revenue) AS DECIMAL(28,2)) AS revenue FROM {_REV_ROWS} r GROUP BY 1),
+recent AS (SELECT * FROM m ORDER BY month DESC LIMIT 2)
+SELECT r.month, r.revenue, p.revenue AS prior_revenue,
+       CASE WHEN p.revenue > 0 THEN CAST(r.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) * 100 END
+         AS growth_pct
+FROM recent r LEFT JOIN m p ON p.month = CAST(r.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+_BY_TYPE = f"""
+SELECT r.rev_month AS month, coalesce(t.rev_type, 'BASE') AS revenue_type, r.month_revenue, r.user_id
+FROM {_REV_ROWS} r LEFT JOIN account_types t ON r.user_id = t.user_id
+"""
+
+REVENUE_TYPE_SNAPSHOT_ROWS_SQL = f"""
+SELECT month, revenue_type, CAST(sum(month_revenue) AS DECIMAL(28,2)) AS revenue,
+       count(DISTINCT user_id) AS account_count
+FROM ({_BY_TYPE}) x WHERE month >= DATE '2024-01-01' GROUP BY 1, 2
+"""
+
+REVENUE_TYPE_PIVOT_SQL = f"""
+SELECT month,
+  CAST(coalesce(sum(CASE WHEN revenue_type = 'BASE' THEN revenue END), 0) AS DECIMAL(28,2)) AS base,
+  CAST(coalesce(sum(CASE WHEN revenue_type = 'VARIABLE' THEN revenue END), 0) AS DECIMAL(28,2)) AS variable,
+  CAST(coalesce(sum(CASE WHEN revenue_type = 'POLITICAL' THEN revenue END), 0) AS DECIMAL(28,2)) AS political,
+  CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS total
+FROM ({REVENUE_TYPE_SNAPSHOT_ROWS_SQL}) s GROUP BY month
+"""
+
+MONTHLY_TOTALS_SQL = f"""
+SELECT month, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue, sum(account_count) AS accounts
+FROM ({REVENUE_TYPE_SNAPSHOT_ROWS_SQL}) s GROUP BY month
+"""
+
+YTD_SUMMARY_SQL = f"""
+WITH y AS (SELECT CAST(year(month) AS INTEGER) AS year, CAST(count(*) AS INTEGER) AS months,
+                  CAST(sum(base) AS DECIMAL(28,2)) AS base, CAST(sum(variable) AS DECIMAL(28,2)) AS variable,
+                  CAST(sum(political) AS DECIMAL(28,2)) AS political, CAST(sum(total) AS DECIMAL(28,2)) AS total
+           FROM ({REVENUE_TYPE_PIVOT_SQL}) p GROUP BY 1)
+SELECT *, CASE WHEN total <> 0 THEN CAST(base AS DOUBLE) / CAST(total AS DOUBLE) * 100 ELSE 0 END AS base_share_pct,
+  CASE WHEN total <> 0 THEN CAST(variable AS DOUBLE) / CAST(total AS DOUBLE) * 100 ELSE 0 END AS variable_share_pct,
+  CASE WHEN total <> 0 THEN CAST(political AS DOUBLE) / CAST(total AS DOUBLE) * 100 ELSE 0 END AS political_share_pct
+FROM y
+"""
+
+SEGMENT_REVENUE_SQL = f"""
+WITH per AS (SELECT user_id, rev_month, sum(month_revenue) AS revenue FROM {_REV_ROWS} r GROUP BY 1, 2),
+typed AS (SELECT p.*, coalesce(t.rev_type, 'BASE') AS revenue_type,
+                 printf('%04d-Q%d', year(p.rev_month), quarter(p.rev_month)) AS quarter
+          FROM per p LEFT JOIN account_types t ON p.user_id = t.user_id),
+bt AS (SELECT quarter, revenue_type, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue FROM typed GROUP BY 1, 2),
+qt AS (SELECT quarter, CAST(sum(revenue) AS DECIMAL(28,2)) AS qt FROM bt GROUP BY 1)
+SELECT bt.quarter, revenue_type, revenue,
+       CASE WHEN qt <> 0 THEN CAST(revenue AS DOUBLE) / CAST(qt AS DOUBLE) * 100 ELSE 0 END AS share_pct
+FROM bt JOIN qt USING (quarter)
+UNION ALL SELECT quarter, NULL, qt, 100.0 FROM qt
+"""
+
+PERIOD_LABELS_SQL = f"""
+SELECT DISTINCT rev_month AS month, strftime(rev_month, '%Y-%m') AS iso, strftime(rev_month, '%b %Y') AS long,
+       strftime(rev_month, '%b %y') AS short, printf('Q%d %04d', quarter(rev_month), year(rev_month)) AS quarter
+FROM {_REV_ROWS} r
+"""

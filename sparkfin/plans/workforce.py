@@ -77,3 +77,36 @@ def department_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department forest: root, depth, path and ordered children per node."""
     return hier.department_tree(read_table(spark, data_dir, "dept_nodes"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the default runs return.
+
+HEADCOUNT_SUMMARY_SQL = """
+WITH a AS (SELECT * FROM staff_records WHERE roleState = 'ACTIVE'),
+s AS (SELECT count(*) AS total, count(*) FILTER (WHERE isRemote) AS remote,
+             count(DISTINCT CASE WHEN department IS NULL OR department = '' THEN 'Unknown' ELSE department END)
+               AS departments FROM a)
+SELECT total, remote, total - remote AS office,
+       CASE WHEN total > 0 THEN remote * 100.0 / total ELSE 0 END AS remote_pct,
+       CASE WHEN total > 0 THEN (total - remote) * 100.0 / total ELSE 0 END AS office_pct,
+       departments, CASE WHEN departments > 0 THEN total * 1.0 / departments ELSE 0 END AS avg_per_department
+FROM s
+"""
+
+HEADCOUNT_TREND_SQL = """
+WITH e AS (
+  SELECT substr(CASE WHEN startDate IS NOT NULL AND startDate <> '' THEN startDate
+                     WHEN w2StartDate IS NOT NULL AND w2StartDate <> '' THEN w2StartDate END, 1, 7) AS month, 1 AS d
+  FROM staff_records
+  UNION ALL
+  SELECT substr(endDate, 1, 7), -1 FROM staff_records WHERE endDate IS NOT NULL AND endDate <> ''),
+g AS (SELECT month, count(*) FILTER (WHERE d > 0) AS hires, count(*) FILTER (WHERE d < 0) AS leavers
+      FROM e WHERE month IS NOT NULL GROUP BY 1)
+SELECT month, hires, leavers, CAST(sum(hires - leavers) OVER (ORDER BY month) AS BIGINT) AS headcount FROM g
+"""
+
+HIRING_TREND_SQL = """
+SELECT * FROM (SELECT substr(startDate, 1, 7) AS month, count(*) AS hires FROM staff_records
+               WHERE roleState = 'ACTIVE' AND startDate IS NOT NULL AND length(startDate) >= 7 GROUP BY 1)
+ORDER BY month DESC LIMIT 24
+"""
