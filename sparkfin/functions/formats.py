@@ -27,9 +27,13 @@ def compact_money(c: Column | str) -> Column:
 
 
 def signed_pct(c: Column | str, places: int = 1) -> Column:
-    """``+3.4%`` for positive, ``-3.4%`` for negative, ``0.0%`` for zero, NULL for NULL."""
+    """``+3.4%`` for positive, ``-3.4%`` for negative, ``0.0%`` for zero, NULL for NULL.
+
+    Digits are rounded half-up from the value's shortest decimal form (Java's formatter), so a
+    small negative value keeps its sign (``-0.0%``).
+    """
     c = F.col(c) if isinstance(c, str) else c
     zero = "0." + "0" * places + "%" if places else "0%"
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(c == 0, F.lit(zero))
-            .otherwise(F.format_string(f"%+.{places}f%%", F.round(c, places))))
+            .otherwise(F.format_string(f"%+.{places}f%%", c.cast("double"))))
