@@ -295,3 +295,8 @@ SELECT DISTINCT rev_month AS month, strftime(rev_month, '%Y-%m') AS iso, strftim
        strftime(rev_month, '%b %y') AS short, printf('Q%d %04d', quarter(rev_month), year(rev_month)) AS quarter
 FROM {_REV_ROWS} r
 """
+
+REVENUE_TYPE_SNAPSHOT_SQL = f"""
+SELECT month, revenue_type, revenue, account_count, current_date AS generated_at
+FROM ({REVENUE_TYPE_SNAPSHOT_ROWS_SQL}) s
+"""
