@@ -66,7 +66,7 @@ def mapping_lookup(field_maps: DataFrame) -> DataFrame:
 def with_targets(records: DataFrame, field_maps: DataFrame) -> DataFrame:
     """Add ``targets`` and ``types`` arrays aligned with ``header``, and ``winners``.
 
-    An unmapped column keeps its name; a target's type comes from the mappings (text when none).
+    An unmapped column keeps its name and is text; a mapped column takes its target's type.
     ``winners[i]`` is false when a later column maps to the same target, since the later wins.
     """
     # Mappings are configuration: one row per dataset, broadcast to every task.
@@ -77,7 +77,11 @@ def with_targets(records: DataFrame, field_maps: DataFrame) -> DataFrame:
     typ = F.coalesce(F.col("type_map"), empty)
     targets = F.transform("header", lambda h: F.coalesce(F.element_at(src, h), h))
     r = r.withColumn("targets", targets)
-    r = r.withColumn("types", F.transform("targets", lambda t: F.coalesce(F.element_at(typ, t), F.lit("text"))))
+    # A mapped column takes its target's type; an unmapped column stays text.
+    r = r.withColumn("types", F.transform(
+        "header", lambda h: F.when(F.element_at(src, h).isNotNull(),
+                                   F.coalesce(F.element_at(typ, F.element_at(src, h)), F.lit("text")))
+        .otherwise(F.lit("text"))))
     r = r.withColumn("winners", F.transform(
         "targets", lambda t, i: ~F.array_contains(F.slice(F.col("targets"), i + 2, F.size("targets")), t)))
     return r.drop("source_map", "type_map")

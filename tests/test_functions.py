@@ -106,3 +106,9 @@ def test_compact_money_and_signed_pct(spark):
 @pytest.mark.parametrize("text,expected", [("1 / 0", 0.0), ("-7 // 2", -4.0), ("7 % -3", -2.0)])
 def test_formula_constants(spark, text, expected):
     assert formula_values(spark, [(0.0,)], "x double", [("v", text)])[0]["v"] == expected
+
+
+def test_formula_if_on_unknown_value_is_null(spark):
+    rows = formula_values(spark, [(1.0, None), (2.0, 20000.0)], "x double, amount double",
+                          [("big", "IF(amount > 10000, 1, 0)"), ("k", "amount / 1000"), ("cap", "MIN(amount, 5000)")])
+    assert [(r["big"], r["k"], r["cap"]) for r in rows] == [(None, None, None), (1.0, 20.0, 5000.0)]
