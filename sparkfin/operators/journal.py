@@ -110,28 +110,39 @@ def receivables_aging(gl: DataFrame, as_of) -> DataFrame:
 
 
 def payables_aging(gl: DataFrame, as_of) -> DataFrame:
-    """Open payable balance per vendor by days past due, newest bills kept open first."""
+    """Open payable balance per vendor by days past due, newest bills kept open first.
+
+    Per party and posting day one aggregation gives both the net movement (for the balance) and
+    the bills' total (for the newest-first running sum); the lines are scanned twice, once for
+    these day totals and once for the bills themselves.
+    """
     as_of = to_date(as_of)
     lines = journal_lines(gl.filter(F.col("posted") <= F.lit(as_of))).filter(
         (F.col("code") == PAYABLES) & F.col("party_id").isNotNull())
-    balance = lines.groupBy("party_id").agg(dec(-F.sum("amount")).alias("balance")).filter(F.col("balance") != 0)
+    days = lines.groupBy("party_id", "posted").agg(
+        F.sum("amount").alias("day_net"),
+        F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero()).alias("day_bills"))
+    # Rows per party are posting days, bounded by the calendar.
+    party = Window.partitionBy("party_id")
+    newer_days = party.orderBy(F.desc("posted")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("party_id", "posted", dec(-F.sum("day_net").over(party)).alias("balance"),
+                       F.coalesce(F.sum("day_bills").over(newer_days), zero()).alias("before_day"))
     bills = lines.filter(F.col("amount") < 0).select(
         "party_id", "posted", "entry_id", "line_no", dec(-F.col("amount")).alias("open_amount"),
         F.coalesce(F.col("due_date"), F.col("posted")).alias("due"))
-    days = bills.groupBy("party_id", "posted").agg(F.sum("open_amount").alias("day_total"))
-    newer_days = Window.partitionBy("party_id").orderBy(F.desc("posted")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("before_day", F.coalesce(F.sum("day_total").over(newer_days), zero()))
     within = Window.partitionBy("party_id", "posted").orderBy(F.desc("entry_id"), F.desc("line_no")) \
         .rowsBetween(Window.unboundedPreceding, -1)
     bills = bills.withColumn("before_in_day", F.coalesce(F.sum("open_amount").over(within), zero()))
-    b = bills.join(days.select("party_id", "posted", "before_day"), ["party_id", "posted"]).join(balance, "party_id")
+    # Every party-day drives the result, so parties whose lines are all payments still appear.
+    b = days.join(bills, ["party_id", "posted"], "left")
     newer = F.col("before_day") + F.col("before_in_day")
     assigned = F.greatest(F.least(F.col("open_amount"), F.col("balance") - newer), zero())
     past_due = F.datediff(F.lit(as_of), F.col("due"))
     cases = _bucket_case(past_due, PAYABLE_BUCKETS)
-    parts = b.groupBy("party_id").agg(
+    out = b.groupBy("party_id").agg(
+        F.first("balance").alias("balance"),
         *[dec(F.coalesce(F.sum(F.when(c, assigned)), zero())).alias(n) for n, c in cases])
-    out = balance.join(parts, "party_id", "left")
+    out = out.filter(F.col("balance") != 0)
     return out.select("party_id", "balance",
                       *[dec(F.when(F.col("balance") > 0, F.coalesce(F.col(n), zero())).otherwise(zero())).alias(n)
                         for n, _ in cases])
@@ -168,37 +179,40 @@ def cash_flow_direct(gl: DataFrame) -> DataFrame:
         dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero())).alias("receipts"),
         dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero())).alias("payments"))
     g = g.withColumn("net", dec(F.col("receipts") - F.col("payments")))
-    monthly = g.groupBy("month").agg(F.sum("net").alias("month_net"))
-    # One row per month: a running total over the calendar.
-    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    monthly = monthly.withColumn("opening", dec(F.coalesce(F.sum("month_net").over(before), zero())))
-    monthly = monthly.withColumn("closing", dec(F.col("opening") + F.col("month_net")))
-    return g.join(monthly.select("month", "opening", "closing"), "month").select(
-        "month", "activity", "receipts", "payments", "net", "opening", "closing")
+    # Rows are months x activities (calendar-bounded): running cash over a month index.
+    idx = F.year("month") * 12 + F.month("month")
+    before = Window.orderBy(idx).rangeBetween(Window.unboundedPreceding, -1)
+    month_net = F.sum("net").over(Window.partitionBy("month"))
+    g = g.withColumn("opening", dec(F.coalesce(F.sum("net").over(before), zero())))
+    return g.select("month", "activity", "receipts", "payments", "net", "opening",
+                    dec(F.col("opening") + month_net).alias("closing"))
 
 
 def cash_13_week(gl: DataFrame, start, min_cash: float = 0.0, weeks: int = 13) -> DataFrame:
-    """Weekly cash for ``weeks`` weeks from ``start``: flows, balances, lowest week, shortfalls."""
+    """Weekly cash for ``weeks`` weeks from ``start``: flows, balances, lowest week, shortfalls.
+
+    Lines before ``start`` fall into week 0, so one aggregation gives the opening balance and
+    every week's flows; the running balance is a window over the week spine.
+    """
     start = to_date(start)
     end = start + dt.timedelta(days=7 * weeks)
     cash = cash_lines(journal_lines(gl.filter(F.col("posted") < F.lit(end))))
-    opening_cash = cash.filter(F.col("posted") < F.lit(start)).agg(F.coalesce(F.sum("amount"), zero())).scalar()
-    in_range = cash.filter(F.col("posted") >= F.lit(start)).withColumn(
-        "week", (F.floor(F.datediff(F.col("posted"), F.lit(start)) / 7) + 1).cast("int"))
-    flows = in_range.groupBy("week").agg(
+    week = F.when(F.col("posted") < F.lit(start), F.lit(0)).otherwise(
+        (F.floor(F.datediff(F.col("posted"), F.lit(start)) / 7) + 1).cast("int"))
+    flows = cash.groupBy(week.alias("week")).agg(
         dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero())).alias("receipts"),
         dec(F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero())).alias("payments"))
-    spine = gl.sparkSession.range(1, weeks + 1).select(F.col("id").cast("int").alias("week"))
+    spine = gl.sparkSession.range(0, weeks + 1).select(F.col("id").cast("int").alias("week"))
     w = spine.join(flows, "week", "left").select(
-        "week", F.date_add(F.lit(start), (F.col("week") - 1) * 7).alias("week_start"),
-        dec(F.coalesce("receipts", zero())).alias("receipts"), dec(F.coalesce("payments", zero())).alias("payments"))
+        "week", dec(F.coalesce("receipts", zero())).alias("receipts"), dec(F.coalesce("payments", zero())).alias("payments"))
     w = w.withColumn("net", dec(F.col("receipts") - F.col("payments")))
-    # Thirteen rows: running sums over the week spine.
+    # Fourteen rows: running sums over the week spine (week 0 is everything before the start).
     before = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    w = w.withColumn("opening", dec(opening_cash + F.coalesce(F.sum("net").over(before), zero())))
-    w = w.withColumn("closing", dec(F.col("opening") + F.col("net")))
+    w = w.withColumn("opening", dec(F.coalesce(F.sum("net").over(before), zero())))
+    w = w.filter(F.col("week") > 0).withColumn("closing", dec(F.col("opening") + F.col("net")))
     lowest = F.row_number().over(Window.orderBy(F.asc("closing"), F.asc("week"))) == 1
-    return w.select("week", "week_start", "receipts", "payments", "net", "opening", "closing",
+    return w.select("week", F.date_add(F.lit(start), (F.col("week") - 1) * 7).alias("week_start"),
+                    "receipts", "payments", "net", "opening", "closing",
                     lowest.alias("lowest"), (F.col("closing") < F.lit(min_cash)).alias("below_minimum"))
 
 

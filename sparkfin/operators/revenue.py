@@ -135,15 +135,13 @@ def revenue_trend(revenue: DataFrame, as_of, n: int = 6) -> DataFrame:
     """Monthly revenue over the last ``n`` months with the first-to-last change on every row."""
     rows = revenue_rows(revenue.filter(trailing(MONTH, as_of, n)))
     monthly = rows.groupBy(F.col("rev_month").alias("month")).agg(F.sum(AMOUNT).alias("revenue"))
-    ends = monthly.agg(
-        F.min_by("revenue", "month").alias("first_rev"),
-        F.max_by("revenue", "month").alias("last_rev"),
-        F.count(F.lit(1)).alias("n_months"),
-    )
-    change = F.when((F.col("n_months") >= 2) & (F.col("first_rev") != 0),
-                    (F.col("last_rev") - F.col("first_rev")).cast("double")
-                    / F.col("first_rev").cast("double") * 100.0)
-    return monthly.crossJoin(F.broadcast(ends)).select("month", "revenue", change.alias("change_pct"))
+    # One row per month: a whole-series window is calendar-sized.
+    series = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, last = F.first("revenue").over(series), F.last("revenue").over(series)
+    n_months = F.count(F.lit(1)).over(series)
+    change = F.when((n_months >= 2) & (first != 0),
+                    (last - first).cast("double") / first.cast("double") * 100.0)
+    return monthly.select("month", "revenue", change.alias("change_pct"))
 
 
 def ledger_month_totals(ledger: DataFrame, metric: str = "CSM Revenue", total_label: str = "Total") -> DataFrame:
@@ -179,10 +177,10 @@ def mom_growth_summary(revenue: DataFrame, as_of, months: int = 13) -> DataFrame
               .filter(F.col("pos") > 1)
               .withColumn("growth_pct",
                           round_half_up(growth_pct("revenue", "prev_revenue", guard="nonzero"), 1)))
-    stats = growth.agg(F.max_by("growth_pct", "month").alias("latest_growth_pct"),
-                       F.avg("growth_pct").alias("avg_growth_pct"))
-    return growth.crossJoin(F.broadcast(stats)).select(
-        "month", "growth_pct", "latest_growth_pct", "avg_growth_pct")
+    # The series holds at most ``months`` rows.
+    series = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return growth.select("month", "growth_pct", F.last("growth_pct").over(series).alias("latest_growth_pct"),
+                         F.avg("growth_pct").over(series).alias("avg_growth_pct"))
 
 
 def monthly_customers_approx(revenue: DataFrame, rsd: float = 0.008) -> DataFrame:
@@ -307,15 +305,18 @@ def yoy_comparison(ytd: DataFrame, year1: int, year2: int) -> DataFrame:
 
 
 def segment_revenue(revenue: DataFrame, account_types: DataFrame) -> DataFrame:
-    """Quarterly revenue per revenue type, with quarter totals and shares."""
+    """Quarterly revenue per revenue type, with quarter totals and shares.
+
+    One aggregation with grouping sets yields both the type rows and the quarter totals, so the
+    revenue table is scanned once; shares come from a window over that small result.
+    """
     typed = typed_account_months(revenue, account_types).withColumn("quarter", quarter_label("rev_month"))
-    by_type = typed.groupBy("quarter", "revenue_type").agg(dec(F.sum("revenue")).alias("revenue"))
-    totals = by_type.groupBy("quarter").agg(dec(F.sum("revenue")).alias("quarter_total"))
-    detail = by_type.join(totals, "quarter").select(
-        "quarter", "revenue_type", "revenue", share_pct("revenue", "quarter_total").alias("share_pct"))
-    total_rows = totals.select("quarter", F.lit(None).cast("string").alias("revenue_type"),
-                               F.col("quarter_total").alias("revenue"), F.lit(100.0).alias("share_pct"))
-    return detail.unionByName(total_rows)
+    g = typed.groupingSets([["quarter", "revenue_type"], ["quarter"]], "quarter", "revenue_type").agg(
+        dec(F.sum("revenue")).alias("revenue"), F.grouping("revenue_type").alias("is_total"))
+    # One row per quarter and type: the window spans a handful of rows per quarter.
+    quarter_total = F.max(F.when(F.col("is_total") == 1, F.col("revenue"))).over(Window.partitionBy("quarter"))
+    share = F.when(F.col("is_total") == 1, F.lit(100.0)).otherwise(share_pct(F.col("revenue"), quarter_total))
+    return g.select("quarter", "revenue_type", "revenue", share.alias("share_pct"))
 
 
 def format_amounts(growth: DataFrame) -> DataFrame:

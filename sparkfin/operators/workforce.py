@@ -165,15 +165,15 @@ def top_n_with_other(staff: DataFrame, departments: int = 15, countries: int = 1
                 .select(F.lit("department").alias("dimension"), F.row_number().over(w).cast("int").alias("rank"),
                         "value", "headcount"))
     ctry = a.groupBy(or_unknown(country()).alias("value")).agg(F.count(F.lit(1)).alias("headcount"))
+    # One row per country: rank, then fold everything past the top into Other in the same pass.
     ranked = ctry.withColumn("rank", F.row_number().over(w).cast("int"))
-    top_c = ranked.filter(F.col("rank") <= countries).select(
-        F.lit("country").alias("dimension"), "rank", "value", "headcount")
-    rest = (ranked.filter(F.col("rank") > countries)
-            .agg(F.coalesce(F.sum("headcount"), F.lit(0)).alias("headcount"))
-            .filter(F.col("headcount") > 0)
-            .select(F.lit("country").alias("dimension"), F.lit(countries + 1).alias("rank"),
-                    F.lit(OTHER).alias("value"), F.col("headcount").cast("bigint").alias("headcount")))
-    return top_dept.unionByName(top_c).unionByName(rest)
+    kept = F.col("rank") <= countries
+    folded = ranked.select(F.when(kept, F.col("rank")).otherwise(F.lit(countries + 1)).alias("rank"),
+                           F.when(kept, F.col("value")).otherwise(F.lit(OTHER)).alias("value"), "headcount")
+    top_c = (folded.groupBy("rank", "value").agg(F.sum("headcount").cast("bigint").alias("headcount"))
+             .filter(F.col("headcount") > 0)
+             .select(F.lit("country").alias("dimension"), "rank", "value", "headcount"))
+    return top_dept.unionByName(top_c)
 
 
 def allocate_revenue(total_revenue: Column, staff: DataFrame, regions: DataFrame) -> DataFrame:

@@ -43,9 +43,11 @@ def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = tagged.select(F.trunc("asked_on", "month").alias("asked_month")).distinct()
     positive = (rev.revenue_rows(revenue).filter(F.col("month_revenue") > 0)
                 .groupBy("user_id", "rev_month").agg(F.sum("month_revenue").alias("revenue")))
-    # Asked months are bounded by the calendar, so they are broadcast to the account-month sums.
-    window = positive.join(F.broadcast(asked), (F.col("rev_month") >= F.add_months("asked_month", -3))
-                           & (F.col("rev_month") < F.col("asked_month")))
+    # Each account-month counts toward the three asked months after it: an equi-join, no range join.
+    spread = positive.select("user_id", "revenue", F.explode(F.array(
+        *[F.add_months("rev_month", k) for k in (1, 2, 3)])).alias("asked_month"))
+    # Asked months are bounded by the calendar, so they are broadcast.
+    window = spread.join(F.broadcast(asked), "asked_month", "left_semi")
     per = window.groupBy("asked_month", "user_id").agg(F.sum("revenue").alias("revenue"))
     top = per.groupBy("asked_month").agg(
         F.max_by("user_id", F.struct(F.col("revenue"), -F.col("user_id"))).alias("user_id"),
