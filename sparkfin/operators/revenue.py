@@ -328,3 +328,85 @@ def format_amounts(growth: DataFrame) -> DataFrame:
 
 def month_rows_in_year(revenue: DataFrame, year: int) -> DataFrame:
     return revenue_rows(revenue.filter(year_range(MONTH, year)))
+
+
+def account_months(revenue: DataFrame) -> DataFrame:
+    """Revenue per account and month (adjustments re-summed; NULL amounts as 0)."""
+    return (revenue_rows(revenue).groupBy(USER, "rev_month")
+            .agg(F.coalesce(F.sum(AMOUNT), F.lit(0).cast("decimal(28,2)")).alias("revenue")))
+
+
+def _paired(per: DataFrame, lag_months: int, first: str, second: str) -> DataFrame:
+    """Each account's revenue at month m (``second``) beside its revenue ``lag_months`` earlier (``first``).
+
+    Every account-month is emitted twice, as itself and shifted forward, and re-grouped: an
+    equi-shuffle on (account, month) instead of a per-account sorted window.
+    """
+    zero = F.lit(0).cast("decimal(28,2)")
+    now = per.select(USER, F.col("rev_month").alias("month"), zero.alias(first), F.col("revenue").alias(second))
+    then = per.select(USER, F.add_months("rev_month", lag_months).alias("month"), F.col("revenue").alias(first),
+                      zero.alias(second))
+    return now.unionByName(then).groupBy(USER, "month").agg(
+        F.sum(first).alias(first), F.sum(second).alias(second),
+        F.max(F.col(second) != 0).alias("_has_second"))
+
+
+def revenue_bridge(revenue: DataFrame) -> DataFrame:
+    """Month-over-month revenue bridge: opening, new, expansion, contraction, churn, closing.
+
+    For each month with revenue rows, every account's revenue is compared with the previous
+    calendar month (absent counts as 0): new when it was not positive and now is, churn when it
+    was positive and now is not, expansion or contraction when both are positive. ``other``
+    holds what negative credits leave over, so opening + new + expansion + contraction + churn
+    + other = closing.
+    """
+    per = account_months(revenue)
+    months = per.select(F.col("rev_month").alias("month")).distinct()
+    p = _paired(per, 1, "prev", "cur").join(F.broadcast(months), "month", "left_semi")
+    prev, cur = F.col("prev"), F.col("cur")
+    zero = F.lit(0).cast("decimal(28,2)")
+
+    def part(cond: Column, value: Column) -> Column:
+        return dec(F.coalesce(F.sum(F.when(cond, value)), zero))
+
+    g = p.groupBy("month").agg(
+        dec(F.sum(prev)).alias("opening"),
+        part((prev <= 0) & (cur > 0), cur).alias("new"),
+        part((prev > 0) & (cur > prev), cur - prev).alias("expansion"),
+        part((prev > 0) & (cur > 0) & (cur < prev), cur - prev).alias("contraction"),
+        part((prev > 0) & (cur <= 0), -prev).alias("churn"),
+        dec(F.sum(cur)).alias("closing"),
+        F.count_if((prev <= 0) & (cur > 0)).alias("new_customers"),
+        F.count_if((prev > 0) & (cur <= 0)).alias("churned_customers"),
+    )
+    other = dec(F.col("closing") - F.col("opening") - F.col("new") - F.col("expansion")
+                - F.col("contraction") - F.col("churn"))
+    return g.select("month", "opening", "new", "expansion", "contraction", "churn", other.alias("other"),
+                    "closing", "new_customers", "churned_customers")
+
+
+def retention_series(revenue: DataFrame, lag_months: int = 11) -> DataFrame:
+    """The retention report for every month at once.
+
+    For each month c with revenue rows, the cohort is the accounts whose revenue ``lag_months``
+    earlier was positive; measures are as in ``retention`` (which compares the month 12 months
+    before ``as_of`` with the month before it, 11 months apart).
+    """
+    per = account_months(revenue)
+    months = per.select(F.col("rev_month").alias("month")).distinct()
+    p = _paired(per, lag_months, "base", "cur").join(F.broadcast(months), "month", "left_semi")
+    cohort = p.filter(F.col("base") > 0)
+    zero = F.lit(0).cast("decimal(28,2)")
+    g = cohort.groupBy("month").agg(
+        dec(F.sum("base")).alias("base_revenue"), dec(F.sum("cur")).alias("current_revenue"),
+        F.count(F.lit(1)).alias("base_customers"), F.count_if(F.col("cur") > 0).alias("retained_customers"),
+        F.count_if(F.col("cur") == 0).alias("churned_customers"),
+        F.count_if(F.col("cur") < 0).alias("negative_customers"),
+        F.coalesce(F.sum(F.least(F.greatest(F.col("cur"), zero), F.col("base"))), zero).alias("strict"))
+    nrr = F.col("current_revenue").cast("double") / F.col("base_revenue").cast("double") * 100.0
+    return g.select(
+        "month", F.add_months("month", -lag_months).alias("base_month"), "base_revenue", "current_revenue",
+        "base_customers", "retained_customers", "churned_customers", "negative_customers",
+        nrr.alias("nrr"), F.least(nrr, F.lit(100.0)).alias("grr"),
+        (F.col("strict").cast("double") / F.col("base_revenue").cast("double") * 100.0).alias("grr_strict"),
+        (F.col("retained_customers") / F.col("base_customers") * 100.0).alias("logo_retention"))

@@ -300,3 +300,13 @@ REVENUE_TYPE_SNAPSHOT_SQL = f"""
 SELECT month, revenue_type, revenue, account_count, current_date AS generated_at
 FROM ({REVENUE_TYPE_SNAPSHOT_ROWS_SQL}) s
 """
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue bridge: opening, new, expansion, contraction, churn, other, closing."""
+    return rev.revenue_bridge(_revenue(spark, data_dir))
+
+
+def retention_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net, gross and logo retention measured in every month, against 11 months earlier."""
+    return rev.retention_series(_revenue(spark, data_dir))

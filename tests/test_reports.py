@@ -185,3 +185,41 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
     one = revenue.monthly_revenue(rev.repartition(1), "2026-07-15").collect()
     many = revenue.monthly_revenue(rev.repartition(13, "user_id"), "2026-07-15").collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def test_revenue_bridge_against_brute_force(spark):
+    rows = [(1, D(2025, 1, 1), Decimal(100)), (1, D(2025, 2, 1), Decimal(150)), (2, D(2025, 1, 1), Decimal(80)),
+            (2, D(2025, 2, 1), Decimal(30)), (3, D(2025, 1, 1), Decimal(50)), (4, D(2025, 2, 9), Decimal(20)),
+            (5, D(2025, 1, 1), Decimal(-5)), (5, D(2025, 2, 1), Decimal(10)), (6, D(2025, 2, 1), None),
+            (7, D(2025, 4, 1), Decimal(9))]
+    got = {r["month"]: tuple(r)[1:] for r in revenue.revenue_bridge(spark.createDataFrame(rows, REV)).collect()}
+    # Brute force over the same rows: per month, per account, previous calendar month vs this one.
+    per = {}
+    for u, m, a in rows:
+        per[(u, m.replace(day=1))] = per.get((u, m.replace(day=1)), Decimal(0)) + (a or Decimal(0))
+    months = sorted({m for _, m in per})
+    for m in months:
+        pm = D(m.year - (m.month == 1), 12 if m.month == 1 else m.month - 1, 1)
+        users = {u for u, _ in per}
+        prev = {u: per.get((u, pm), Decimal(0)) for u in users}
+        cur = {u: per.get((u, m), Decimal(0)) for u in users}
+        new = sum(cur[u] for u in users if prev[u] <= 0 < cur[u])
+        exp = sum(cur[u] - prev[u] for u in users if 0 < prev[u] < cur[u])
+        con = sum(cur[u] - prev[u] for u in users if 0 < cur[u] < prev[u])
+        churn = sum(-prev[u] for u in users if prev[u] > 0 >= cur[u])
+        opening, closing = sum(prev.values()), sum(cur.values())
+        g = got[m]
+        assert (g[0], g[1], g[2], g[3], g[4], g[6]) == (opening, new, exp, con, churn, closing)
+        assert g[0] + g[1] + g[2] + g[3] + g[4] + g[5] == g[6]
+
+
+def test_retention_series_matches_single_month_report(spark, sf):
+    from sparkfin.sources.tables import read_table
+    rev_df = read_table(spark, sf, "account_revenue")
+    one = revenue.retention(rev_df, "2026-07-15").first()
+    row = revenue.retention_series(rev_df).filter(F.col("month") == D(2026, 6, 1)).first()
+    for c in ("base_revenue", "current_revenue", "base_customers", "retained_customers", "churned_customers",
+              "negative_customers"):
+        assert row[c] == one[c], c
+    for c in ("nrr", "grr", "grr_strict", "logo_retention"):
+        assert abs(row[c] - one[c]) < 1e-9, c
