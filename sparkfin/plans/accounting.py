@@ -92,6 +92,19 @@ def deferred_revenue(spark: SparkSession, data_dir: str, as_of_month=AS_OF_MONTH
     return sch.deferred_revenue(_items(spark, data_dir), as_of_month)
 
 
+def _cents_half_up(num: str, den: str) -> str:
+    """DuckDB text for money ``num / den`` (``num`` in whole cents) rounded half away from zero.
+
+    DuckDB divides decimals in floating point, so exact money is rounded here in integer
+    arithmetic on cents.
+    """
+    return (f"(CAST(CASE WHEN ({num}) >= 0 THEN (2 * ({num}) + ({den})) // (2 * ({den})) "
+            f"ELSE -((-2 * ({num}) + ({den})) // (2 * ({den}))) END AS DECIMAL(38,0)) * 0.01)")
+
+
+_CENTS = "CAST(amount * 100 AS HUGEINT)"
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the default runs return.
 
 _LINES = ("(SELECT DISTINCT ON (entry_id, line_no) *, regexp_extract(account, '^\\s*(\\d+)', 1) AS code "
@@ -133,31 +146,95 @@ SELECT g.month, activity, receipts, payments, CAST(receipts - payments AS DECIMA
 FROM g JOIN o ON g.month = o.month
 """
 
-DEPRECIATION_SQL = """
+DEPRECIATION_SQL = f"""
 WITH a AS (SELECT *, (year(DATE '2026-06-01') * 12 + month(DATE '2026-06-01'))
                      - (year(start_month) * 12 + month(start_month)) + 1 AS span
            FROM schedule_items WHERE kind = 'asset'),
-u AS (SELECT *, CASE WHEN periods > 0 THEN least(greatest(span, 0), periods) ELSE 0 END AS used FROM a)
+u AS (SELECT *, CASE WHEN periods > 0 THEN least(greatest(span, 0), periods) ELSE 0 END AS used FROM a),
+v AS (SELECT *, CASE WHEN periods > 0 THEN {_cents_half_up(f"{_CENTS} * used", "periods")} ELSE 0 END AS acc FROM u)
 SELECT item_id, category, amount AS cost, CAST(used AS INTEGER) AS months_used,
-  CASE WHEN periods > 0 THEN CAST(round(CAST(amount AS DECIMAL(38,10)) / periods, 2) AS DECIMAL(18,2)) END
-    AS monthly_charge,
-  CAST(CASE WHEN periods > 0 THEN round(CAST(amount AS DECIMAL(38,10)) * used / periods, 2) ELSE 0 END
-       AS DECIMAL(18,2)) AS accumulated,
-  CAST(amount - CASE WHEN periods > 0 THEN round(CAST(amount AS DECIMAL(38,10)) * used / periods, 2) ELSE 0 END
-       AS DECIMAL(18,2)) AS net
-FROM u
+  CASE WHEN periods > 0 THEN CAST({_cents_half_up(_CENTS, "periods")} AS DECIMAL(18,2)) END AS monthly_charge,
+  CAST(acc AS DECIMAL(18,2)) AS accumulated, CAST(amount - acc AS DECIMAL(18,2)) AS net
+FROM v
 """
 
-PREPAID_AMORTIZATION_SQL = """
+PREPAID_AMORTIZATION_SQL = f"""
 WITH t AS (SELECT *, (year(end_month) * 12 + month(end_month)) - (year(start_month) * 12 + month(start_month)) + 1
                      AS months,
                   (year(DATE '2026-06-01') * 12 + month(DATE '2026-06-01'))
                      - (year(start_month) * 12 + month(start_month)) + 1 AS span
            FROM schedule_items WHERE kind = 'prepaid' AND end_month IS NOT NULL AND end_month >= start_month),
-u AS (SELECT *, least(greatest(span, 0), months) AS used FROM t)
+u AS (SELECT *, least(greatest(span, 0), months) AS used FROM t),
+v AS (SELECT *, {_cents_half_up(f"{_CENTS} * used", "months")} AS amortized FROM u)
 SELECT item_id, category, amount, CAST(months AS INTEGER) AS months, CAST(used AS INTEGER) AS used,
-  CAST(round(CAST(amount AS DECIMAL(38,10)) * used / months, 2) AS DECIMAL(18,2)) AS amortized,
-  CAST(amount - round(CAST(amount AS DECIMAL(38,10)) * used / months, 2) AS DECIMAL(18,2)) AS balance,
+  CAST(amortized AS DECIMAL(18,2)) AS amortized, CAST(amount - amortized AS DECIMAL(18,2)) AS balance,
   used * 100.0 / months AS pct_used
-FROM u
+FROM v
+"""
+
+RECEIVABLES_AGING_SQL = f"""
+WITH l AS (SELECT party_id, amount, date_diff('day', posted, DATE '2026-06-30') AS age FROM {_LINES} x
+           WHERE posted <= DATE '2026-06-30' AND code = '1100' AND party_id IS NOT NULL),
+p AS (SELECT party_id, sum(amount) AS balance,
+             coalesce(sum(CASE WHEN amount > 0 AND age <= 30 THEN amount END), 0) AS s1,
+             coalesce(sum(CASE WHEN amount > 0 AND age BETWEEN 31 AND 60 THEN amount END), 0) AS s2,
+             coalesce(sum(CASE WHEN amount > 0 AND age BETWEEN 61 AND 90 THEN amount END), 0) AS s3,
+             coalesce(sum(CASE WHEN amount > 0 AND age > 90 THEN amount END), 0) AS s4
+      FROM l GROUP BY 1 HAVING sum(amount) <> 0),
+a AS (SELECT *, greatest(balance, 0) AS b0 FROM p),
+b AS (SELECT *, least(b0, s1) AS d1 FROM a),
+c AS (SELECT *, least(b0 - d1, s2) AS d2 FROM b),
+d AS (SELECT *, least(b0 - d1 - d2, s3) AS d3 FROM c)
+SELECT party_id, CAST(balance AS DECIMAL(28,2)) AS balance, CAST(d1 AS DECIMAL(28,2)) AS d0_30,
+       CAST(d2 AS DECIMAL(28,2)) AS d31_60, CAST(d3 AS DECIMAL(28,2)) AS d61_90,
+       CAST(least(b0 - d1 - d2 - d3, s4) AS DECIMAL(28,2)) AS d90_plus
+FROM d
+"""
+
+LOAN_SCHEDULE_SQL = f"""
+WITH l AS (SELECT item_id, start_month, periods AS p, periods_per_year AS f, {_CENTS} AS c,
+                  CAST(annual_rate * 1000000 AS HUGEINT) AS r, unnest(range(1, periods + 1)) AS k
+           FROM schedule_items WHERE kind = 'loan' AND periods > 0 AND periods_per_year > 0 AND annual_rate IS NOT NULL)
+SELECT item_id, CAST(k AS INTEGER) AS period,
+       CAST(start_month + to_months(CAST(floor((k - 1) * 12 / f) AS INTEGER)) AS DATE) AS due_month,
+       CAST({_cents_half_up("c * (p - k + 1)", "p")} AS DECIMAL(18,2)) AS opening,
+       CAST({_cents_half_up("c", "p")} AS DECIMAL(18,2)) AS principal_paid,
+       CAST({_cents_half_up("c * (p - k + 1) * r", "p * f * 1000000")} AS DECIMAL(18,2)) AS interest,
+       CAST({_cents_half_up("c * (p - k)", "p")} AS DECIMAL(18,2)) AS closing
+FROM l
+"""
+
+DEFERRED_REVENUE_SQL = f"""
+WITH t AS (SELECT category, amount, {_CENTS} AS c,
+                  (year(end_month) * 12 + month(end_month)) - (year(start_month) * 12 + month(start_month)) + 1 AS months,
+                  (year(DATE '2026-06-01') * 12 + month(DATE '2026-06-01'))
+                    - (year(start_month) * 12 + month(start_month)) + 1 AS span
+           FROM schedule_items WHERE kind = 'deferred' AND end_month IS NOT NULL AND end_month >= start_month),
+u AS (SELECT *, least(greatest(span, 0), months) AS used FROM t),
+c AS (SELECT category, amount, {_cents_half_up("c * used", "months")} AS rec,
+             {_cents_half_up("c * least(used + 12, months)", "months")} AS nxt FROM u)
+SELECT category, count(*) AS contracts, CAST(sum(rec) AS DECIMAL(28,2)) AS recognized,
+       CAST(sum(amount - rec) AS DECIMAL(28,2)) AS deferred, CAST(sum(nxt - rec) AS DECIMAL(28,2)) AS next_12,
+       CAST(sum(amount - rec - (nxt - rec)) AS DECIMAL(28,2)) AS later
+FROM c GROUP BY 1
+"""
+
+CASH_13_WEEK_SQL = f"""
+WITH c AS (SELECT posted, amount FROM {_LINES} x WHERE code = '1000' AND posted < DATE '2026-07-06'),
+w AS (SELECT CAST(k AS INTEGER) AS week FROM range(1, 14) t(k)),
+f AS (SELECT w.week,
+             CAST(coalesce(sum(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(28,2)) AS receipts,
+             CAST(coalesce(sum(CASE WHEN amount < 0 THEN -amount END), 0) AS DECIMAL(28,2)) AS payments
+      FROM w LEFT JOIN c ON c.posted >= DATE '2026-04-06' + 7 * (w.week - 1)
+                        AND c.posted < DATE '2026-04-06' + 7 * w.week GROUP BY 1),
+o AS (SELECT coalesce(sum(amount), 0) AS start_cash FROM c WHERE posted < DATE '2026-04-06'),
+r AS (SELECT week, receipts, payments, receipts - payments AS net,
+             start_cash + coalesce(sum(receipts - payments) OVER (ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING
+                                                                   AND 1 PRECEDING), 0) AS opening
+      FROM f, o)
+SELECT week, CAST(DATE '2026-04-06' + 7 * (week - 1) AS DATE) AS week_start, receipts, payments,
+       CAST(net AS DECIMAL(28,2)) AS net, CAST(opening AS DECIMAL(28,2)) AS opening,
+       CAST(opening + net AS DECIMAL(28,2)) AS closing,
+       row_number() OVER (ORDER BY opening + net, week) = 1 AS lowest, opening + net < 0 AS below_minimum
+FROM r
 """

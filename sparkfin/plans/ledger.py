@@ -297,3 +297,69 @@ LEFT JOIN m b ON b.metric_type = c.metric_type AND b.month = CAST(c.month - INTE
 LEFT JOIN m p ON p.metric_type = c.metric_type AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
 WHERE c.month >= DATE '2026-01-01' AND c.month < DATE '2027-01-01'
 """
+
+CATEGORY_SUBTOTALS_SQL = f"""
+WITH d AS (SELECT year(month) AS year, month, product_category, value FROM {_DETAIL} x),
+full_years AS (SELECT year, count(DISTINCT month) AS n FROM d GROUP BY 1),
+g AS (SELECT year, month, product_category, CAST(sum(value) AS DECIMAL(28,2)) AS revenue,
+             grouping(month) AS is_year_row
+      FROM d GROUP BY GROUPING SETS ((year, month, product_category), (year, month), (year, product_category), (year)))
+SELECT CAST(g.year AS INTEGER) AS year, month, product_category, revenue,
+       CASE WHEN is_year_row = 1 THEN CASE WHEN n = 12 THEN 'Total' ELSE 'YTD' END END AS label
+FROM g JOIN full_years f ON g.year = f.year
+"""
+
+REVENUE_MIX_SQL = f"""
+WITH recent AS (SELECT DISTINCT month FROM {_DETAIL} a ORDER BY month DESC LIMIT 12),
+newest AS (SELECT max(month) AS m FROM recent),
+p AS (SELECT product_category, CAST(sum(value) AS DECIMAL(28,2)) AS window_revenue,
+             CAST(coalesce(sum(CASE WHEN month = (SELECT m FROM newest) THEN value END), 0) AS DECIMAL(28,2))
+               AS latest_revenue
+      FROM {_DETAIL} d WHERE month IN (SELECT month FROM recent) GROUP BY 1)
+SELECT product_category, window_revenue,
+       CAST(row_number() OVER (ORDER BY window_revenue DESC, product_category) AS INTEGER) AS rank, latest_revenue,
+       CASE WHEN sum(latest_revenue) OVER () <> 0
+            THEN CAST(latest_revenue AS DOUBLE) / CAST(sum(latest_revenue) OVER () AS DOUBLE) * 100 ELSE 0 END
+         AS latest_share_pct
+FROM p
+"""
+
+MARGIN_SUMMARY_SQL = f"""
+WITH m AS (SELECT month, round(margin_pct, 1) AS m FROM ({GROSS_MARGIN_SQL}) g WHERE margin_pct IS NOT NULL)
+SELECT arg_max(m, month) AS latest_margin_pct, arg_max(m, month) - arg_min(m, month) AS change_pct,
+       avg(m) AS avg_margin_pct, 0.4 * arg_max(m, month) AS ebitda_proxy_pct, CAST(count(*) AS INTEGER) AS months
+FROM m
+"""
+
+PNL_STATEMENT_SQL = """
+WITH y AS (SELECT CAST(date_trunc('month', month_year) AS DATE) AS month, metric_type, product_category, value
+           FROM product_ledger WHERE month_year >= DATE '2025-01-01' AND month_year < DATE '2026-01-01'),
+ms AS (SELECT DISTINCT month FROM y), mt AS (SELECT DISTINCT metric_type FROM y),
+s AS (SELECT metric_type, month, sum(value) AS v FROM y WHERE product_category = 'Total' GROUP BY 1, 2)
+SELECT mt.metric_type, ms.month, CAST(coalesce(s.v, 0) AS DECIMAL(28,2)) AS amount
+FROM mt CROSS JOIN ms LEFT JOIN s ON s.metric_type = mt.metric_type AND s.month = ms.month
+UNION ALL
+SELECT mt.metric_type, NULL, CAST(coalesce((SELECT sum(v) FROM s WHERE s.metric_type = mt.metric_type), 0)
+                                  AS DECIMAL(28,2))
+FROM mt
+"""
+
+DRIVERS_SQL = f"""
+WITH lm AS (SELECT max(month_year) AS latest FROM product_ledger),
+p AS (SELECT product_category,
+             CAST(coalesce(sum(CASE WHEN year(month) = 2025 THEN value END), 0) AS DECIMAL(28,2)) AS ly,
+             CAST(coalesce(sum(CASE WHEN year(month) = 2026 THEN value END), 0) AS DECIMAL(28,2)) AS ytd,
+             CAST(coalesce(sum(CASE WHEN month = latest THEN value END), 0) AS DECIMAL(28,2)) AS lmv,
+             count(CASE WHEN year(month) = 2025 THEN 1 END) AS n1, count(CASE WHEN year(month) = 2026 THEN 1 END) AS n2,
+             any_value(month(latest)) AS mn
+      FROM {_DETAIL} d, lm WHERE year(month) IN (2025, 2026) GROUP BY 1)
+SELECT product_category, ly AS last_year_actual, ytd AS ytd_actual, lmv AS latest_month_actual,
+       CASE WHEN n1 > 0 AND n2 > 0 AND ly > 0
+            THEN round((CAST(ytd AS DOUBLE) * 12 / mn - CAST(ly AS DOUBLE)) / CAST(ly AS DOUBLE) * 100, 1)
+            ELSE 0 END AS yoy_growth,
+       (SELECT latest FROM lm) AS latest_month
+FROM p
+UNION ALL
+SELECT 'Total', CAST(sum(ly) AS DECIMAL(28,2)), CAST(sum(ytd) AS DECIMAL(28,2)), CAST(sum(lmv) AS DECIMAL(28,2)),
+       NULL, (SELECT latest FROM lm) FROM p
+"""

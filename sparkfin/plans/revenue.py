@@ -310,3 +310,56 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net, gross and logo retention measured in every month, against 11 months earlier."""
     return rev.retention_series(_revenue(spark, data_dir))
+
+YOY_COMPARISON_SQL = f"""
+WITH y AS ({YTD_SUMMARY_SQL}),
+w AS (SELECT coalesce(sum(CASE WHEN year = 2025 THEN base END), 0) AS b1,
+             coalesce(sum(CASE WHEN year = 2026 THEN base END), 0) AS b2,
+             coalesce(sum(CASE WHEN year = 2025 THEN variable END), 0) AS v1,
+             coalesce(sum(CASE WHEN year = 2026 THEN variable END), 0) AS v2,
+             coalesce(sum(CASE WHEN year = 2025 THEN total END), 0) AS t1,
+             coalesce(sum(CASE WHEN year = 2026 THEN total END), 0) AS t2 FROM y),
+l AS (SELECT 'base' AS measure, b1 AS value1, b2 AS value2 FROM w
+      UNION ALL SELECT 'variable', v1, v2 FROM w UNION ALL SELECT 'total', t1, t2 FROM w)
+SELECT measure, CAST(value1 AS DECIMAL(28,2)) AS value1, CAST(value2 AS DECIMAL(28,2)) AS value2,
+       CAST(value2 - value1 AS DECIMAL(28,2)) AS change,
+       CASE WHEN value1 <> 0 THEN CAST(value2 - value1 AS DOUBLE) / CAST(value1 AS DOUBLE) * 100 ELSE 0 END AS change_pct
+FROM l
+"""
+
+REVENUE_BRIDGE_SQL = f"""
+WITH per AS (SELECT user_id, rev_month, coalesce(sum(month_revenue), 0) AS r FROM {_REV_ROWS} x GROUP BY 1, 2),
+months AS (SELECT DISTINCT rev_month AS month FROM per),
+pairs AS (
+  SELECT u.user_id, m.month,
+         coalesce((SELECT r FROM per p WHERE p.user_id = u.user_id
+                   AND p.rev_month = CAST(m.month - INTERVAL 1 MONTH AS DATE)), 0) AS prev,
+         coalesce((SELECT r FROM per c WHERE c.user_id = u.user_id AND c.rev_month = m.month), 0) AS cur
+  FROM (SELECT DISTINCT user_id FROM per) u CROSS JOIN months m),
+g AS (SELECT month, sum(prev) AS opening,
+        coalesce(sum(CASE WHEN prev <= 0 AND cur > 0 THEN cur END), 0) AS new,
+        coalesce(sum(CASE WHEN prev > 0 AND cur > prev THEN cur - prev END), 0) AS expansion,
+        coalesce(sum(CASE WHEN prev > 0 AND cur > 0 AND cur < prev THEN cur - prev END), 0) AS contraction,
+        coalesce(sum(CASE WHEN prev > 0 AND cur <= 0 THEN -prev END), 0) AS churn,
+        sum(cur) AS closing,
+        count(*) FILTER (WHERE prev <= 0 AND cur > 0) AS new_customers,
+        count(*) FILTER (WHERE prev > 0 AND cur <= 0) AS churned_customers
+      FROM pairs GROUP BY 1)
+SELECT month, CAST(opening AS DECIMAL(28,2)) AS opening, CAST(new AS DECIMAL(28,2)) AS new,
+       CAST(expansion AS DECIMAL(28,2)) AS expansion, CAST(contraction AS DECIMAL(28,2)) AS contraction,
+       CAST(churn AS DECIMAL(28,2)) AS churn,
+       CAST(closing - opening - new - expansion - contraction - churn AS DECIMAL(28,2)) AS other,
+       CAST(closing AS DECIMAL(28,2)) AS closing, new_customers, churned_customers
+FROM g
+"""
+
+MOM_GROWTH_SUMMARY_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', month) AS DATE) AS month, sum(month_revenue) AS revenue
+           FROM account_revenue WHERE month IS NOT NULL AND month > DATE '2025-06-15' GROUP BY 1),
+l AS (SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev, row_number() OVER (ORDER BY month) AS rn
+      FROM m),
+g AS (SELECT month, round(CASE WHEN prev <> 0 THEN CAST(revenue - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100
+                               ELSE 0 END, 1) AS growth_pct FROM l WHERE rn > 1)
+SELECT month, growth_pct, arg_max(growth_pct, month) OVER () AS latest_growth_pct, avg(growth_pct) OVER ()
+  AS avg_growth_pct FROM g
+"""

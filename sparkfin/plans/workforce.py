@@ -110,3 +110,56 @@ SELECT * FROM (SELECT substr(startDate, 1, 7) AS month, count(*) AS hires FROM s
                WHERE roleState = 'ACTIVE' AND startDate IS NOT NULL AND length(startDate) >= 7 GROUP BY 1)
 ORDER BY month DESC LIMIT 24
 """
+
+_ACTIVE = "(SELECT * FROM staff_records WHERE roleState = 'ACTIVE')"
+_UNKNOWN = "CASE WHEN {c} IS NULL OR {c} = '' THEN 'Unknown' ELSE {c} END"
+_LEGAL = "list_filter(customFields, lambda f: f.name = 'Legal Entity')[1].value"
+
+HEADCOUNT_BREAKDOWN_SQL = f"""
+WITH a AS (SELECT {_UNKNOWN.format(c='department')} AS department,
+                  {_UNKNOWN.format(c='employmentType')} AS employment_type,
+                  {_UNKNOWN.format(c='workLocation.country')} AS country,
+                  {_UNKNOWN.format(c=_LEGAL)} AS legal_entity FROM {_ACTIVE} s),
+l AS (SELECT 'department' AS dimension, department AS value FROM a
+      UNION ALL SELECT 'employment_type', employment_type FROM a
+      UNION ALL SELECT 'country', country FROM a UNION ALL SELECT 'legal_entity', legal_entity FROM a)
+SELECT dimension, value, count(*) AS headcount, count(*) * 100.0 / (SELECT count(*) FROM a) AS share_pct
+FROM l GROUP BY 1, 2
+"""
+
+_REGIONS = "(VALUES " + ", ".join(f"('{c}', '{r}')" for c, r in wf.COUNTRY_REGIONS) + ") AS lookup(country, region)"
+
+HEADCOUNT_BY_REGION_SQL = f"""
+SELECT coalesce(lookup.region, 'Other') AS region, count(*) AS headcount
+FROM {_ACTIVE} s LEFT JOIN {_REGIONS} ON s.workLocation.country = lookup.country GROUP BY 1
+"""
+
+_FUNCTIONS = "(VALUES " + ", ".join(
+    f"('{d}', '{f}', {i})" for i, (d, f) in enumerate(
+        (d, f) for f, ds in wf.DEPARTMENT_FUNCTIONS for d in ds)) + ") AS lookup(department, function, priority)"
+
+HEADCOUNT_BY_FUNCTION_SQL = f"""
+WITH best AS (SELECT department, arg_min(function, priority) AS function FROM {_FUNCTIONS} GROUP BY 1)
+SELECT coalesce(best.function, 'Other') AS function, count(*) AS headcount
+FROM {_ACTIVE} s LEFT JOIN best ON s.department = best.department GROUP BY 1
+"""
+
+TOP_N_WITH_OTHER_SQL = f"""
+WITH d AS (SELECT {_UNKNOWN.format(c='department')} AS value, count(*) AS headcount FROM {_ACTIVE} s GROUP BY 1),
+c AS (SELECT {_UNKNOWN.format(c='workLocation.country')} AS value, count(*) AS headcount FROM {_ACTIVE} s GROUP BY 1),
+rc AS (SELECT *, row_number() OVER (ORDER BY headcount DESC, value) AS rk FROM c)
+SELECT 'department' AS dimension, CAST(rk AS INTEGER) AS rank, value, headcount
+FROM (SELECT *, row_number() OVER (ORDER BY headcount DESC, value) AS rk FROM d) x WHERE rk <= 15
+UNION ALL SELECT 'country', CAST(rk AS INTEGER), value, headcount FROM rc WHERE rk <= 10
+UNION ALL SELECT 'country', 11, 'Other', sum(headcount) FROM rc WHERE rk > 10 HAVING sum(headcount) > 0
+"""
+
+DEPARTMENT_DESCENDANTS_SQL = """
+WITH RECURSIVE walk(ancestor_id, descendant_id, depth, path) AS (
+  SELECT id, id, 0, [id] FROM dept_nodes
+  UNION ALL
+  SELECT w.ancestor_id, n.id, w.depth + 1, list_append(w.path, n.id)
+  FROM walk w JOIN dept_nodes n ON n.parent_id = w.descendant_id
+  WHERE NOT list_contains(w.path, n.id))
+SELECT ancestor_id, descendant_id, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2
+"""

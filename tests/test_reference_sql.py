@@ -37,9 +37,26 @@ CASES = [
     (L.annual_revenue, L.ANNUAL_REVENUE_SQL),
     (L.quarter_comparison, L.QUARTER_COMPARISON_SQL),
     (L.budget_variance, L.BUDGET_VARIANCE_SQL),
+    (L.category_subtotals, L.CATEGORY_SUBTOTALS_SQL),
+    (L.revenue_mix, L.REVENUE_MIX_SQL),
+    (L.margin_summary, L.MARGIN_SUMMARY_SQL),
+    (L.pnl_statement, L.PNL_STATEMENT_SQL),
+    (L.product_drivers, L.DRIVERS_SQL),
+    (R.mom_growth_summary, R.MOM_GROWTH_SUMMARY_SQL),
+    (R.yoy_comparison, R.YOY_COMPARISON_SQL),
+    (R.revenue_bridge, R.REVENUE_BRIDGE_SQL),
     (W.headcount_summary, W.HEADCOUNT_SUMMARY_SQL),
     (W.headcount_trend, W.HEADCOUNT_TREND_SQL),
     (W.hiring_trend, W.HIRING_TREND_SQL),
+    (W.headcount_breakdown, W.HEADCOUNT_BREAKDOWN_SQL),
+    (W.headcount_by_region, W.HEADCOUNT_BY_REGION_SQL),
+    (W.headcount_by_function, W.HEADCOUNT_BY_FUNCTION_SQL),
+    (W.top_n_with_other, W.TOP_N_WITH_OTHER_SQL),
+    (W.department_descendants, W.DEPARTMENT_DESCENDANTS_SQL),
+    (A.receivables_aging, A.RECEIVABLES_AGING_SQL),
+    (A.loan_schedule, A.LOAN_SCHEDULE_SQL),
+    (A.deferred_revenue, A.DEFERRED_REVENUE_SQL),
+    (A.cash_13_week, A.CASH_13_WEEK_SQL),
     (A.balance_sheet, A.BALANCE_SHEET_SQL),
     (A.cash_flow_direct, A.CASH_FLOW_DIRECT_SQL),
     (A.depreciation, A.DEPRECIATION_SQL),
