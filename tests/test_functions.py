@@ -19,6 +19,8 @@ def test_coerce_text_trims_unicode_space_and_keeps_inner(spark):
     df = one_col(spark, ["  a b\t", " x\r\n", "", None, "Éé "])
     got = [r[0] for r in df.select(coerce.coerce_text("raw")).collect()]
     assert got == ["a b", "x", "", "", "Éé"]
+    spaced = one_col(spark, [" y 　"]).select(coerce.coerce_text("raw")).first()[0]
+    assert spaced == "y"
 
 
 def test_coerce_text_is_idempotent(spark):
