@@ -49,12 +49,6 @@ def year_range(c: Column | str, year: int) -> Column:
     return (c >= F.lit(dt.date(year, 1, 1))) & (c < F.lit(dt.date(year + 1, 1, 1)))
 
 
-def month_range(c: Column | str, year: int, month: int) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    start = dt.date(year, month, 1)
-    return (c >= F.lit(start)) & (c < F.lit(add_months(start, 1)))
-
-
 def quarter_range(c: Column | str, year: int, quarter: int) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     start = dt.date(year, 3 * (quarter - 1) + 1, 1)

@@ -42,9 +42,3 @@ def round_half_up(c: Column | str, places: int = 1) -> Column:
     """Round half away from zero (Spark's ``round``), as decimal-minded reports expect."""
     c = F.col(c) if isinstance(c, str) else c
     return F.round(c, places)
-
-
-def money(c: Column | str, precision: int = 18) -> Column:
-    """Round to cents, half away from zero, as ``DECIMAL(precision, 2)``."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, 2).cast(f"decimal({precision},2)")

@@ -35,10 +35,8 @@ DATE_FIELDS = {
     "ds_deal_forecast": "close_month",
 }
 
-TYPES = ("text", "number", "currency", "date")
 VALUE_COLUMNS = {"text": "text_value", "number": "number_value", "currency": "currency_value", "date": "date_value"}
 SPARK_TYPES = {"text": "string", "number": "double", "currency": "decimal(18,2)", "date": "date"}
-META = ["_period", "_imported_at", "_source_file", "_import_id", "_row_no", "_rejects"]
 ORDER = ["_imported_at", "_import_id", "_row_no"]
 
 

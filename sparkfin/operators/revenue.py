@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkfin.functions.periods import (add_months, display_quarter, first_of_month, iso_month,
                                         long_month, quarter_label, short_month, to_date,
-                                        trailing, year_range)
+                                        trailing)
 from sparkfin.functions.ratios import growth_pct, round_half_up, share_pct
 
 MONTH = "month"
@@ -326,10 +326,6 @@ def format_amounts(growth: DataFrame) -> DataFrame:
                          signed_pct("revenue_growth_pct").alias("growth"))
 
 
-def month_rows_in_year(revenue: DataFrame, year: int) -> DataFrame:
-    return revenue_rows(revenue.filter(year_range(MONTH, year)))
-
-
 def account_months(revenue: DataFrame) -> DataFrame:
     """Revenue per account and month (adjustments re-summed; NULL amounts as 0)."""
     return (revenue_rows(revenue).groupBy(USER, "rev_month")
