@@ -238,3 +238,21 @@ SELECT week, CAST(DATE '2026-04-06' + 7 * (week - 1) AS DATE) AS week_start, rec
        row_number() OVER (ORDER BY opening + net, week) = 1 AS lowest, opening + net < 0 AS below_minimum
 FROM r
 """
+
+PAYABLES_AGING_SQL = f"""
+WITH l AS (SELECT * FROM {_LINES} x WHERE posted <= DATE '2026-06-30' AND code = '2000' AND party_id IS NOT NULL),
+bal AS (SELECT party_id, -sum(amount) AS balance FROM l GROUP BY 1 HAVING sum(amount) <> 0),
+bills AS (SELECT party_id, -amount AS amt, date_diff('day', coalesce(due_date, posted), DATE '2026-06-30') AS late,
+                 coalesce(sum(-amount) OVER (PARTITION BY party_id ORDER BY posted DESC, entry_id DESC, line_no DESC
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS newer
+          FROM l WHERE amount < 0),
+a AS (SELECT b.party_id, late, greatest(least(amt, balance - newer), 0) AS part
+      FROM bills b JOIN bal USING (party_id) WHERE balance > 0)
+SELECT bal.party_id, CAST(balance AS DECIMAL(28,2)) AS balance,
+  CAST(coalesce(sum(CASE WHEN late <= 0 THEN part END), 0) AS DECIMAL(28,2)) AS current,
+  CAST(coalesce(sum(CASE WHEN late BETWEEN 1 AND 30 THEN part END), 0) AS DECIMAL(28,2)) AS d1_30,
+  CAST(coalesce(sum(CASE WHEN late BETWEEN 31 AND 60 THEN part END), 0) AS DECIMAL(28,2)) AS d31_60,
+  CAST(coalesce(sum(CASE WHEN late BETWEEN 61 AND 90 THEN part END), 0) AS DECIMAL(28,2)) AS d61_90,
+  CAST(coalesce(sum(CASE WHEN late > 90 THEN part END), 0) AS DECIMAL(28,2)) AS d90_plus
+FROM bal LEFT JOIN a USING (party_id) GROUP BY bal.party_id, balance
+"""

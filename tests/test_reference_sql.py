@@ -54,6 +54,7 @@ CASES = [
     (W.top_n_with_other, W.TOP_N_WITH_OTHER_SQL),
     (W.department_descendants, W.DEPARTMENT_DESCENDANTS_SQL),
     (A.receivables_aging, A.RECEIVABLES_AGING_SQL),
+    (A.payables_aging, A.PAYABLES_AGING_SQL),
     (A.loan_schedule, A.LOAN_SCHEDULE_SQL),
     (A.deferred_revenue, A.DEFERRED_REVENUE_SQL),
     (A.cash_13_week, A.CASH_13_WEEK_SQL),
