@@ -45,44 +45,55 @@ def active_mappings(field_maps: DataFrame) -> DataFrame:
         "dataset_id", "source_field", "target_field", "data_type")
 
 
-def mapping_lookup(field_maps: DataFrame) -> DataFrame:
-    """One row per dataset: ``source_map`` (source to target) and ``type_map`` (target to type).
+def mapping_tables(field_maps: DataFrame) -> tuple[dict, dict]:
+    """``(sources, types)``: per dataset, source to target and target to type.
 
-    When several active mappings share a source or a target, the greatest value wins, so the
-    result does not depend on table order.
+    Mappings are configuration (a handful of rows per dataset), read once on the driver. When
+    several active mappings share a source or a target, the greatest value wins, so the result
+    does not depend on table order.
     """
-    m = active_mappings(field_maps)
-    by_source = m.groupBy("dataset_id", "source_field").agg(F.max("target_field").alias("target_field"))
-    by_target = m.groupBy("dataset_id", "target_field").agg(F.max("data_type").alias("data_type"))
-    src = by_source.groupBy("dataset_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("source_field", "target_field"))).alias("source_map"))
-    typ = by_target.groupBy("dataset_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("target_field", "data_type"))).alias("type_map"))
-    return src.join(typ, "dataset_id", "full_outer")
+    sources: dict[str, dict[str, str]] = {}
+    types: dict[str, dict[str, str]] = {}
+    for r in active_mappings(field_maps).collect():
+        ds_src = sources.setdefault(r["dataset_id"], {})
+        ds_src[r["source_field"]] = max(ds_src.get(r["source_field"], r["target_field"]), r["target_field"])
+        ds_typ = types.setdefault(r["dataset_id"], {})
+        dtype = r["data_type"] or "text"
+        ds_typ[r["target_field"]] = max(ds_typ.get(r["target_field"], dtype), dtype)
+    return sources, types
 
 
-def with_targets(records: DataFrame, field_maps: DataFrame) -> DataFrame:
+def _map_literal(mapping: dict[str, str]) -> Column:
+    if not mapping:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
+
+
+def _per_dataset(tables: dict[str, dict[str, str]]) -> Column:
+    if not tables:
+        return F.lit(None).cast("map<string,string>")
+    return F.element_at(F.create_map(*[x for ds, m in sorted(tables.items()) for x in (F.lit(ds), _map_literal(m))]),
+                        F.col("dataset_id"))
+
+
+def with_targets(records: DataFrame, field_maps: DataFrame, tables: tuple[dict, dict] | None = None) -> DataFrame:
     """Add ``targets`` and ``types`` arrays aligned with ``header``, and ``winners``.
 
     An unmapped column keeps its name and is text; a mapped column takes its target's type.
     ``winners[i]`` is false when a later column maps to the same target, since the later wins.
+    The mappings become literal map expressions, so no join is needed.
     """
-    # Mappings are configuration: one row per dataset, broadcast to every task.
-    lookup = F.broadcast(mapping_lookup(field_maps))
-    r = records.join(lookup, "dataset_id", "left")
+    sources, types = tables if tables is not None else mapping_tables(field_maps)
     empty = F.create_map().cast("map<string,string>")
-    src = F.coalesce(F.col("source_map"), empty)
-    typ = F.coalesce(F.col("type_map"), empty)
-    targets = F.transform("header", lambda h: F.coalesce(F.element_at(src, h), h))
-    r = r.withColumn("targets", targets)
-    # A mapped column takes its target's type; an unmapped column stays text.
+    src = F.coalesce(_per_dataset(sources), empty)
+    typ = F.coalesce(_per_dataset(types), empty)
+    r = records.withColumn("targets", F.transform("header", lambda h: F.coalesce(F.try_element_at(src, h), h)))
     r = r.withColumn("types", F.transform(
-        "header", lambda h: F.when(F.element_at(src, h).isNotNull(),
-                                   F.coalesce(F.element_at(typ, F.element_at(src, h)), F.lit("text")))
+        "header", lambda h: F.when(F.try_element_at(src, h).isNotNull(),
+                                   F.coalesce(F.try_element_at(typ, F.try_element_at(src, h)), F.lit("text")))
         .otherwise(F.lit("text"))))
-    r = r.withColumn("winners", F.transform(
+    return r.withColumn("winners", F.transform(
         "targets", lambda t, i: ~F.array_contains(F.slice(F.col("targets"), i + 2, F.size("targets")), t)))
-    return r.drop("source_map", "type_map")
 
 
 def convert(raw: Column, data_type: Column | str) -> dict[str, Column]:
@@ -118,25 +129,26 @@ def map_fields(records: DataFrame, field_maps: DataFrame) -> DataFrame:
                        "raw", vals["rejected"].alias("rejected"))
 
 
-def dataset_fields(records: DataFrame, field_maps: DataFrame, dataset_id: str) -> list[tuple[str, str]]:
+def dataset_fields(records: DataFrame, field_maps: DataFrame, dataset_id: str,
+                   tables: tuple[dict, dict] | None = None) -> list[tuple[str, str]]:
     """``(target, type)`` of every column seen in the dataset's files.
 
     Mapped targets come first, then unmapped columns, each in order of first appearance. Only
-    the distinct column names of the files' header rows reach the driver.
+    the distinct headers of the files (one small row each) reach the driver.
     """
-    heads = with_targets(records.filter((F.col("row_no") == 0) & (F.col("dataset_id") == dataset_id)), field_maps)
-    cols = heads.select("uploaded_at", "upload_id", F.posexplode(F.arrays_zip("header", "targets", "types")).alias("pos", "c"))
-    firsts = cols.groupBy(F.col("c.targets").alias("target"), F.col("c.types").alias("type")).agg(
-        F.min(F.struct("uploaded_at", "upload_id", "pos")).alias("first"),
-        F.max(F.col("c.header") != F.col("c.targets")).alias("mapped"))
-    rows = firsts.collect()
-    rows.sort(key=lambda r: (not r["mapped"], r["first"]["uploaded_at"], r["first"]["upload_id"], r["first"]["pos"]))
-    seen, out = set(), []
-    for r in rows:
-        if r["target"] not in seen:
-            seen.add(r["target"])
-            out.append((r["target"], r["type"]))
-    return out
+    sources, types = tables if tables is not None else mapping_tables(field_maps)
+    src, typ = sources.get(dataset_id, {}), types.get(dataset_id, {})
+    heads = (records.filter((F.col("row_no") == 0) & (F.col("dataset_id") == dataset_id))
+             .groupBy("header").agg(F.min(F.struct("uploaded_at", "upload_id")).alias("first")).collect())
+    seen: dict[str, tuple] = {}
+    for h in heads:
+        for pos, name in enumerate(h["header"] or []):
+            target = src.get(name, name)
+            key = (name not in src, h["first"]["uploaded_at"], h["first"]["upload_id"], pos)
+            dtype = typ.get(target, "text") if name in src else "text"
+            if target not in seen or key < seen[target][0]:
+                seen[target] = (key, dtype)
+    return [(t, d) for t, (_, d) in sorted(seen.items(), key=lambda kv: kv[1][0])]
 
 
 def dataset_schema(fields: Sequence[tuple[str, str]]) -> T.StructType:
@@ -149,19 +161,20 @@ def dataset_schema(fields: Sequence[tuple[str, str]]) -> T.StructType:
 
 
 def typed_rows(records: DataFrame, field_maps: DataFrame, dataset_id: str,
-               fields: Sequence[tuple[str, str]], date_field: str | None = None) -> DataFrame:
+               fields: Sequence[tuple[str, str]], date_field: str | None = None,
+               tables: tuple[dict, dict] | None = None) -> DataFrame:
     """Wide typed rows of one dataset, with ``_period``, lineage columns and ``_rejects``.
 
     Also carries ``import_mode`` for the replay. Columns absent from a file are NULL.
     """
     date_field = date_field or DATE_FIELDS.get(dataset_id)
-    r = with_targets(records.filter((F.col("row_no") > 0) & (F.col("dataset_id") == dataset_id)), field_maps)
+    r = with_targets(records.filter((F.col("row_no") > 0) & (F.col("dataset_id") == dataset_id)), field_maps, tables)
     n = F.size("targets")
     cols, rejects = [], []
     date_value = date_raw = None
     for name, typ in fields:
         from_end = F.array_position(F.reverse("targets"), F.lit(name))
-        raw = F.when(from_end > 0, F.element_at("cells", (n - from_end + 1).cast("int")))
+        raw = F.when(from_end > 0, F.try_element_at("cells", (n - from_end + 1).cast("int")))
         v = convert(raw, typ)
         value = v[VALUE_COLUMNS[typ]] if typ != "text" else F.when(raw.isNotNull(), coerce.coerce_text(raw))
         cols.append(value.cast(SPARK_TYPES[typ]).alias(name))
@@ -223,8 +236,9 @@ def build_dataset(records: DataFrame, field_maps: DataFrame, dataset_id: str, da
     ``fields`` declares ``(name, type)`` columns the dataset always has; columns found in the
     files are added after them.
     """
-    fields = merge_fields(fields, dataset_fields(records, field_maps, dataset_id))
-    rows = typed_rows(records, field_maps, dataset_id, fields, date_field)
+    tables = mapping_tables(field_maps)
+    fields = merge_fields(fields, dataset_fields(records, field_maps, dataset_id, tables))
+    rows = typed_rows(records, field_maps, dataset_id, fields, date_field, tables)
     return replay_imports(rows, file_rows(records, dataset_id), all_update)
 
 

@@ -89,8 +89,8 @@ def extract_period(spark: SparkSession, data_dir: str) -> DataFrame:
     date_field = F.element_at(F.create_map(*pairs), F.col("dataset_id"))
     from_end = F.array_position(F.reverse("targets"), date_field)
     idx = (F.size("targets") - from_end + 1).cast("int")
-    raw = F.when(from_end > 0, F.element_at("cells", idx))
-    typ = F.when(from_end > 0, F.element_at("types", idx))
+    raw = F.when(from_end > 0, F.try_element_at("cells", idx))
+    typ = F.when(from_end > 0, F.try_element_at("types", idx))
     value, _ = coerce.coerce_date(raw)
     period = coerce.period_of(F.when(typ == "date", value), raw)
     return r.select("upload_id", "row_no", "dataset_id", raw.alias("raw"), period.alias("period"))
