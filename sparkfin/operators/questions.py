@@ -104,7 +104,7 @@ def question_intents(questions: DataFrame, question_col: str = "question", asked
 
 
 def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, ledger_monthly: DataFrame,
-                     categories: DataFrame, top_accounts: DataFrame) -> DataFrame:
+                     categories: DataFrame, top_accounts: DataFrame, fastest: DataFrame | None = None) -> DataFrame:
     """Figures answering each tagged question for the period it names.
 
     Inputs are monthly report tables, each bounded by the calendar (one row per month, or per
@@ -115,10 +115,13 @@ def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, l
     * ``ledger_monthly``: ``month, revenue, gross_profit`` from the ledger's stored totals;
     * ``categories``: ``month, product_category, revenue`` of detail rows;
     * ``top_accounts``: ``asked_month, user_id, revenue`` of the best account over the three
-      months before each asked month.
+      months before each asked month;
+    * ``fastest``: categories ranked by growth (``product_category, growth_pct, rank``), whose
+      first row answers fastest-growing questions.
 
     Output: ``question_id, intent, period, label, value``. Without a named period the answer
-    is for the last full month before the question (or its year).
+    is for the last full month before the question (or its year). A trend question's value is
+    the change over the N months ending there (6 when it names none).
     """
     t = tagged.withColumn("asked_month", F.trunc("asked_on", "month"))
     last_full = F.add_months(F.col("asked_month"), -1)
@@ -137,6 +140,7 @@ def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, l
     q1 = F.broadcast(q_rev.select(F.col("q").alias("quarter_1"), F.col("q_revenue").alias("q1_revenue")))
     q2 = F.broadcast(q_rev.select(F.col("q").alias("quarter_2"), F.col("q_revenue").alias("q2_revenue")))
     prev = F.broadcast(monthly.select(F.add_months("month", 1).alias("ref_month"), F.col("revenue").alias("p_revenue")))
+    span_start = F.broadcast(monthly.select(F.col("month").alias("span_month"), F.col("revenue").alias("s_revenue")))
     cat_year = categories.groupBy(F.year("month").alias("ref_year"), "product_category").agg(
         F.sum("revenue").alias("c_revenue"))
     best_cat = F.broadcast(cat_year.groupBy("ref_year").agg(
@@ -145,16 +149,20 @@ def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, l
     top = F.broadcast(top_accounts.select(F.col("asked_month").alias("ref_month"),
                                           F.col("user_id").alias("top_user"), F.col("revenue").alias("top_revenue")))
 
+    n = F.coalesce(F.col("n_months"), F.lit(6))
+    t = t.withColumn("span_month", F.add_months(F.col("ref_month"), 1 - n))
     j = (t.join(m, "ref_month", "left").join(a, "ref_month", "left").join(margin, "ref_month", "left")
          .join(years, "ref_year", "left").join(q1, "quarter_1", "left").join(q2, "quarter_2", "left")
-         .join(prev, "ref_month", "left").join(best_cat, "ref_year", "left").join(top, "ref_month", "left"))
-    n = F.coalesce(F.col("n_months"), F.lit(6))
+         .join(prev, "ref_month", "left").join(span_start, "span_month", "left")
+         .join(best_cat, "ref_year", "left").join(top, "ref_month", "left"))
     month_label = F.date_format("ref_month", "yyyy-MM")
     period = (F.when(F.col("intent") == "quarter_comparison", F.concat_ws(" vs ", "quarter_1", "quarter_2"))
               .when(F.col("intent").isin("year_revenue", "revenue_by_product"), F.col("ref_year").cast("string"))
               .when(F.col("intent") == "revenue_trend", F.format_string("last %d months", n))
               .when(F.col("intent") == UNKNOWN, F.lit(None).cast("string"))
               .otherwise(month_label))
+    trend = F.when(F.col("s_revenue") != 0, (F.col("m_revenue") - F.col("s_revenue")).cast("double")
+                   / F.col("s_revenue").cast("double") * 100.0)
     growth = F.when(F.col("p_revenue") != 0, (F.col("m_revenue") - F.col("p_revenue")).cast("double")
                     / F.col("p_revenue").cast("double") * 100.0)
     value = (F.when(F.col("intent") == "month_revenue", F.col("m_revenue").cast("double"))
@@ -164,9 +172,15 @@ def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, l
                    F.when(F.col("q1_revenue") != 0, (F.col("q2_revenue") - F.col("q1_revenue")).cast("double")
                           / F.col("q1_revenue").cast("double") * 100.0).otherwise(F.lit(0.0)))
              .when(F.col("intent") == "gross_margin", F.col("m_margin"))
-             .when(F.col("intent").isin("mom_growth", "revenue_trend"), growth)
+             .when(F.col("intent") == "mom_growth", growth)
+             .when(F.col("intent") == "revenue_trend", trend)
              .when(F.col("intent") == "revenue_by_product", F.col("top_category_revenue").cast("double"))
              .when(F.col("intent") == "top_customers", F.col("top_revenue").cast("double")))
     label = (F.when(F.col("intent") == "revenue_by_product", F.col("top_category"))
              .when(F.col("intent") == "top_customers", F.col("top_user").cast("string")))
+    if fastest is not None:
+        first = fastest.filter(F.col("rank") == 1)
+        is_fastest = F.col("intent") == "fastest_growing"
+        label = F.when(is_fastest, first.agg(F.max("product_category")).scalar()).otherwise(label)
+        value = F.when(is_fastest, first.agg(F.max("growth_pct")).scalar()).otherwise(value)
     return j.select("question_id", "intent", period.alias("period"), label.alias("label"), value.alias("value"))

@@ -52,4 +52,5 @@ def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     top = per.groupBy("asked_month").agg(
         F.max_by("user_id", F.struct(F.col("revenue"), -F.col("user_id"))).alias("user_id"),
         F.max("revenue").alias("revenue"))
-    return qs.question_answers(tagged, monthly, active, ledger_monthly, categories, top)
+    return qs.question_answers(tagged, monthly, active, ledger_monthly, categories, top,
+                               fastest=led.fastest_growing(ledger))

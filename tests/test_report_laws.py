@@ -101,3 +101,15 @@ def test_dataset_stats_total_row(spark, sf):
     per = [r for r in stats if r["dataset_id"] is not None]
     total = [r for r in stats if r["dataset_id"] is None]
     assert len(total) == 1 and total[0]["row_count"] == sum(r["row_count"] for r in per)
+
+
+def test_month_answers_equal_the_month_revenue_report(spark, sf):
+    from sparkfin.plans import questions
+    from sparkfin.plans import revenue as revenue_plans
+    answers = questions.question_answers(spark, sf).filter(F.col("intent") == "month_revenue")
+    report = {r["month"].strftime("%Y-%m"): r["revenue"] for r in revenue_plans.month_revenue(spark, sf).collect()}
+    got = answers.collect()
+    assert got
+    for r in got:
+        expected = report.get(r["period"])
+        assert (r["value"] is None and expected is None) or abs(r["value"] - float(expected)) < 1e-6
