@@ -35,7 +35,6 @@ DATE_FIELDS = {
     "ds_deal_forecast": "close_month",
 }
 
-VALUE_COLUMNS = {"text": "text_value", "number": "number_value", "currency": "currency_value", "date": "date_value"}
 SPARK_TYPES = {"text": "string", "number": "double", "currency": "decimal(18,2)", "date": "date"}
 ORDER = ["_imported_at", "_import_id", "_row_no"]
 
@@ -160,25 +159,40 @@ def dataset_schema(fields: Sequence[tuple[str, str]]) -> T.StructType:
     return T.StructType(cols + meta)
 
 
+def convert_one(raw: Column, data_type: str) -> tuple[Column, Column]:
+    """``(value, rejected)`` of ``raw`` for one known data type (only that type's rules)."""
+    if data_type == "number":
+        return coerce.coerce_number(raw)
+    if data_type == "currency":
+        return coerce.coerce_currency(raw)
+    if data_type == "date":
+        return coerce.coerce_date(raw)
+    return F.when(raw.isNotNull(), coerce.coerce_text(raw)), F.lit(False)
+
+
 def typed_rows(records: DataFrame, field_maps: DataFrame, dataset_id: str,
                fields: Sequence[tuple[str, str]], date_field: str | None = None,
                tables: tuple[dict, dict] | None = None) -> DataFrame:
     """Wide typed rows of one dataset, with ``_period``, lineage columns and ``_rejects``.
 
-    Also carries ``import_mode`` for the replay. Columns absent from a file are NULL.
+    Also carries ``import_mode`` for the replay. Columns absent from a file are NULL. Each
+    field's raw text is projected once, so the typing expressions stay small.
     """
     date_field = date_field or DATE_FIELDS.get(dataset_id)
     r = with_targets(records.filter((F.col("row_no") > 0) & (F.col("dataset_id") == dataset_id)), field_maps, tables)
     n = F.size("targets")
+    raw_cols = []
+    for i, (name, _) in enumerate(fields):
+        from_end = F.array_position(F.reverse("targets"), F.lit(name))
+        raw_cols.append(F.when(from_end > 0, F.try_element_at("cells", (n - from_end + 1).cast("int"))).alias(f"_raw{i}"))
+    r = r.select("uploaded_at", "source_file", "upload_id", "row_no", "import_mode", *raw_cols)
     cols, rejects = [], []
     date_value = date_raw = None
-    for name, typ in fields:
-        from_end = F.array_position(F.reverse("targets"), F.lit(name))
-        raw = F.when(from_end > 0, F.try_element_at("cells", (n - from_end + 1).cast("int")))
-        v = convert(raw, typ)
-        value = v[VALUE_COLUMNS[typ]] if typ != "text" else F.when(raw.isNotNull(), coerce.coerce_text(raw))
+    for i, (name, typ) in enumerate(fields):
+        raw = F.col(f"_raw{i}")
+        value, rejected = convert_one(raw, typ)
         cols.append(value.cast(SPARK_TYPES[typ]).alias(name))
-        rejects.append(F.when(raw.isNotNull() & v["rejected"], F.struct(F.lit(name).alias("k"), raw.alias("v"))))
+        rejects.append(F.when(raw.isNotNull() & rejected, F.struct(F.lit(name).alias("k"), raw.alias("v"))))
         if name == date_field:
             date_value, date_raw = (value if typ == "date" else F.lit(None).cast("date")), raw
     period = coerce.period_of(date_value, date_raw) if date_raw is not None else F.lit(None).cast("string")

@@ -144,24 +144,29 @@ def dataset_period_upsert(spark: SparkSession, data_dir: str, dataset_id: str =
     return store.read_dataset(spark, path)
 
 
+def _replayed(rec: DataFrame, maps: DataFrame, dataset_id: str) -> DataFrame:
+    return ds.build_dataset(rec.filter(F.col("dataset_id") == dataset_id), maps, dataset_id,
+                            fields=DATASET_FIELDS.get(dataset_id, ()))
+
+
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and newest import per dataset, with an overall total row."""
+    """Row count and newest import per dataset, with an overall total row.
+
+    All uploads are parsed once; each dataset's rows are its uploads replayed in their modes.
+    """
     rec = records(spark, data_dir)
     maps = _maps(spark, data_dir)
+    # Dataset ids are configuration-sized: one small row each reaches the driver.
     ids = [r[0] for r in rec.select("dataset_id").distinct().orderBy("dataset_id").collect()]
-    parts = []
-    for dataset_id in ids:
-        path = new_work_dir(spark, dataset_id)
-        store.write_dataset(ds.build_dataset(rec.filter(F.col("dataset_id") == dataset_id), maps, dataset_id,
-                                             fields=DATASET_FIELDS.get(dataset_id, ())), path)
-        stored = store.read_dataset(spark, path)
-        parts.append(stored.agg(F.lit(dataset_id).alias("dataset_id"), F.count(F.lit(1)).alias("row_count"),
-                                F.max("_imported_at").alias("last_imported_at")))
+    parts = [_replayed(rec, maps, dataset_id).agg(
+        F.lit(dataset_id).alias("dataset_id"), F.count(F.lit(1)).alias("row_count"),
+        F.max("_imported_at").alias("last_imported_at")) for dataset_id in ids]
     if not parts:
-        return spark.createDataFrame([(None, 0, None)], "dataset_id string, row_count bigint, last_imported_at timestamp")
+        return spark.createDataFrame([], "dataset_id string, row_count bigint, last_imported_at timestamp")
     per = parts[0]
     for p in parts[1:]:
         per = per.unionByName(p)
+    per = per.checkpoint()
     total = per.agg(F.lit(None).cast("string").alias("dataset_id"), F.sum("row_count").alias("row_count"),
                     F.max("last_imported_at").alias("last_imported_at"))
     return per.unionByName(total)
@@ -216,13 +221,16 @@ def calculated_columns(spark: SparkSession, data_dir: str, dataset_id: str = GL)
 
 
 def formula_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of every aggregate formula over its dataset's stored rows."""
+    """The value of every aggregate formula over its dataset's rows (uploads replayed in their modes)."""
     table = read_table(spark, data_dir, "hub_formulas")
     ids = [r[0] for r in table.filter(F.col("formula_type") == "aggregate")
            .select("dataset_id").distinct().orderBy("dataset_id").collect()]
+    rec = records(spark, data_dir)
+    maps = _maps(spark, data_dir)
     parts = []
     for dataset_id in ids:
-        rows = stored_dataset(spark, data_dir, dataset_id)
+        # Each formula's aggregate rescans the rows, so they are materialised once.
+        rows = _replayed(rec, maps, dataset_id).checkpoint()
         earlier = []
         for fid, name, text, ftype in formulas_of(spark, data_dir, dataset_id):
             if ftype == "aggregate":
