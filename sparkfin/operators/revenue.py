@@ -150,13 +150,11 @@ def ledger_month_totals(ledger: DataFrame, metric: str = "CSM Revenue", total_la
             .agg(F.sum("value").alias("ledger_value")))
 
 
-def month_revenue(revenue: DataFrame, ledger: DataFrame, metric: str = "CSM Revenue",
-                  total_label: str = "Total") -> DataFrame:
-    """Ledger total of each month, else account revenue, else nothing; with distinct accounts."""
-    accounts = (revenue_rows(revenue).groupBy(F.col("rev_month").alias("month"))
-                .agg(F.sum(AMOUNT).alias("account_value"), F.count_distinct(USER).alias("customers")))
+def month_revenue_from_totals(accounts: DataFrame, ledger: DataFrame, metric: str = "CSM Revenue",
+                              total_label: str = "Total") -> DataFrame:
+    """``month_revenue`` from account totals ``month, account_value, customers`` already aggregated."""
     led = ledger_month_totals(ledger, metric, total_label)
-    j = led.join(accounts, "month", "full_outer")
+    j = led.join(accounts.select("month", "account_value", "customers"), "month", "full_outer")
     lv, av = F.col("ledger_value"), F.col("account_value")
     use_ledger = lv.isNotNull() & (lv != 0)
     use_accounts = av.isNotNull() & (av != 0)
@@ -168,6 +166,14 @@ def month_revenue(revenue: DataFrame, ledger: DataFrame, metric: str = "CSM Reve
     )
 
 
+def month_revenue(revenue: DataFrame, ledger: DataFrame, metric: str = "CSM Revenue",
+                  total_label: str = "Total") -> DataFrame:
+    """Ledger total of each month, else account revenue, else nothing; with distinct accounts."""
+    accounts = (revenue_rows(revenue).groupBy(F.col("rev_month").alias("month"))
+                .agg(F.sum(AMOUNT).alias("account_value"), F.count_distinct(USER).alias("customers")))
+    return month_revenue_from_totals(accounts, ledger, metric, total_label)
+
+
 def mom_growth_summary(revenue: DataFrame, as_of, months: int = 13) -> DataFrame:
     """Rounded month-over-month growth series, its latest value and its mean."""
     rows = revenue_rows(revenue.filter(trailing(MONTH, as_of, months)))
