@@ -45,10 +45,20 @@ def _parse_file(content: str | None, has_header: bool) -> tuple[list[str], list[
     return header, rows, True
 
 
+# Records per output batch: bounds the memory a task holds for one batch of parsed files.
+OUTPUT_BATCH_ROWS = 50_000
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def empty() -> dict:
+        return {"upload_id": [], "row_no": [], "header": [], "cells": [], "n_rows": [], "has_records": []}
+
+    def flush(out: dict, index: list[int], pdf: pd.DataFrame) -> pd.DataFrame:
+        meta = pdf.iloc[index][list(META_COLUMNS)].reset_index(drop=True)
+        return pd.concat([pd.DataFrame(out), meta], axis=1)
+
     for pdf in batches:
-        out = {"upload_id": [], "row_no": [], "header": [], "cells": [], "n_rows": [], "has_records": []}
-        source_index = []
+        out, source_index = empty(), []
         for i, (upload_id, content, has_header) in enumerate(
                 zip(pdf["upload_id"], pdf["content"], pdf["has_header"])):
             header, rows, has_records = _parse_file(content, bool(has_header))
@@ -62,9 +72,11 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["n_rows"].append(len(rows))
                 out["has_records"].append(has_records)
                 source_index.append(i)
-        result = pd.DataFrame(out)
-        meta = pdf.iloc[source_index][list(META_COLUMNS)].reset_index(drop=True)
-        yield pd.concat([result, meta], axis=1)
+                if len(source_index) >= OUTPUT_BATCH_ROWS:
+                    yield flush(out, source_index, pdf)
+                    out, source_index = empty(), []
+        if source_index:
+            yield flush(out, source_index, pdf)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

@@ -131,3 +131,14 @@ def test_paginate_positions_and_total(spark):
     page = [(r["_import_id"], r["_row_no"], r["position"], r["total"]) for r in ds.paginate(df, 2, 1).collect()]
     assert page == [(1, 1, 2, 6), (1, 2, 3, 6)]
     assert ds.paginate(df, 5, 10).count() == 0
+
+
+def test_parse_output_chunking_keeps_every_record(spark, monkeypatch):
+    from sparkfin.sources import uploads as uploads_module
+    head = "Date,Amount,Memo\n"
+    up = uploads(spark, [(1, 0, "append", True, head + "".join(f"2025-01-0{i},{i},m\n" for i in range(1, 8))),
+                         (2, 1, "append", True, head)])
+    whole = sorted(tuple(r) for r in parse_uploads(up).select("upload_id", "row_no", "cells").collect())
+    monkeypatch.setattr(uploads_module, "OUTPUT_BATCH_ROWS", 3)
+    chunked = sorted(tuple(r) for r in parse_uploads(up).select("upload_id", "row_no", "cells").collect())
+    assert chunked == whole and len(whole) == 10
