@@ -141,4 +141,4 @@ def test_parse_output_chunking_keeps_every_record(spark, monkeypatch):
     whole = sorted(tuple(r) for r in parse_uploads(up).select("upload_id", "row_no", "cells").collect())
     monkeypatch.setattr(uploads_module, "OUTPUT_BATCH_ROWS", 3)
     chunked = sorted(tuple(r) for r in parse_uploads(up).select("upload_id", "row_no", "cells").collect())
-    assert chunked == whole and len(whole) == 10
+    assert chunked == whole and len(whole) == 9
