@@ -412,3 +412,24 @@ def retention_series(revenue: DataFrame, lag_months: int = 11) -> DataFrame:
         nrr.alias("nrr"), F.least(nrr, F.lit(100.0)).alias("grr"),
         (F.col("strict").cast("double") / F.col("base_revenue").cast("double") * 100.0).alias("grr_strict"),
         (F.col("retained_customers") / F.col("base_customers") * 100.0).alias("logo_retention"))
+
+
+def revenue_concentration(revenue: DataFrame) -> DataFrame:
+    """Per month: revenue, paying accounts, average revenue per paying account, the largest
+    account's share and the Herfindahl-Hirschman index of account shares (0-10,000).
+
+    Only accounts whose month sum is positive count as paying. Every measure is a plain
+    aggregate of per-account sums (sum, count, max, sum of squares), so no account list is
+    sorted or gathered in one task.
+    """
+    per = account_months(revenue).filter(F.col("revenue") > 0)
+    g = per.groupBy(F.col("rev_month").alias("month")).agg(
+        dec(F.sum("revenue")).alias("revenue"), F.count(F.lit(1)).alias("paying_accounts"),
+        F.max("revenue").alias("largest"),
+        F.sum(F.col("revenue").cast("double") * F.col("revenue").cast("double")).alias("sum_sq"))
+    total = F.col("revenue").cast("double")
+    return g.select(
+        "month", "revenue", "paying_accounts",
+        (total / F.col("paying_accounts")).alias("arpa"),
+        (F.col("largest").cast("double") / total * 100.0).alias("largest_share_pct"),
+        (F.col("sum_sq") / (total * total) * 10000.0).alias("hhi"))

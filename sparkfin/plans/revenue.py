@@ -363,3 +363,20 @@ g AS (SELECT month, round(CASE WHEN prev <> 0 THEN CAST(revenue - prev AS DOUBLE
 SELECT month, growth_pct, arg_max(growth_pct, month) OVER () AS latest_growth_pct, avg(growth_pct) OVER ()
   AS avg_growth_pct FROM g
 """
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly paying accounts, revenue per account, largest account share and concentration index."""
+    return rev.revenue_concentration(_revenue(spark, data_dir))
+
+
+REVENUE_CONCENTRATION_SQL = f"""
+WITH per AS (SELECT user_id, rev_month, coalesce(sum(month_revenue), 0) AS r FROM {_REV_ROWS} x GROUP BY 1, 2),
+g AS (SELECT rev_month AS month, sum(r) AS revenue, count(*) AS paying_accounts, max(r) AS largest,
+             sum(CAST(r AS DOUBLE) * CAST(r AS DOUBLE)) AS sum_sq FROM per WHERE r > 0 GROUP BY 1)
+SELECT month, CAST(revenue AS DECIMAL(28,2)) AS revenue, paying_accounts,
+       CAST(revenue AS DOUBLE) / paying_accounts AS arpa,
+       CAST(largest AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 AS largest_share_pct,
+       sum_sq / (CAST(revenue AS DOUBLE) * CAST(revenue AS DOUBLE)) * 10000 AS hhi
+FROM g
+"""

@@ -45,6 +45,7 @@ CASES = [
     (R.mom_growth_summary, R.MOM_GROWTH_SUMMARY_SQL),
     (R.yoy_comparison, R.YOY_COMPARISON_SQL),
     (R.revenue_bridge, R.REVENUE_BRIDGE_SQL),
+    (R.revenue_concentration, R.REVENUE_CONCENTRATION_SQL),
     (W.headcount_summary, W.HEADCOUNT_SUMMARY_SQL),
     (W.headcount_trend, W.HEADCOUNT_TREND_SQL),
     (W.hiring_trend, W.HIRING_TREND_SQL),

@@ -223,3 +223,11 @@ def test_retention_series_matches_single_month_report(spark, sf):
         assert row[c] == one[c], c
     for c in ("nrr", "grr", "grr_strict", "logo_retention"):
         assert abs(row[c] - one[c]) < 1e-9, c
+
+
+def test_revenue_concentration_brute_force(spark):
+    rows = [(1, D(2025, 1, 1), Decimal(60)), (1, D(2025, 1, 9), Decimal(20)), (2, D(2025, 1, 1), Decimal(20)),
+            (3, D(2025, 1, 1), Decimal(-5)), (4, D(2025, 1, 1), None)]
+    r = revenue.revenue_concentration(spark.createDataFrame(rows, REV)).first()
+    assert (r["revenue"], r["paying_accounts"], r["arpa"]) == (Decimal("100.00"), 2, 50.0)
+    assert abs(r["largest_share_pct"] - 80.0) < 1e-9 and abs(r["hhi"] - (0.8 ** 2 + 0.2 ** 2) * 10000) < 1e-6
