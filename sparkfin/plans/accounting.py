@@ -8,6 +8,7 @@ from sparkfin.operators import journal as jr
 from sparkfin.operators import schedules as sch
 from sparkfin.session import new_work_dir, use_utc
 from sparkfin.sources.tables import read_table
+from sparkfin.sources.versions import new_version
 
 AS_OF = "2026-06-30"
 AS_OF_MONTH = "2026-06-01"
@@ -25,14 +26,15 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 def journal_balance_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the lines of unbalanced entries, pass balanced lines on, report the bad entries.
 
-    Writes ``{out_dir}/quarantine`` (lines of unbalanced entries) and ``{out_dir}/balanced``
-    (distinct lines of balanced entries) as Parquet, and returns one row per unbalanced entry.
+    Writes ``quarantine`` (lines of unbalanced entries) and ``balanced`` (distinct lines of
+    balanced entries) as Parquet into a new version folder below ``out_dir``, and returns one row
+    per unbalanced entry.
     """
-    out_dir = out_dir or new_work_dir(spark, "journal")
+    run = new_version(out_dir or new_work_dir(spark, "journal"))
     balanced, quarantined = jr.split_journal(_gl(spark, data_dir))
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    balanced.write.mode("overwrite").parquet(f"{out_dir}/balanced")
-    return jr.unbalanced_entries(spark.read.parquet(f"{out_dir}/quarantine"))
+    quarantined.write.parquet(f"{run}/quarantine")
+    balanced.write.parquet(f"{run}/balanced")
+    return jr.unbalanced_entries(spark.read.parquet(f"{run}/quarantine"))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

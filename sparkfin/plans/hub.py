@@ -112,15 +112,15 @@ def import_dataset(spark: SparkSession, data_dir: str, dataset_id: str = GL, dat
                    path: str | None = None, report: bool = False) -> str:
     """Replay every upload of a dataset, write it partitioned by period, and return its folder.
 
-    With ``report`` the import report of every upload is written to ``{path}/report``.
+    With ``report`` the import report of every upload is written beside the new version's data.
     """
     path = path or new_work_dir(spark, dataset_id)
     rec = records(spark, data_dir, dataset_id)
     maps = _maps(spark, data_dir)
-    store.write_dataset(ds.build_dataset(rec, maps, dataset_id, date_field,
-                                         fields=DATASET_FIELDS.get(dataset_id, ())), path)
+    version = store.write_dataset(ds.build_dataset(rec, maps, dataset_id, date_field,
+                                                   fields=DATASET_FIELDS.get(dataset_id, ())), path)
     if report:
-        ds.import_report(rec, maps).write.mode("overwrite").parquet(f"{path}/report")
+        ds.import_report(rec, maps).write.parquet(f"{version}/report")
     return path
 
 

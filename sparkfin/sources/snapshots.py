@@ -1,8 +1,10 @@
 """Saved report snapshots: a JSON envelope with a few header fields and an array of records.
 
 A snapshot holds an aggregate (months x types, or one row per product), so its record array is
-bounded by the calendar and the product list, not by the fact data. Writes replace the folder
-as a whole; reads use a declared schema so a missing or malformed file fails loudly.
+bounded by the calendar and the product list, not by the fact data. Each refresh writes a new
+version folder and readers take the newest committed one, so a refresh replaces the snapshot as
+a whole without deleting anything; reads use a declared schema so a missing or malformed file
+fails loudly.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfin.sources.versions import commit, latest_version, new_version
+
 REVENUE_RECORD = T.StructType([
     T.StructField("month", T.DateType()),
     T.StructField("revenue_type", T.StringType()),
@@ -46,19 +50,21 @@ def write_envelope(records: DataFrame, path: str, header: dict, array_field: str
                    record_schema: T.StructType) -> None:
     """Write ``records`` as one JSON envelope ``{header..., array_field: [records]}``.
 
-    The whole folder is replaced. The array is sorted so rewriting the same input gives the
-    same file.
+    The envelope goes to a new version folder below ``path``. The array is sorted so rewriting
+    the same input gives the same file.
     """
     fields = [F.col(f.name) for f in record_schema.fields]
     arr = F.array_sort(F.collect_list(F.struct(*fields)))
     head = [F.lit(v).alias(k) for k, v in header.items()]
     envelope = records.agg(arr.alias(array_field)).select(*head, array_field)
-    envelope.coalesce(1).write.mode("overwrite").json(path)
+    version = new_version(path)
+    envelope.coalesce(1).write.json(f"{version}/envelope")
+    commit(records.sparkSession, version)
 
 
 def read_envelope(spark: SparkSession, path: str, schema: T.StructType, array_field: str) -> DataFrame:
-    """Read envelopes with a declared schema and return one row per array element."""
-    env = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    """Read the newest envelope with a declared schema and return one row per array element."""
+    env = spark.read.schema(schema).option("mode", "FAILFAST").json(f"{latest_version(spark, path)}/envelope")
     header = [c for c in schema.fieldNames() if c != array_field]
     return env.select(*header, F.inline(F.col(array_field)))
 

@@ -1,10 +1,11 @@
 """Monthly revenue kept up to date from the account revenue feed read as a stream.
 
 Each micro-batch is reduced to partial aggregates per (month, account) and written to its own
-folder, named by batch id, under the job's state folder. A retried batch overwrites its own
-folder, and the checkpoint records which batches are done, so a restart neither loses nor
-double-counts rows. The report re-aggregates the partials: late rows simply land in their own
-month's partial and update it, and nothing is dropped for lateness.
+folder, named by batch id, under the job's state folder; every attempt writes a new attempt
+folder and readers keep one committed attempt per batch. The checkpoint records which batches
+are done, so a restart neither loses nor double-counts rows, and nothing is ever deleted. The
+report re-aggregates the partials: late rows simply land in their own month's partial and update
+it, and nothing is dropped for lateness.
 
 The partials hold one row per month and account per batch, so state grows with distinct
 accounts, not with raw rows; exact distinct counts come from re-grouping them.
@@ -18,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sparkfin.operators.revenue import revenue_rows
 from sparkfin.sources.tables import ACCOUNT_REVENUE
+from sparkfin.sources.versions import MARKER, commit, new_version
 
 PARTIAL_SCHEMA = "month date, user_id bigint, revenue decimal(28,2), n_rows bigint"
 
@@ -38,7 +40,9 @@ def run_revenue_stream(spark: SparkSession, source: str, state_dir: str, base_pa
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _partials(batch).write.mode("overwrite").parquet(f"{state_dir}/partials/batch={batch_id}")
+        attempt = new_version(f"{state_dir}/partials/batch={batch_id}", "attempt")
+        _partials(batch).write.parquet(f"{attempt}/data")
+        commit(batch.sparkSession, attempt)
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -46,11 +50,23 @@ def run_revenue_stream(spark: SparkSession, source: str, state_dir: str, base_pa
     query.awaitTermination()
 
 
-def monthly_revenue_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Revenue and distinct accounts per month over every row the stream has received."""
+def committed_partials(spark: SparkSession, state_dir: str) -> list[str]:
+    """One committed attempt folder per batch (the newest), as paths."""
     try:
-        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_dir}/partials")
+        pattern = rf"/(batch=[^/]+)/(version=[^/]+)/{MARKER}/[^/]+$"
+        markers = (spark.read.format("binaryFile").load(f"{state_dir}/partials/batch=*/version=*/{MARKER}/part-*")
+                   .select(F.regexp_extract("path", pattern, 1).alias("b"),
+                           F.regexp_extract("path", pattern, 2).alias("v"))
+                   .groupBy("b").agg(F.max("v").alias("v")).collect())
     except AnalysisException:
-        partials = spark.createDataFrame([], PARTIAL_SCHEMA)
+        return []
+    return sorted(f"{state_dir}/partials/{r['b']}/{r['v']}/data" for r in markers if r["b"])
+
+
+def monthly_revenue_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Revenue and distinct accounts per month over every row the stream has received."""
+    paths = committed_partials(spark, state_dir)
+    partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(*paths) if paths
+                else spark.createDataFrame([], PARTIAL_SCHEMA))
     return partials.groupBy("month").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
                                          F.count_distinct("user_id").alias("customers"))
