@@ -94,7 +94,7 @@ def deferred_revenue(spark: SparkSession, data_dir: str, as_of_month=AS_OF_MONTH
     return sch.deferred_revenue(_items(spark, data_dir), as_of_month)
 
 
-def _cents_half_up(num: str, den: str) -> str:
+def cents_half_up_sql(num: str, den: str) -> str:
     """DuckDB text for money ``num / den`` (``num`` in whole cents) rounded half away from zero.
 
     DuckDB divides decimals in floating point, so exact money is rounded here in integer
@@ -153,9 +153,9 @@ WITH a AS (SELECT *, (year(DATE '2026-06-01') * 12 + month(DATE '2026-06-01'))
                      - (year(start_month) * 12 + month(start_month)) + 1 AS span
            FROM schedule_items WHERE kind = 'asset'),
 u AS (SELECT *, CASE WHEN periods > 0 THEN least(greatest(span, 0), periods) ELSE 0 END AS used FROM a),
-v AS (SELECT *, CASE WHEN periods > 0 THEN {_cents_half_up(f"{_CENTS} * used", "periods")} ELSE 0 END AS acc FROM u)
+v AS (SELECT *, CASE WHEN periods > 0 THEN {cents_half_up_sql(f"{_CENTS} * used", "periods")} ELSE 0 END AS acc FROM u)
 SELECT item_id, category, amount AS cost, CAST(used AS INTEGER) AS months_used,
-  CASE WHEN periods > 0 THEN CAST({_cents_half_up(_CENTS, "periods")} AS DECIMAL(18,2)) END AS monthly_charge,
+  CASE WHEN periods > 0 THEN CAST({cents_half_up_sql(_CENTS, "periods")} AS DECIMAL(18,2)) END AS monthly_charge,
   CAST(acc AS DECIMAL(18,2)) AS accumulated, CAST(amount - acc AS DECIMAL(18,2)) AS net
 FROM v
 """
@@ -167,7 +167,7 @@ WITH t AS (SELECT *, (year(end_month) * 12 + month(end_month)) - (year(start_mon
                      - (year(start_month) * 12 + month(start_month)) + 1 AS span
            FROM schedule_items WHERE kind = 'prepaid' AND end_month IS NOT NULL AND end_month >= start_month),
 u AS (SELECT *, least(greatest(span, 0), months) AS used FROM t),
-v AS (SELECT *, {_cents_half_up(f"{_CENTS} * used", "months")} AS amortized FROM u)
+v AS (SELECT *, {cents_half_up_sql(f"{_CENTS} * used", "months")} AS amortized FROM u)
 SELECT item_id, category, amount, CAST(months AS INTEGER) AS months, CAST(used AS INTEGER) AS used,
   CAST(amortized AS DECIMAL(18,2)) AS amortized, CAST(amount - amortized AS DECIMAL(18,2)) AS balance,
   used * 100.0 / months AS pct_used
@@ -199,10 +199,10 @@ WITH l AS (SELECT item_id, start_month, periods AS p, periods_per_year AS f, {_C
            FROM schedule_items WHERE kind = 'loan' AND periods > 0 AND periods_per_year > 0 AND annual_rate IS NOT NULL)
 SELECT item_id, CAST(k AS INTEGER) AS period,
        CAST(start_month + to_months(CAST(floor((k - 1) * 12 / f) AS INTEGER)) AS DATE) AS due_month,
-       CAST({_cents_half_up("c * (p - k + 1)", "p")} AS DECIMAL(18,2)) AS opening,
-       CAST({_cents_half_up("c", "p")} AS DECIMAL(18,2)) AS principal_paid,
-       CAST({_cents_half_up("c * (p - k + 1) * r", "p * f * 1000000")} AS DECIMAL(18,2)) AS interest,
-       CAST({_cents_half_up("c * (p - k)", "p")} AS DECIMAL(18,2)) AS closing
+       CAST({cents_half_up_sql("c * (p - k + 1)", "p")} AS DECIMAL(18,2)) AS opening,
+       CAST({cents_half_up_sql("c", "p")} AS DECIMAL(18,2)) AS principal_paid,
+       CAST({cents_half_up_sql("c * (p - k + 1) * r", "p * f * 1000000")} AS DECIMAL(18,2)) AS interest,
+       CAST({cents_half_up_sql("c * (p - k)", "p")} AS DECIMAL(18,2)) AS closing
 FROM l
 """
 
@@ -213,8 +213,8 @@ WITH t AS (SELECT category, amount, {_CENTS} AS c,
                     - (year(start_month) * 12 + month(start_month)) + 1 AS span
            FROM schedule_items WHERE kind = 'deferred' AND end_month IS NOT NULL AND end_month >= start_month),
 u AS (SELECT *, least(greatest(span, 0), months) AS used FROM t),
-c AS (SELECT category, amount, {_cents_half_up("c * used", "months")} AS rec,
-             {_cents_half_up("c * least(used + 12, months)", "months")} AS nxt FROM u)
+c AS (SELECT category, amount, {cents_half_up_sql("c * used", "months")} AS rec,
+             {cents_half_up_sql("c * least(used + 12, months)", "months")} AS nxt FROM u)
 SELECT category, count(*) AS contracts, CAST(sum(rec) AS DECIMAL(28,2)) AS recognized,
        CAST(sum(amount - rec) AS DECIMAL(28,2)) AS deferred, CAST(sum(nxt - rec) AS DECIMAL(28,2)) AS next_12,
        CAST(sum(amount - rec - (nxt - rec)) AS DECIMAL(28,2)) AS later

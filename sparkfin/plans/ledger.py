@@ -363,3 +363,46 @@ UNION ALL
 SELECT 'Total', CAST(sum(ly) AS DECIMAL(28,2)), CAST(sum(ytd) AS DECIMAL(28,2)), CAST(sum(lmv) AS DECIMAL(28,2)),
        NULL, (SELECT latest FROM lm) FROM p
 """
+
+_OVERRIDES = "(VALUES " + ", ".join(f"('{k}', {float(v)})" for k, v in DEFAULT_OVERRIDES.items()) + \
+    ") AS o(product_category, growth_pct)"
+
+DRIVER_FORECAST_SQL = f"""
+WITH d AS (SELECT * FROM ({DRIVERS_SQL}) x WHERE product_category <> 'Total'),
+g AS (SELECT d.product_category, d.last_year_actual,
+             CAST(CASE WHEN o.growth_pct IS NOT NULL THEN o.growth_pct
+                       WHEN d.yoy_growth IS NOT NULL AND d.yoy_growth <> 0 THEN d.yoy_growth ELSE 10 END AS DOUBLE)
+               AS growth_used
+      FROM d LEFT JOIN {_OVERRIDES} ON d.product_category = o.product_category),
+f AS (SELECT *, CAST(round(last_year_actual * (100 + CAST(growth_used AS DECIMAL(20,10))) / 100, 2) AS DECIMAL(28,2))
+               AS forecast FROM g)
+SELECT product_category, last_year_actual, growth_used, forecast FROM f
+UNION ALL
+SELECT 'Total', CAST(sum(last_year_actual) AS DECIMAL(28,2)),
+       CASE WHEN sum(last_year_actual) <> 0
+            THEN (CAST(sum(forecast) AS DOUBLE) / CAST(sum(last_year_actual) AS DOUBLE) - 1) * 100 END,
+       CAST(sum(forecast) AS DECIMAL(28,2))
+FROM f
+"""
+
+SCENARIO_FORECAST_SQL = f"""
+WITH a AS (SELECT month(month) AS m, CAST(sum(value) AS DECIMAL(28,2)) AS actual FROM {_TOTALS} t
+           WHERE metric_type = 'CSM Revenue' AND month >= DATE '2026-01-01' AND month < DATE '2027-01-01' GROUP BY 1),
+rr AS (SELECT avg(actual) AS run_rate FROM (SELECT actual FROM a ORDER BY m DESC LIMIT 3) x),
+cases AS (SELECT * FROM (VALUES ('base', 1.00), ('upside', 1.15), ('downside', 0.90)) AS c(scenario, factor)),
+grid AS (SELECT scenario, factor, CAST(k AS INTEGER) AS m FROM cases, range(1, 13) r(k)),
+mo AS (SELECT scenario, make_date(2026, grid.m, 1) AS month,
+              CASE WHEN actual IS NOT NULL THEN 'actual' ELSE 'forecast' END AS kind,
+              CAST(coalesce(actual, round(run_rate * CAST(factor AS DECIMAL(10,4)), 2)) AS DECIMAL(28,2)) AS revenue
+       FROM grid LEFT JOIN a ON a.m = grid.m, rr)
+SELECT * FROM mo
+UNION ALL SELECT scenario, NULL, 'total', CAST(sum(revenue) AS DECIMAL(28,2)) FROM mo GROUP BY scenario
+"""
+
+EXECUTIVE_SUMMARY_SQL = f"""
+WITH g AS ({GROSS_MARGIN_SQL}), s AS ({MARGIN_SUMMARY_SQL}),
+l AS (SELECT * FROM g ORDER BY month DESC LIMIT 1)
+SELECT l.month AS latest_month, l.revenue, l.gross_profit, l.margin_pct, s.change_pct, s.avg_margin_pct,
+       s.ebitda_proxy_pct, (SELECT count(*) FROM staff_records WHERE roleState = 'ACTIVE') AS headcount
+FROM l, s
+"""

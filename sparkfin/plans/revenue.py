@@ -380,3 +380,21 @@ SELECT month, CAST(revenue AS DECIMAL(28,2)) AS revenue, paying_accounts,
        sum_sq / (CAST(revenue AS DOUBLE) * CAST(revenue AS DOUBLE)) * 10000 AS hhi
 FROM g
 """
+
+RETENTION_SERIES_SQL = f"""
+WITH per AS (SELECT user_id, rev_month, coalesce(sum(month_revenue), 0) AS r FROM {_REV_ROWS} x GROUP BY 1, 2),
+months AS (SELECT DISTINCT rev_month AS month FROM per),
+c AS (SELECT m.month, b.r AS base, coalesce(cur.r, 0) AS cur
+      FROM months m JOIN per b ON b.rev_month = CAST(m.month - INTERVAL 11 MONTH AS DATE)
+      LEFT JOIN per cur ON cur.user_id = b.user_id AND cur.rev_month = m.month
+      WHERE b.r > 0),
+g AS (SELECT month, sum(base) AS b, sum(cur) AS c, count(*) AS n, count(*) FILTER (WHERE cur > 0) AS kept,
+             count(*) FILTER (WHERE cur = 0) AS lost, count(*) FILTER (WHERE cur < 0) AS neg,
+             sum(least(greatest(cur, 0), base)) AS strict FROM c GROUP BY 1)
+SELECT month, CAST(month - INTERVAL 11 MONTH AS DATE) AS base_month, CAST(b AS DECIMAL(28,2)) AS base_revenue,
+       CAST(c AS DECIMAL(28,2)) AS current_revenue, n AS base_customers, kept AS retained_customers,
+       lost AS churned_customers, neg AS negative_customers,
+       CAST(c AS DOUBLE) / CAST(b AS DOUBLE) * 100 AS nrr, least(CAST(c AS DOUBLE) / CAST(b AS DOUBLE) * 100, 100) AS grr,
+       CAST(strict AS DOUBLE) / CAST(b AS DOUBLE) * 100 AS grr_strict, kept * 100.0 / n AS logo_retention
+FROM g
+"""

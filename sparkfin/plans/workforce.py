@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkfin.operators import hierarchy as hier
 from sparkfin.operators import ledger as led
 from sparkfin.operators import workforce as wf
+from sparkfin.plans.accounting import cents_half_up_sql
 from sparkfin.session import new_work_dir, use_utc
 from sparkfin.sources.employees import read_employee_export, write_employee_export
 from sparkfin.sources.tables import read_table
@@ -163,3 +164,13 @@ WITH RECURSIVE walk(ancestor_id, descendant_id, depth, path) AS (
   WHERE NOT list_contains(w.path, n.id))
 SELECT ancestor_id, descendant_id, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2
 """
+
+ALLOCATE_REVENUE_SQL = f"""
+WITH total AS (SELECT sum(value) AS t FROM product_ledger WHERE metric_type = 'CSM Revenue'
+               AND product_category = 'Total' AND year(month_year) = 2025),
+r AS ({HEADCOUNT_BY_REGION_SQL}),
+n AS (SELECT sum(headcount) AS n FROM r)
+SELECT region, headcount, headcount * 100.0 / n AS share_pct,
+       CAST({cents_half_up_sql("CAST(t * 100 AS HUGEINT) * headcount", "n")} AS DECIMAL(18,2)) AS allocated
+FROM r, n, total
+"""

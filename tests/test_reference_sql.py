@@ -46,6 +46,11 @@ CASES = [
     (R.yoy_comparison, R.YOY_COMPARISON_SQL),
     (R.revenue_bridge, R.REVENUE_BRIDGE_SQL),
     (R.revenue_concentration, R.REVENUE_CONCENTRATION_SQL),
+    (R.retention_series, R.RETENTION_SERIES_SQL),
+    (L.driver_forecast, L.DRIVER_FORECAST_SQL),
+    (L.scenario_forecast, L.SCENARIO_FORECAST_SQL),
+    (L.executive_summary, L.EXECUTIVE_SUMMARY_SQL),
+    (W.allocate_revenue, W.ALLOCATE_REVENUE_SQL),
     (W.headcount_summary, W.HEADCOUNT_SUMMARY_SQL),
     (W.headcount_trend, W.HEADCOUNT_TREND_SQL),
     (W.hiring_trend, W.HIRING_TREND_SQL),
