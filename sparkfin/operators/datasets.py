@@ -6,9 +6,10 @@ and paging.
 
 Design notes.
 
-* Mapping is row-local. A dataset's mappings become two small map columns (source to target,
-  target to type) joined by broadcast to every record, and each record's header array is
-  translated with array functions. No cell is exploded and regrouped to build a row.
+* Mapping is row-local. The mapping table is configuration (a few rows per dataset), so it is
+  read once and turned into literal map expressions (source to target, target to type); each
+  record's header array is translated with array functions. No cell is exploded and regrouped
+  to build a row, and no join is needed.
 * Import modes are replayed declaratively. A row survives unless a later non-empty
   ``replace_all`` upload exists, or a later ``update_current`` upload carries the row's period.
   Both tests are joins against small aggregates (one scalar, one row per period), so replaying
