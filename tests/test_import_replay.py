@@ -63,3 +63,25 @@ def test_replay_matches_file_by_file(spark, data_root):
             got = sorted((r["_import_id"], r["_row_no"]) for r in built.select("_import_id", "_row_no").collect())
             expected = sequential(mine, sources.get(dataset_id, {}), dataset_id, all_update)
             assert got == expected, (dataset_id, all_update)
+
+
+def test_upload_by_upload_upserts_equal_one_batch(spark, data_root, scratch):
+    from sparkfin.plans import hub
+    from sparkfin.sources import datasets as store
+    sf = f"{data_root}/sf0.1"
+    maps = read_table(spark, sf, "hub_field_maps")
+    uploads = read_table(spark, sf, "hub_uploads").filter(F.col("dataset_id") == hub.GL)
+    first = [r["upload_id"] for r in uploads.orderBy("uploaded_at", "upload_id").select("upload_id").limit(6).collect()]
+    rec = parse_uploads(uploads.filter(F.col("upload_id").isin(first))).checkpoint()
+    fields = hub.DATASET_FIELDS[hub.GL]
+    for upload_id in first:
+        one = rec.filter(F.col("upload_id") == upload_id)
+        store.upsert_periods(ds.build_dataset(one, maps, hub.GL, all_update=True, fields=fields), scratch)
+    stitched = sorted((r[0], r[1]) for r in store.read_dataset(spark, scratch).select("_import_id", "_row_no").collect())
+    batch = ds.build_dataset(rec, maps, hub.GL, all_update=True, fields=fields)
+    assert stitched == sorted((r[0], r[1]) for r in batch.select("_import_id", "_row_no").collect())
+    # Upserting the last upload again changes nothing.
+    last = rec.filter(F.col("upload_id") == first[-1])
+    store.upsert_periods(ds.build_dataset(last, maps, hub.GL, all_update=True, fields=fields), scratch)
+    again = sorted((r[0], r[1]) for r in store.read_dataset(spark, scratch).select("_import_id", "_row_no").collect())
+    assert again == stitched
