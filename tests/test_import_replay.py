@@ -85,3 +85,6 @@ def test_upload_by_upload_upserts_equal_one_batch(spark, data_root, scratch):
     store.upsert_periods(ds.build_dataset(last, maps, hub.GL, all_update=True, fields=fields), scratch)
     again = sorted((r[0], r[1]) for r in store.read_dataset(spark, scratch).select("_import_id", "_row_no").collect())
     assert again == stitched
+    store.compact_dataset(spark, scratch)
+    compacted = sorted((r[0], r[1]) for r in store.read_dataset(spark, scratch).select("_import_id", "_row_no").collect())
+    assert compacted == stitched
