@@ -31,3 +31,15 @@ def test_revenue_snapshot_round_trip(spark, sf, scratch):
 def test_drivers_snapshot_round_trip(spark, sf, scratch):
     saved = ledger.drivers_snapshot(spark, sf, path=scratch)
     assert same(saved, ledger.product_drivers(spark, sf))
+
+
+def test_uncommitted_versions_are_invisible(spark, scratch):
+    from sparkfin.sources.versions import commit, latest_version, new_version
+    first = new_version(scratch)
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{first}/data")
+    commit(spark, first)
+    # A later write that never finished: data but no commit marker.
+    broken = new_version(scratch)
+    spark.createDataFrame([(2,)], "x int").write.parquet(f"{broken}/data")
+    assert latest_version(spark, scratch) == first
+    assert [r[0] for r in spark.read.parquet(f"{latest_version(spark, scratch)}/data").collect()] == [1]
