@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfin.llm import decontamination, language, packing, quality, toxicity
+from sparkfin.llm import decontamination, language, packing, quality, toxicity, url_filter
+from sparkfin.llm import repeated_lines as line_repeats
 from sparkfin.llm.near_duplicates import near_duplicate_groups
 from sparkfin.llm.store import stored
 
@@ -66,3 +67,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of its lines and those that repeat an earlier line of the corpus."""
+    documents = table(spark, data_dir, "documents")
+    removed = line_repeats.repeated_lines(documents)
+    lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
+    return (documents.select("doc_id", lines.cast("long").alias("n_lines")).join(removed, "doc_id", "left")
+            .select("doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+                    F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")))
+
+
+#: Verdict, host and start of the path; the longest fitting rule decides.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+#: A host with one of these words between its dots and hyphens is blocked unless a rule says otherwise.
+BLOCKED_WORDS = ("ads", "adult", "bet", "casino", "poker", "porn", "track", "xxx")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    pages = table(spark, data_dir, "pages").select("page_id", url_filter.host_of("url").alias("host"), url_filter.path_of("url").alias("path"))
+    judged = url_filter.is_listed(pages, "host", url_filter.hosts_with_words(pages, BLOCKED_WORDS), "listed")
+    rule, verdict = url_filter.matching_rule(F.col("host"), F.col("path"), URL_RULES)
+    return judged.select("page_id", "host", "path", rule.alias("rule"),
+                         F.coalesce(verdict, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))
