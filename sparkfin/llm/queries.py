@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfin.llm import decontamination, language, packing, quality, toxicity, url_filter
+from sparkfin.llm import decontamination, language, packing, quality, toxicity, url_filter, vector_search
 from sparkfin.llm import repeated_lines as line_repeats
 from sparkfin.llm.near_duplicates import near_duplicate_groups
+from sparkfin.llm.repeated_passages import repeated_spans, without_spans
 from sparkfin.llm.store import stored
 
 
@@ -52,14 +53,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(table(spark, data_dir, "documents"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents as token pieces packed into sequences of 2048 tokens.
+def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as token pieces packed into sequences of 2048 tokens.
 
     ``tokenizer_dir`` holds word_bpe_49k.json; by default it is the environment's TOKENIZER_DIR.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
-    return packing.pack_pieces(packing.token_pieces(table(spark, data_dir, "documents"), definition))
+    return packing.pack_pieces(packing.token_pieces(documents, definition))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences."""
+    return packed(table(spark, data_dir, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +99,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rule, verdict = url_filter.matching_rule(F.col("host"), F.col("path"), URL_RULES)
     return judged.select("page_id", "host", "path", rule.alias("rule"),
                          F.coalesce(verdict, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 bytes and more that an earlier document has."""
+    documents = table(spark, data_dir, "documents")
+    return (without_spans(documents, repeated_spans(documents))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
