@@ -240,7 +240,8 @@ def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     ``pieces`` needs doc_id, start and length, with (doc_id, start) different in every row; other
     columns are kept. No sequence holds more than ``length`` tokens, and its pieces lie end to end.
     """
-    sized = pieces.withColumn("size", F.ceil(F.col("length") / STEP).cast("long"))
+    # Stored first: dealing out by range reads its input twice.
+    sized = stored(pieces.withColumn("size", F.ceil(F.col("length") / STEP).cast("long")), "pieces")
     ordered = sized.repartitionByRange("size", "doc_id", "start").sortWithinPartitions("size", "doc_id", "start")
     # The high bits of the generated id are the partition, the low ones the row's place in it.
     ranked = stored(ordered.withColumn("at", F.monotonically_increasing_id()), "ranked-pieces")
