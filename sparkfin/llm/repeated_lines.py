@@ -36,20 +36,20 @@ def _text_lines(documents: DataFrame) -> DataFrame:
 
 
 def simhashed_lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, line_no, two hashes naming the line's words, their number, and its SimHash."""
+    """doc_id, line_no, length in characters, two hashes naming the line's words, and its SimHash."""
     lines = (_text_lines(documents).select("doc_id", "line_no", line_words("line").alias("words"))
              .where(F.size("words") >= min_words)
-             .select("doc_id", "line_no", F.size("words").alias("n"), F.xxhash64("words").alias("name"),
+             .select("doc_id", "line_no", F.size("words").alias("n"), F.length(F.array_join("words", " ")).alias("chars"), F.xxhash64("words").alias("name"),
                      F.xxhash64(F.lit(1), "words").alias("name2"), F.monotonically_increasing_id().alias("row"), "words")
-             .select("doc_id", "line_no", "n", "name", "name2", "row", F.posexplode("words").alias("pos", "word")))
+             .select("doc_id", "line_no", "n", "chars", "name", "name2", "row", F.posexplode("words").alias("pos", "word")))
     thinned = lines.where((F.col("n") <= _COUNTED) | (F.col("pos") % F.ceil(F.col("n") / _COUNTED) == 0))
     counters = [F.sum(F.shiftright("hash", bit).bitwiseAND(F.lit(_LANES))).alias(f"c{bit}") for bit in range(16)]
     summed = (thinned.withColumn("hash", F.xxhash64("word"))
-              .groupBy("row", "doc_id", "line_no", "n", "name", "name2").agg(F.count("*").alias("counted"), *counters))
+              .groupBy("row", "doc_id", "line_no", "n", "chars", "name", "name2").agg(F.count("*").alias("counted"), *counters))
     bits = [F.when(F.shiftrightunsigned(f"c{bit}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("counted"),
                    F.lit(1 << k if k < 63 else -(1 << 63))).otherwise(F.lit(0))
             for k in range(64) for bit, lane in [(k % 16, k // 16)]]
-    return summed.select("doc_id", "line_no", "n", "name", "name2",
+    return summed.select("doc_id", "line_no", "chars", "name", "name2",
                          reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
 
 
@@ -87,15 +87,18 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int
     """
     lines = stored(simhashed_lines(documents, min_words), "lines")
     place = F.struct("doc_id", "line_no")
-    distinct = lines.groupBy("name", "name2").agg(F.min(place).alias("line"), F.min("simhash").alias("simhash"))
+    distinct = lines.groupBy("name", "name2").agg(F.min(place).alias("line"), F.min("simhash").alias("simhash"), F.min("chars").alias("chars"))
     key = Window.partitionBy("key").orderBy("line")
-    members = (distinct.select("line", "simhash", F.explode(block_keys("simhash")).alias("key"))
-               .select("key", "line", "simhash", F.first("line").over(key).alias("centre"), F.first("simhash").over(key).alias("centre_hash"),
+    members = (distinct.select("line", "simhash", "chars", F.explode(block_keys("simhash")).alias("key"))
+               .select("key", "line", "simhash", "chars", F.first("line").over(key).alias("centre"),
+                       F.first("simhash").over(key).alias("centre_hash"), F.first("chars").over(key).alias("centre_chars"),
                        F.lead("line").over(key).alias("next")))
     members = stored(members.where("next is not null or line <> centre").drop("next"), "line-keys")
-    close = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+    # Lines of too different lengths cannot reach the similarity, whatever their letters.
+    close = lambda a, b, m, n: ((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits)
+                                & (F.least(m, n) >= F.floor(F.greatest(m, n) * similarity)))
     # Each key's first line is compared with the others; what that leaves apart is compared in pairs.
-    stars = members.where((F.col("line") != F.col("centre")) & close("simhash", "centre_hash")).select(F.col("centre").alias("a"), F.col("line").alias("b"))
+    stars = members.where((F.col("line") != F.col("centre")) & close("simhash", "centre_hash", "chars", "centre_chars")).select(F.col("centre").alias("a"), F.col("line").alias("b"))
     links = stored(similar_lines(stored(stars.distinct(), "line-pairs"), documents, similarity), "line-links")
     groups = connected_groups(links)
     placed = members.join(groups.withColumnRenamed("id", "line"), "line", "left").withColumn("group", F.coalesce("group", "line"))
@@ -103,7 +106,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int
     placed = stored(placed.join(split, "key"), "split-line-keys")
     x, y = placed.alias("x"), placed.alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.line") < F.col("y.line")) & (F.col("x.group") != F.col("y.group"))
-                  & (F.col("x.line") != F.col("x.centre")) & close("x.simhash", "y.simhash"))
+                  & (F.col("x.line") != F.col("x.centre")) & close("x.simhash", "y.simhash", "x.chars", "y.chars"))
     rest = stored(rest.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct(), "line-pairs")
     if not rest.isEmpty():
         groups = connected_groups(links.unionByName(similar_lines(rest, documents, similarity)))
