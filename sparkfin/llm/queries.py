@@ -11,10 +11,13 @@ from sparkfin.llm import decontamination, language, packing, quality, toxicity,
 from sparkfin.llm import repeated_lines as line_repeats
 from sparkfin.llm.near_duplicates import near_duplicate_groups
 from sparkfin.llm.repeated_passages import repeated_spans, without_spans
+from sparkfin.llm.shipping import ship_package
 from sparkfin.llm.store import stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder; the session's tasks can use this package from then on."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -185,9 +185,10 @@ def common_strings(symbols: np.ndarray, length: int) -> np.ndarray:
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of open contexts whose strings also stand in an earlier document's context."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    parts = [batch for batch in batches if batch.num_rows]
+    if not parts:
         return
+    table = pa.Table.from_batches(parts)
     table = table.sort_by([("anchor", "ascending"), ("doc_id", "ascending")]).combine_chunks()
     data, offsets = tx.text_bytes(table.column("context").chunk(0))
     anchor, doc, place = (table.column(k).to_numpy() for k in ("anchor", "doc_id", "place"))
