@@ -71,8 +71,7 @@ def coerce_currency(c: Column | str) -> tuple[Column, Column]:
     """``(value decimal(18,2), rejected)``: as numbers, also without inner spaces, half-up cents."""
     t = _amount_text(c, drop_inner_space=True)
     blank = _is_blank(c)
-    exact = F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("decimal(38,10)"))
-    cents = F.round(exact, 2).try_cast("decimal(18,2)")
+    cents = F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("decimal(18,2)"))  # the cast rounds, once
     value = F.when(blank, F.lit(0).cast("decimal(18,2)")).otherwise(cents)
     return value, ~blank & cents.isNull()
 

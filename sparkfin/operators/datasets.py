@@ -20,6 +20,7 @@ Design notes.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -325,7 +326,8 @@ def apply_filters(df: DataFrame, filters: Mapping[str, object] | Sequence[tuple[
         elif op == "neq":
             cond = ~c.eqNullSafe(_literal(df, field, value))
         elif op in ("gt", "gte", "lt", "lte"):
-            v = _literal(df, field, value)
+            money = isinstance(df.schema[field].dataType, T.DecimalType)  # a bound keeps its own decimals
+            v = F.lit(Decimal(str(value))) if money and value is not None else _literal(df, field, value)
             cond = {"gt": c > v, "gte": c >= v, "lt": c < v, "lte": c <= v}[op]
         elif op == "contains":
             cond = c.contains(F.lit(str(value)))

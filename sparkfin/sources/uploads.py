@@ -33,6 +33,7 @@ def _parse_file(content: str | None, has_header: bool) -> tuple[list[str], list[
     text = content or ""
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(2**31 - 1)  # the module's own limit of 128 KB a cell would stop the import
     records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if not records:
         return [], [], False

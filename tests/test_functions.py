@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sparkfin.functions import coerce
 from sparkfin.functions.formats import compact_money, signed_pct
-from sparkfin.operators.datasets import calculated_columns
+from sparkfin.operators.datasets import apply_filters, calculated_columns
+from sparkfin.sources import uploads
 
 
 def one_col(spark, values, typ="string"):
@@ -114,3 +115,18 @@ def test_formula_if_on_unknown_value_is_null(spark):
     rows = formula_values(spark, [(1.0, None), (2.0, 20000.0)], "x double, amount double",
                           [("big", "IF(amount > 10000, 1, 0)"), ("k", "amount / 1000"), ("cap", "MIN(amount, 5000)")])
     assert [(r["big"], r["k"], r["cap"]) for r in rows] == [(None, None, None), (1.0, 20.0, 5000.0)]
+
+
+def test_money_text_is_rounded_once(spark):
+    df = spark.createDataFrame([("1.00499999999999",), ("1.005",), ("-1.005",)], "t string")
+    assert [str(r[0]) for r in df.select(coerce.coerce_currency("t")[0]).collect()] == ["1.00", "1.01", "-1.01"]
+
+
+def test_a_very_long_cell_is_parsed():
+    header, rows, _ = uploads._parse_file("a,b\n1," + "x" * 1_000_000, True)
+    assert header == ["a", "b"] and len(rows[0][1]) == 1_000_000
+
+
+def test_range_bounds_keep_their_decimals(spark):
+    df = spark.createDataFrame([(Decimal("999.99"),), (Decimal("1000.00"),)], "amount decimal(18,2)")
+    assert [r[0] for r in apply_filters(df, [("amount", "gt", 999.995)]).collect()] == [Decimal("1000.00")]

@@ -1,65 +1,58 @@
-"""Question routing checked against a plain-Python version of the same rules on every logged question."""
+"""Question routing and periods against questions labelled by hand. All questions are made up."""
 
 import datetime as dt
-import re
-
-from sparkfin.operators import questions
-from sparkfin.sources.tables import read_table
-
-MONTHS = {name: i for i, pair in enumerate(questions.MONTH_NAMES, start=1) for name in pair}
-
-
-def python_month(text: str, asked: dt.date):
-    q = text.lower()
-    if "last month" in q:
-        return (asked.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-    if "this month" in q:
-        return asked.replace(day=1)
-    for name, number in MONTHS.items():
-        m = re.search(rf"\b{name}\s+(\d{{2,4}})\b", q)
-        if m:
-            year = int(m.group(1))
-            return dt.date(year + 2000 if year < 100 else year, number, 1)
-    return None
 
+import pytest
 
-def python_intent(text, asked: dt.date) -> str:
-    if not text or not text.strip():
-        return "unknown"
-    q = text.lower().strip()
-    month = python_month(text, asked)
-    quarters = re.findall(r"q(\d)\s*(\d{2,4})", text.lower())
-    year = re.search(r"\b(20\d{2})\b", text)
-    for intent, pattern in questions.INTENT_PATTERNS:
-        if re.search(pattern, q):
-            if intent == "month_revenue" and month is None:
-                continue
-            if intent == "quarter_comparison" and len(quarters) < 2:
-                continue
-            if intent == "year_revenue" and year is None:
-                continue
-            return intent
-    return "unknown"
-
-
-def test_intents_and_months_match_plain_python(spark, sf):
-    qs = read_table(spark, sf, "chat_questions")
-    tagged = questions.question_intents(qs).select("question", "asked_on", "intent", "month").collect()
-    assert len(tagged) == qs.count()
-    for r in tagged:
-        assert r["intent"] == python_intent(r["question"], r["asked_on"]), r["question"]
-        if r["question"] is not None:
-            assert r["month"] == python_month(r["question"], r["asked_on"]), r["question"]
-
+from sparkfin.operators import questions
 
-def test_quarters_spans_and_years_match_plain_python(spark, sf):
-    rows = questions.question_periods(read_table(spark, sf, "chat_questions")).collect()
-    for r in rows:
-        text = r["question"] or ""
-        found = re.findall(r"q(\d)\s*(\d{2,4})", text.lower())
-        labels = [f"{int(y) + 2000 if int(y) < 100 else int(y):04d}-Q{q}" for q, y in found]
-        assert [r["quarter_1"], r["quarter_2"]] == (labels + [None, None])[:2], text
-        n = re.search(r"(?:last|past)\s+(\d+)\s+months?", text.lower())
-        assert r["n_months"] == (int(n.group(1)) if n else None), text
-        y = re.search(r"\b(20\d{2})\b", text)
-        assert r["year"] == (int(y.group(1)) if y else None), text
+ASKED = dt.datetime(2026, 3, 15, 9, 0)
+INTENTS = {
+    "Compare Q1 2025 vs Q1 2026": "quarter_comparison",
+    "Q3 24 against q4 24, please": "quarter_comparison",
+    "What was total revenue in last month?": "month_revenue",
+    "revenue for April 2023": "month_revenue",
+    "How has revenue trended over the last 20 months": "revenue_trend",
+    "Sales of the past 3 months": "revenue_trend",
+    "Which product category is growing fastest?": "fastest_growing",
+    "What's our gross margin?": "gross_margin",
+    "Gross profit in May 25": "gross_margin",
+    "Product breakdown 2023": "revenue_by_product",
+    "How many customers do we have?": "customer_count",
+    "customers in Jan 25": "customer_count",
+    "How much did we make in 2025": "year_revenue",
+    "Who are our biggest clients?": "top_customers",
+    "What is month over month growth?": "mom_growth",
+    "MoM growth": "mom_growth",
+    "Tell me a joke": "unknown",
+    "Revenue": "unknown",
+    " \t": "unknown",
+    None: "unknown",
+}
+
+
+def ask(spark, texts):
+    rows = [(k, ASKED, t) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "question_id long, asked_at timestamp, question string")
+    return {r["question"]: r for r in questions.question_intents(table).collect()}
+
+
+def test_intents(spark):
+    assert {q: r["intent"] for q, r in ask(spark, INTENTS).items()} == INTENTS
+
+
+@pytest.mark.parametrize("text, column, expected", [
+    ("last month", "month", dt.date(2026, 2, 1)),
+    ("this month", "month", dt.date(2026, 3, 1)),
+    ("in march 26", "month", dt.date(2026, 3, 1)),
+    ("march", "month", None),
+    ("q1 25 or Q4 2025", "quarter_2", "2025-Q4"),
+    ("q7 25 or Q4 2025", "quarter_2", None),
+    ("past 12 months", "n_months", 12),
+    ("last 99999999999 months", "n_months", None),
+    ("last \u0663 months", "n_months", None),
+    ("in 2021?", "year", 2021),
+    ("order 120215", "year", None),
+])
+def test_periods(spark, text, column, expected):
+    assert ask(spark, [text])[text][column] == expected
