@@ -161,7 +161,7 @@ def token_labels(toxic: np.ndarray, row: np.ndarray, slots: list[np.ndarray], ke
     return label & (toxic[row] == 1)
 
 
-def fit_tagger(documents: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_clean: int = 6000,
+def fit_tagger(documents: DataFrame, labels: DataFrame, max_toxic: int = 1000, max_clean: int = 3000,
                steps: int = 25, penalty: float = 1e-3) -> Tagger:
     """Learn the tagger from at most ``max_toxic`` toxic and ``max_clean`` clean documents.
 
