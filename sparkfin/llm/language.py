@@ -112,7 +112,7 @@ class Costs:
         return self.bits[slot]
 
 
-def fit_languages(documents: DataFrame, max_documents: int = 1500) -> dict[str, ContextTree]:
+def fit_languages(documents: DataFrame, max_documents: int = 1000) -> dict[str, ContextTree]:
     """Learn every language from at most ``max_documents`` of its documents, taken in hash order of
     their ids. ``documents`` needs doc_id, text and lang; rows without text or lang are left out."""
     known = documents.where("lang is not null and text is not null")
