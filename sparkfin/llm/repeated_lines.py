@@ -14,38 +14,40 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sparkfin.llm.broadcasts import small_side
 from sparkfin.llm.components import connected_groups
 from sparkfin.llm.store import stored
 
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: ASCII characters other than letters, digits and the line break.
+SEPARATORS = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: Four 16-bit counters lie in each number; words beyond what they can count are thinned out evenly.
+#: Four 16-bit counters lie in each number; lines with more words are thinned out.
 _LANES, _COUNTED = 0x0001000100010001, 65_000
 
 
-def line_words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), SEPARATORS), "")
-
-
 def _text_lines(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            F.posexplode(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")).alias("line_no", "line"))
+    """doc_id, line_no and line: the lowered words of each line, with single spaces between them."""
+    words = F.regexp_replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), SEPARATORS, " ")
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(words, "\n")).alias("line_no", "line"))
+            .select("doc_id", "line_no", F.trim("line").alias("line")))
 
 
 def simhashed_lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, line_no, length in characters, two hashes naming the line's words, and its SimHash."""
-    lines = (_text_lines(documents).select("doc_id", "line_no", line_words("line").alias("words"))
-             .where(F.size("words") >= min_words)
-             .select("doc_id", "line_no", F.size("words").alias("n"), F.length(F.array_join("words", " ")).alias("chars"), F.xxhash64("words").alias("name"),
-                     F.xxhash64(F.lit(1), "words").alias("name2"), F.monotonically_increasing_id().alias("row"), "words")
-             .select("doc_id", "line_no", "n", "chars", "name", "name2", "row", F.posexplode("words").alias("pos", "word")))
-    thinned = lines.where((F.col("n") <= _COUNTED) | (F.col("pos") % F.ceil(F.col("n") / _COUNTED) == 0))
+    """doc_id, line_no, length in characters, two hashes naming the line's words, and its SimHash.
+
+    Each different word of a line counts once: in long lines the few commonest words would
+    otherwise outweigh all others, and unrelated lines would look alike.
+    """
+    words = F.split("line", " ")
+    lines = (_text_lines(documents).where(F.length("line") - F.length(F.replace("line", F.lit(" "))) >= min_words - 1).where("line <> ''")
+             .select("doc_id", "line_no", F.length("line").alias("chars"), F.xxhash64("line").alias("name"), F.xxhash64(F.lit(1), "line").alias("name2"),
+                     F.monotonically_increasing_id().alias("row"), F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
+             .select("doc_id", "line_no", "chars", "name", "name2", "row", F.size("hashes").alias("n"), F.explode("hashes").alias("hash")))
+    # Chosen by hash, so that similar lines leave out the same words.
+    thinned = lines.where((F.col("n") <= _COUNTED) | (F.pmod("hash", F.ceil(2 * F.col("n") / _COUNTED)) == 0))
     counters = [F.sum(F.shiftright("hash", bit).bitwiseAND(F.lit(_LANES))).alias(f"c{bit}") for bit in range(16)]
-    summed = (thinned.withColumn("hash", F.xxhash64("word"))
-              .groupBy("row", "doc_id", "line_no", "n", "chars", "name", "name2").agg(F.count("*").alias("counted"), *counters))
+    summed = thinned.groupBy("row", "doc_id", "line_no", "chars", "name", "name2").agg(F.count("*").alias("counted"), *counters)
     bits = [F.when(F.shiftrightunsigned(f"c{bit}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("counted"),
                    F.lit(1 << k if k < 63 else -(1 << 63))).otherwise(F.lit(0))
             for k in range(64) for bit, lane in [(k % 16, k // 16)]]
@@ -61,20 +63,25 @@ def block_keys(simhash: str) -> Column:
 
 def similar_lines(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of lines (a, b: doc_id and line_no) whose edit similarity reaches ``similarity``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = stored(wanted.groupBy("line.doc_id").agg(F.collect_set("line.line_no").alias("numbers")), "wanted-lines")
-    parts = F.split(F.col("text").cast("string"), "\n")
-    texts = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(small_side(wanted), "doc_id")
-             .select("doc_id", F.explode("numbers").alias("line_no"), parts.alias("parts"))
-             .select(F.struct("doc_id", "line_no").alias("line"), F.array_join(line_words(F.get("parts", F.col("line_no"))), " ").alias("text"))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().select("line.*"), "wanted-lines")
+    texts = (_text_lines(documents).join(small_side(wanted, 2_000_000), ["doc_id", "line_no"])
+             .select(F.struct("doc_id", "line_no").alias("line"), F.col("line").alias("text"))
              .groupBy("line").agg(F.min("text").alias("text")))
     texts = stored(texts, "line-texts")
-    longer = F.greatest(F.length("x"), F.length("y"))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b"))
-    far = F.expr(f"levenshtein(x, y, cast(floor(greatest(length(x), length(y)) * {1 - similarity} + 1e-9) as int))")
-    return both.where((longer - F.least(F.length("x"), F.length("y")) <= allowed) & (far >= 0)).select("a", "b")
+    within = lambda part: F.expr(f"levenshtein(x, y, cast(floor(greatest(length(x), length(y)) * {part} + 1e-9) as int)) >= 0")
+    # The comparison's cost grows with the distance it allows, and most pairs are far closer than asked.
+    near = F.when(within((1 - similarity) / 20), True).when(within((1 - similarity) / 4), True).otherwise(within(1 - similarity))
+    # A fixed number of partitions: a few megabytes of long lines are too much work for one task.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return both.repartition(tasks).where(near).select("a", "b")
+
+
+def _close(x: str, y: str, similarity: float, max_bits: int) -> Column:
+    """Whether two lines may be similar, going by their SimHashes and lengths."""
+    shorter, longer = F.least(f"{x}.chars", f"{y}.chars"), F.greatest(f"{x}.chars", f"{y}.chars")
+    return (F.bit_count(F.col(f"{x}.simhash").bitwiseXOR(F.col(f"{y}.simhash"))) <= max_bits) & (shorter >= F.floor(longer * similarity))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 3, max_bits: int = 12) -> DataFrame:
@@ -87,32 +94,31 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int
     """
     lines = stored(simhashed_lines(documents, min_words), "lines")
     place = F.struct("doc_id", "line_no")
-    distinct = lines.groupBy("name", "name2").agg(F.min(place).alias("line"), F.min("simhash").alias("simhash"), F.min("chars").alias("chars"))
-    key = Window.partitionBy("key").orderBy("line")
-    members = (distinct.select("line", "simhash", "chars", F.explode(block_keys("simhash")).alias("key"))
-               .select("key", "line", "simhash", "chars", F.first("line").over(key).alias("centre"),
-                       F.first("simhash").over(key).alias("centre_hash"), F.first("chars").over(key).alias("centre_chars"),
-                       F.lead("line").over(key).alias("next")))
-    members = stored(members.where("next is not null or line <> centre").drop("next"), "line-keys")
-    # Lines of too different lengths cannot reach the similarity, whatever their letters.
-    close = lambda a, b, m, n: ((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits)
-                                & (F.least(m, n) >= F.floor(F.greatest(m, n) * similarity)))
-    # Each key's first line is compared with the others; what that leaves apart is compared in pairs.
-    stars = members.where((F.col("line") != F.col("centre")) & close("simhash", "centre_hash", "chars", "centre_chars")).select(F.col("centre").alias("a"), F.col("line").alias("b"))
-    links = stored(similar_lines(stored(stars.distinct(), "line-pairs"), documents, similarity), "line-links")
+    distinct = stored(lines.groupBy("name", "name2").agg(F.min(F.struct(place.alias("line"), "simhash", "chars")).alias("it")), "different-lines")
+    keyed = distinct.select("it", F.explode(block_keys("it.simhash")).alias("key"))
+    # Every key's first line is its centre. Keys of a single line need no comparison.
+    centres = stored(keyed.groupBy("key").agg(F.min("it").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n"), "line-keys")
+    members = stored(keyed.join(small_side(centres, 1_000_000), "key"), "line-key-members")
+    pairs = members.where((F.col("it.line") != F.col("centre.line")) & _close("it", "centre", similarity, max_bits))
+    pairs = stored(pairs.select(F.col("centre.line").alias("a"), F.col("it.line").alias("b")).distinct(), "line-pairs")
+    links = stored(similar_lines(pairs, documents, similarity), "line-links")
     groups = connected_groups(links)
-    placed = members.join(groups.withColumnRenamed("id", "line"), "line", "left").withColumn("group", F.coalesce("group", "line"))
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high and n > 2").select("key")
-    placed = stored(placed.join(split, "key"), "split-line-keys")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.line") < F.col("y.line")) & (F.col("x.group") != F.col("y.group"))
-                  & (F.col("x.line") != F.col("x.centre")) & close("x.simhash", "y.simhash", "x.chars", "y.chars"))
-    rest = stored(rest.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct(), "line-pairs")
+    # Lines that stay apart from their key's centre are compared with the key's other lines.
+    group_of = lambda line: groups.select(F.col("id").alias(f"{line}_id"), F.col("group").alias(f"{line}_group"))
+    placed = (members.where("it.line <> centre.line").join(group_of("it"), F.col("it.line") == F.col("it_id"), "left")
+              .join(group_of("centre"), F.col("centre.line") == F.col("centre_id"), "left")
+              .select("key", "it", F.coalesce("it_group", "it.line").alias("group"), F.coalesce("centre_group", "centre.line").alias("centre_group")))
+    placed = stored(placed, "placed-lines")
+    apart = placed.where(F.col("group") != F.col("centre_group")).select("key", F.col("it").alias("other"), F.col("group").alias("other_group"))
+    rest = (placed.join(apart, "key")
+            .where((F.col("group") != F.col("other_group")) & _close("it", "other", similarity, max_bits)
+                   & ((F.col("it.line") < F.col("other.line")) | (F.col("group") == F.col("centre_group")))))
+    rest = stored(rest.select(F.col("it.line").alias("a"), F.col("other.line").alias("b")).distinct(), "line-pairs")
     if not rest.isEmpty():
         groups = connected_groups(links.unionByName(similar_lines(rest, documents, similarity)))
     # A line goes if an equal line came before, or if its words first occurred after its group's first line.
-    owners = distinct.select("name", "name2", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
-    keep = owners.select("name", "name2", F.coalesce("group", "line").alias("kept"))
+    keep = (distinct.select("name", "name2", "it.line").join(groups.withColumnRenamed("id", "line"), "line", "left")
+            .select("name", "name2", F.coalesce("group", "line").alias("kept")))
     return (lines.join(keep, ["name", "name2"]).where(place != F.col("kept"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
