@@ -212,7 +212,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
             .select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct())
     more = stored(verified(rest, documents, threshold), "links")
     if not more.isEmpty():
-        groups = connected_groups(links.unionByName(more))
+        groups = connected_groups(groups.select(F.col("id").alias("a"), F.col("group").alias("b")).unionByName(more))
     stands_for = signed.where("words > 0").join(copies.select("name", "name2", "first"), ["name", "name2"]).select("doc_id", "first")
     return (signed.select("doc_id").distinct().join(stands_for.groupBy("doc_id").agg(F.min("first").alias("first")), "doc_id", "left")
             .join(groups.select(F.col("id").alias("first"), "group"), "first", "left")

@@ -26,11 +26,14 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 _LANES, _COUNTED = 0x0001000100010001, 65_000
 
 
-def _text_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no and line: the lowered words of each line, with single spaces between them."""
-    words = F.regexp_replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), SEPARATORS, " ")
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(words, "\n")).alias("line_no", "line"))
-            .select("doc_id", "line_no", F.trim("line").alias("line")))
+def _normal(text: Column) -> Column:
+    """Lowered words with single spaces between them; line breaks stay."""
+    return F.regexp_replace(F.lower(text), SEPARATORS, " ")
+
+
+def _text_lines(documents: DataFrame, text: Column) -> DataFrame:
+    """doc_id, line_no and line of every line of ``text``."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
 
 
 def simhashed_lines(documents: DataFrame, min_words: int) -> DataFrame:
@@ -39,8 +42,9 @@ def simhashed_lines(documents: DataFrame, min_words: int) -> DataFrame:
     Each different word of a line counts once: in long lines the few commonest words would
     otherwise outweigh all others, and unrelated lines would look alike.
     """
-    words = F.split("line", " ")
-    lines = (_text_lines(documents).where(F.length("line") - F.length(F.replace("line", F.lit(" "))) >= min_words - 1).where("line <> ''")
+    text, words = F.coalesce(F.col("text").cast("string"), F.lit("")), F.split("line", " ")
+    lines = (_text_lines(documents, _normal(text)).select("doc_id", "line_no", F.trim("line").alias("line"))
+             .where(F.length("line") - F.length(F.replace("line", F.lit(" "))) >= min_words - 1).where("line <> ''")
              .select("doc_id", "line_no", F.length("line").alias("chars"), F.xxhash64("line").alias("name"), F.xxhash64(F.lit(1), "line").alias("name2"),
                      F.monotonically_increasing_id().alias("row"), F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
              .select("doc_id", "line_no", "chars", "name", "name2", "row", F.size("hashes").alias("n"), F.explode("hashes").alias("hash")))
@@ -64,8 +68,8 @@ def block_keys(simhash: str) -> Column:
 def similar_lines(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of lines (a, b: doc_id and line_no) whose edit similarity reaches ``similarity``."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().select("line.*"), "wanted-lines")
-    texts = (_text_lines(documents).join(small_side(wanted, 2_000_000), ["doc_id", "line_no"])
-             .select(F.struct("doc_id", "line_no").alias("line"), F.col("line").alias("text"))
+    texts = (_text_lines(documents, F.col("text").cast("string")).join(small_side(wanted, 2_000_000), ["doc_id", "line_no"])
+             .select(F.struct("doc_id", "line_no").alias("line"), F.trim(_normal(F.col("line"))).alias("text"))
              .groupBy("line").agg(F.min("text").alias("text")))
     texts = stored(texts, "line-texts")
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
@@ -73,9 +77,7 @@ def similar_lines(pairs: DataFrame, documents: DataFrame, similarity: float) ->
     within = lambda part: F.expr(f"levenshtein(x, y, cast(floor(greatest(length(x), length(y)) * {part} + 1e-9) as int)) >= 0")
     # The comparison's cost grows with the distance it allows, and most pairs are far closer than asked.
     near = F.when(within((1 - similarity) / 20), True).when(within((1 - similarity) / 4), True).otherwise(within(1 - similarity))
-    # A fixed number of partitions: a few megabytes of long lines are too much work for one task.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return both.repartition(tasks).where(near).select("a", "b")
+    return both.where(near).select("a", "b")
 
 
 def _close(x: str, y: str, similarity: float, max_bits: int) -> Column:
@@ -115,7 +117,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int
                    & ((F.col("it.line") < F.col("other.line")) | (F.col("group") == F.col("centre_group")))))
     rest = stored(rest.select(F.col("it.line").alias("a"), F.col("other.line").alias("b")).distinct(), "line-pairs")
     if not rest.isEmpty():
-        groups = connected_groups(links.unionByName(similar_lines(rest, documents, similarity)))
+        known = groups.select(F.col("id").alias("a"), F.col("group").alias("b"))
+        groups = connected_groups(known.unionByName(similar_lines(rest, documents, similarity)))
     # A line goes if an equal line came before, or if its words first occurred after its group's first line.
     keep = (distinct.select("name", "name2", "it.line").join(groups.withColumnRenamed("id", "line"), "line", "left")
             .select("name", "name2", F.coalesce("group", "line").alias("kept")))
