@@ -93,20 +93,22 @@ def revenue_by_product(ledger: DataFrame, year: int) -> DataFrame:
 def product_month_matrix(ledger: DataFrame, year: int) -> DataFrame:
     """Dense month x category grid of a year's detail revenue, gaps as 0."""
     rows = detail_revenue(ledger).filter(year_range(MONTH, year))
-    wide = rows.groupBy("month").pivot(CATEGORY).agg(F.sum(VALUE))
-    cats = [c for c in wide.columns if c != "month"]
-    if not cats:
-        return rows.select("month", CATEGORY, dec(F.col(VALUE)).alias("revenue")).limit(0)
-    long = wide.unpivot(["month"], cats, CATEGORY, "revenue")
-    return long.select("month", CATEGORY, dec(F.coalesce(F.col("revenue"), zero())).alias("revenue"))
+    cells = rows.groupBy("month", CATEGORY).agg(F.sum(VALUE).alias("revenue"))
+    # At most twelve months by the year's categories: as many rows as the grid itself has.
+    grid = cells.select("month").distinct().crossJoin(cells.select(CATEGORY).distinct())
+    known = cells.select(F.col("month").alias("_month"), F.col(CATEGORY).alias("_category"), "revenue")
+    filled = grid.join(known, (F.col("month") == F.col("_month")) & F.col(CATEGORY).eqNullSafe(F.col("_category")), "left")
+    return filled.select("month", CATEGORY, dec(F.coalesce(F.col("revenue"), zero())).alias("revenue"))
 
 
 def product_drivers(ledger: DataFrame, current_year: int) -> DataFrame:
     """Per category: last year, year to date, latest month and annualised growth; plus Total."""
     last_year = current_year - 1
     latest = latest_month(ledger)
+    # The latest month counts even where it lies outside the two years.
     rows = detail_revenue(ledger).filter(
-        (F.col(MONTH) >= F.lit(dt.date(last_year, 1, 1))) & (F.col(MONTH) < F.lit(dt.date(current_year + 1, 1, 1))))
+        ((F.col(MONTH) >= F.lit(dt.date(last_year, 1, 1))) & (F.col(MONTH) < F.lit(dt.date(current_year + 1, 1, 1))))
+        | (F.col(MONTH) == latest))
     yr = F.year(MONTH)
     per = rows.groupBy(CATEGORY).agg(
         dec(F.coalesce(F.sum(F.when(yr == last_year, F.col(VALUE))), zero())).alias("last_year_actual"),
@@ -114,7 +116,7 @@ def product_drivers(ledger: DataFrame, current_year: int) -> DataFrame:
         dec(F.coalesce(F.sum(F.when(F.col(MONTH) == latest, F.col(VALUE))), zero())).alias("latest_month_actual"),
         F.count(F.when(yr == last_year, F.lit(1))).alias("n_last"),
         F.count(F.when(yr == current_year, F.lit(1))).alias("n_cur"),
-    )
+    ).where("n_last + n_cur > 0")
     annualised = F.col("ytd_actual").cast("double") * 12.0 / F.month(latest)
     growth = F.when((F.col("n_last") > 0) & (F.col("n_cur") > 0) & (F.col("last_year_actual") > 0),
                     round_half_up((annualised - F.col("last_year_actual").cast("double"))

@@ -30,9 +30,16 @@ def commit(spark: SparkSession, version: str) -> None:
     spark.createDataFrame([("ok",)], "value string").coalesce(1).write.text(f"{version}/{MARKER}")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """Names of the committed version folders below ``path``, oldest first.
 
+    A path that does not exist has none; any other failure to list it is raised.
+
     The listing reads only file paths (the ``binaryFile`` source skips contents that are not
     selected), one marker file per version.
     """
@@ -40,7 +47,9 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
         markers = (spark.read.format("binaryFile").load(f"{path.rstrip('/')}/{PREFIX}*/{MARKER}/part-*")
                    .select(F.regexp_extract("path", rf"/({PREFIX}[^/]+)/{MARKER}/[^/]+$", 1).alias("v"))
                    .distinct().collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return []
     return sorted(r["v"] for r in markers if r["v"])
 

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sparkfin.operators.revenue import revenue_rows
 from sparkfin.sources.tables import ACCOUNT_REVENUE
-from sparkfin.sources.versions import MARKER, commit, new_version
+from sparkfin.sources.versions import MARKER, commit, is_missing_path, new_version
 
 PARTIAL_SCHEMA = "month date, user_id bigint, revenue decimal(28,2), n_rows bigint"
 
@@ -58,7 +58,9 @@ def committed_partials(spark: SparkSession, state_dir: str) -> list[str]:
                    .select(F.regexp_extract("path", pattern, 1).alias("b"),
                            F.regexp_extract("path", pattern, 2).alias("v"))
                    .groupBy("b").agg(F.max("v").alias("v")).collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return []
     return sorted(f"{state_dir}/partials/{r['b']}/{r['v']}/data" for r in markers if r["b"])
 
