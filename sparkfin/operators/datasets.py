@@ -387,10 +387,11 @@ def calculated_columns(df: DataFrame, formulas: Sequence[tuple[str, str]]) -> Da
 
 
 def formula_aggregate_value(df: DataFrame, formula: str) -> Column:
-    """The value of a formula's aggregate over ``df`` as a scalar column.
+    """The value of an aggregate formula over ``df`` as a scalar column.
 
-    A formula that is an aggregate call gives its value; a formula that embeds one (``x /
-    SUM(x)``) gives the embedded aggregate's value. Invalid formulas give NULL.
+    A formula whose fields all stand inside aggregates (``SUM(x) / COUNT()``) gives its value; one
+    that also uses a row's own fields (``x / SUM(x)``) gives its first aggregate's. Invalid
+    formulas give NULL.
     """
     parts = aggregate_parts(formula)
     if not parts:
