@@ -78,7 +78,7 @@ def _heads(*columns: np.ndarray) -> np.ndarray:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per context and piece of input; its later copies there are decided at once."""
+    """One row per context and place; copies in later documents of the same piece are decided at once."""
     for batch, data, offsets in tx.pieces(batches):
         key, context, row, start, count = anchors(data, offsets)
         doc = batch.column("doc_id").to_numpy()[row]
@@ -87,10 +87,8 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.flatnonzero(_heads(key, context))
         later = doc > np.repeat(doc[head], np.diff(np.append(head, len(doc))))
         key[later] = tx.mix(context[later] + start[later].astype(np.uint64) + doc[later].astype(np.uint64))
-        kept = later.copy()
-        kept[head] = True
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x[kept]) for x in (key.view(np.int64), context.view(np.int64), doc, start << 8 | count | later * _DECIDED)],
+            [pa.array(x) for x in (key.view(np.int64), context.view(np.int64), doc, start << 8 | count | later * _DECIDED)],
             ["key", "context", "doc_id", "place"])
 
 
@@ -118,11 +116,11 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.lexsort((place, doc, context, anchor))
     key, anchor, context, doc, place = key[order], anchor[order], context[order], doc[order], place[order]
     head = np.flatnonzero(_heads(anchor, context))
-    later = doc > np.repeat(doc[head], np.diff(np.append(head, len(doc))))
+    size = np.diff(np.append(head, len(doc)))
+    later = doc > np.repeat(doc[head], size)
     known.append((doc[later], place[later]))
-    key, anchor, doc, place = key[head], anchor[head], doc[head], place[head]
-    alike = (_shared(anchor, (key >> np.uint64(12)) & np.uint64(4095)) | _shared(anchor, key & np.uint64(4095)))
-    alike &= _shared(anchor, np.zeros(len(anchor), int))
+    alike = _shared(anchor[head], (key[head] >> np.uint64(12)) & np.uint64(4095)) | _shared(anchor[head], key[head] & np.uint64(4095))
+    alike = np.repeat(alike, size) & ~later  # every place of the first document that has the context
     for is_open, (d, p), a in ((False, [np.concatenate(x) for x in zip(*known)], None), (True, (doc[alike], place[alike]), anchor[alike])):
         yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(p), pa.array(np.zeros(len(d), np.int64) if a is None else a.astype(np.int64)),
                                           pa.array(np.full(len(d), is_open))], ["doc_id", "place", "anchor", "open"])

@@ -41,7 +41,7 @@ def test_near_duplicates_group_edited_copies(documents):
     assert all(groups[k] == k for k in range(4, 11))
 
 
-def test_repeated_passages_match_brute_force(documents):
+def assert_passages_match_brute_force(documents):
     kept = {r.doc_id: bytes(r.kept) for r in without_spans(documents, repeated_spans(documents)).collect()}
     first: dict[bytes, int] = {}
     rows = sorted((r.doc_id, (r.text or "").encode()) for r in documents.collect())
@@ -53,6 +53,19 @@ def test_repeated_passages_match_brute_force(documents):
         assert kept[doc] == bytes(b for j, b in enumerate(text) if j not in covered)
 
 
+def test_repeated_passages_match_brute_force(documents):
+    assert_passages_match_brute_force(documents)
+
+
+def test_passages_repeated_within_a_later_document_all_go(spark):
+    """Every document is read by a task of its own; the last ones only share parts of a context."""
+    line, other = sentences(21, 40), sentences(22, 40)
+    rows = [(1, f"{line}\n{sentences(23, 30)}"), (2, "\n".join([line, sentences(24, 9), line, line])), (3, other),
+            (4, "\n".join(f"{k} {other[40:95]} {k}" for k in (1, 2, 1, 2, 1)))]
+    parts = [spark.createDataFrame([row], "doc_id long, text string").coalesce(1) for row in rows]
+    assert_passages_match_brute_force(parts[0].union(parts[1]).union(parts[2]).union(parts[3]))
+
+
 def test_packing_keeps_every_token_once(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
