@@ -9,6 +9,10 @@ Where whole contexts are equal, nothing else has to be looked at. Contexts that
 anchor may still share strings: for these a Burrows-Wheeler transform is built per task, and its
 intervals are expanded breadth-first by one preceding byte at a time. After ``length`` rounds each
 interval holds exactly the places of one string of that length, and the search stops.
+
+Where a common passage ends, every document goes on differently, so one anchor can have a context in
+each of them. Contexts of such crowded anchors are cut into their single strings, which are dealt out
+by their own hash. A sample tells which anchors are crowded; it moves work, never the result.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from sparkfin.llm.store import stored
 LENGTH, ANCHOR = 50, 20
 #: Contexts are transformed together up to about this many bytes.
 TRANSFORM_BYTES = 3_000_000
+#: An anchor is crowded from about this many different contexts; one document in ``SAMPLED`` is looked at.
+CROWD, SAMPLED = 2_000, 50
 _SIDE = (LENGTH - ANCHOR) // 2
 _PLACE_BITS = np.uint64(31)
 _DECIDED = 128
@@ -40,10 +46,11 @@ def _smallest(key: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(key[:len(key) - (width - span)], key[width - span:]) if span < width else key
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray):
+def anchors(data: np.ndarray, offsets: np.ndarray, crowded: np.ndarray):
     """Anchor key, context hash, row, first string and number of strings of every context.
 
     The key holds 40 bits of the anchor's hash and 12 bits each for the text on its left and right.
+    Each string of a ``crowded`` anchor is a context of its own, with its own hash as the key.
     """
     n = len(data)
     empty = np.zeros(0, np.int64)
@@ -65,6 +72,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray):
     left = tx.span_hash(sums, np.maximum(place - _SIDE, offsets[row]), place + ANCHOR)
     right = tx.span_hash(sums, place, np.minimum(place + ANCHOR + _SIDE, offsets[row + 1]))
     key = (hashes[place] >> np.uint64(24) << np.uint64(24)) | (left >> np.uint64(52) << np.uint64(12)) | (right >> np.uint64(52))
+    split = np.isin(key >> np.uint64(24), crowded)
+    if split.any():
+        size = count[split]
+        single = np.repeat(start[split] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        string = tx.span_hash(sums, single, single + LENGTH)
+        key, context = np.append(key[~split], string), np.append(context[~split], tx.mix(string))
+        row, start = np.append(row[~split], np.repeat(row[split], size)), np.append(start[~split], single)
+        count = np.append(count[~split], np.ones(len(single), np.int64))
     return key, context, row, start - offsets[row], count
 
 
@@ -77,19 +92,37 @@ def _heads(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per context and place; copies in later documents of the same piece are decided at once."""
-    for batch, data, offsets in tx.pieces(batches):
-        key, context, row, start, count = anchors(data, offsets)
-        doc = batch.column("doc_id").to_numpy()[row]
-        order = np.lexsort((doc, context, key))
-        key, context, doc, start, count = key[order], context[order], doc[order], start[order], count[order]
-        head = np.flatnonzero(_heads(key, context))
-        later = doc > np.repeat(doc[head], np.diff(np.append(head, len(doc))))
-        key[later] = tx.mix(context[later] + start[later].astype(np.uint64) + doc[later].astype(np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (key.view(np.int64), context.view(np.int64), doc, start << 8 | count | later * _DECIDED)],
-            ["key", "context", "doc_id", "place"])
+def crowded_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors that, going by a sample of the documents, have very many different contexts."""
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in tx.pieces(batches):
+            key, context, *_ = anchors(data, offsets, np.zeros(0, np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array((key >> np.uint64(24)).astype(np.int64)), pa.array(context.view(np.int64))], ["anchor", "context"])
+
+    found = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInArrow(sampled, "anchor long, context long")
+             .distinct().groupBy("anchor").count().where(F.col("count") >= CROWD // SAMPLED).select("anchor").toArrow())
+    return np.sort(found.column("anchor").to_numpy()).astype(np.uint64)
+
+
+def context_rows(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """One row per context and place; copies in later documents of the same piece are decided at once.
+
+    Rows are to be dealt out by the key without its lowest 24 bits.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in tx.pieces(batches):
+            key, context, row, start, count = anchors(data, offsets, crowded)
+            doc = batch.column("doc_id").to_numpy()[row]
+            order = np.lexsort((doc, context, key))
+            key, context, doc, start, count = key[order], context[order], doc[order], start[order], count[order]
+            head = np.flatnonzero(_heads(key, context))
+            later = doc > np.repeat(doc[head], np.diff(np.append(head, len(doc))))
+            key[later] = tx.mix(context[later] + start[later].astype(np.uint64) + doc[later].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (key.view(np.int64), context.view(np.int64), doc, start << 8 | count | later * _DECIDED)],
+                ["key", "context", "doc_id", "place"])
+
+    return texts.mapInArrow(rows, "key long, context long, doc_id long, place long")
 
 
 def _shared(group: np.ndarray, side: np.ndarray) -> np.ndarray:
@@ -247,7 +280,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     short texts have none. Rows that repeat a doc_id do not count as earlier than one another.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    judged = stored(texts.mapInArrow(_anchor_rows, "key long, context long, doc_id long, place long")
+    judged = stored(context_rows(texts, crowded_anchors(texts))
                     .repartition(F.shiftright("key", 24)).mapInArrow(_judge, "doc_id long, place long, anchor long, open boolean"), "anchors")
     open_ = judged.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
     expanded = (texts.join(small_side(stored(open_, "open-contexts")), "doc_id")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from sparkfin.llm import decontamination, language, packing, quality, toxicity, url_filter, vector_search
 from sparkfin.llm.near_duplicates import near_duplicate_groups
 from sparkfin.llm.repeated_lines import repeated_lines, without_repeated_lines
-from sparkfin.llm.repeated_passages import repeated_spans, without_spans
+from sparkfin.llm.repeated_passages import context_rows, crowded_anchors, repeated_spans, without_spans
 
 TEXT = "doc_id long, text string, group_id string"
 
@@ -66,6 +66,16 @@ def test_passages_repeated_within_a_later_document_all_go(spark):
     assert_passages_match_brute_force(parts[0].union(parts[1]).union(parts[2]).union(parts[3]))
 
 
+def test_a_passage_in_many_documents_is_dealt_over_tasks(spark):
+    """Made-up documents that share a passage and go on differently after it."""
+    passage = sentences(31, 12)
+    rows = [(k, f"{sentences(40 + k, 4)} {passage} {sentences(9000 + k, 12)}") for k in range(4000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    dealt = context_rows(documents, crowded_anchors(documents)).groupBy(F.shiftright("key", 24)).count()
+    assert dealt.agg(F.max("count")).first()[0] < 400
+    assert_passages_match_brute_force(documents)
+
+
 def test_packing_keeps_every_token_once(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
