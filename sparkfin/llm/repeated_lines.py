@@ -3,8 +3,10 @@
 A line is taken as its lowered words. Equal lines are brought together first; each different line
 then gets a 64-bit SimHash in which similar lines differ in few bits. The hash is cut into five
 blocks: two lines that differ in at most three bits agree on at least two whole blocks, so lines
-are joined on every pair of blocks. Joined lines are compared letter by letter, and of every
-connected group only the first occurrence in the corpus is kept.
+are joined on every pair of blocks.
+
+Joined lines are compared letter by letter, and of every connected group only the first occurrence
+in the corpus is kept.
 """
 
 from __future__ import annotations
@@ -36,16 +38,20 @@ def _text_lines(documents: DataFrame, text: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
 
 
-def simhashed_lines(documents: DataFrame, min_words: int) -> DataFrame:
+def simhashed_lines(documents: DataFrame) -> DataFrame:
     """doc_id, line_no, length in characters, two hashes naming the line's words, and its SimHash.
 
+    A line without words is named by its symbols and has length 0. Blank lines are left out.
+
     Each different word of a line counts once: in long lines the few commonest words would
     otherwise outweigh all others, and unrelated lines would look alike.
     """
-    text, words = F.coalesce(F.col("text").cast("string"), F.lit("")), F.split("line", " ")
-    lines = (_text_lines(documents, _normal(text)).select("doc_id", "line_no", F.trim("line").alias("line"))
-             .where(F.length("line") - F.length(F.replace("line", F.lit(" "))) >= min_words - 1).where("line <> ''")
-             .select("doc_id", "line_no", F.length("line").alias("chars"), F.xxhash64("line").alias("name"), F.xxhash64(F.lit(1), "line").alias("name2"),
+    words = F.split("line", " ")
+    lines = (_text_lines(documents, F.col("text").cast("string")).select("doc_id", "line_no", F.trim(_normal(F.col("line"))).alias("normal"), "line")
+             .select("doc_id", "line_no", F.length("normal").alias("chars"),
+                     F.when(F.col("normal") != "", F.col("normal")).otherwise(F.regexp_replace("line", r"\s+", "")).alias("line"))
+             .where("line <> ''")
+             .select("doc_id", "line_no", "chars", F.xxhash64("line").alias("name"), F.xxhash64(F.lit(1), "line").alias("name2"),
                      F.monotonically_increasing_id().alias("row"), F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
              .select("doc_id", "line_no", "chars", "name", "name2", "row", F.size("hashes").alias("n"), F.explode("hashes").alias("hash")))
     # Chosen by hash, so that similar lines leave out the same words.
@@ -86,18 +92,18 @@ def _close(x: str, y: str, similarity: float, max_bits: int) -> Column:
     return (F.bit_count(F.col(f"{x}.simhash").bitwiseXOR(F.col(f"{y}.simhash"))) <= max_bits) & (shorter >= F.floor(longer * similarity))
 
 
-def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 3, max_bits: int = 12) -> DataFrame:
+def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 10, max_bits: int = 12) -> DataFrame:
     """doc_id and removed: the numbers (from 0, sorted) of its lines that repeat an earlier one.
 
     Only documents with such lines are returned. Earlier means a smaller (doc_id, line number).
-    Lines of fewer than ``min_words`` words are never removed, nor is anything of a null or empty
-    text. Pairs whose SimHashes differ in more than ``max_bits`` bits are not compared. Rows that
-    repeat a doc_id count as one document.
+    Blank lines are never removed. Lines of fewer than ``min_chars`` characters go only if an earlier
+    line has the same words. Pairs whose SimHashes differ in more than ``max_bits`` bits are not compared. Rows that repeat a doc_id count as
+    one document.
     """
-    lines = stored(simhashed_lines(documents, min_words), "lines")
+    lines = stored(simhashed_lines(documents), "lines")
     place = F.struct("doc_id", "line_no")
     distinct = stored(lines.groupBy("name", "name2").agg(F.min(F.struct(place.alias("line"), "simhash", "chars")).alias("it")), "different-lines")
-    keyed = distinct.select("it", F.explode(block_keys("it.simhash")).alias("key"))
+    keyed = distinct.where(F.col("it.chars") >= min_chars).select("it", F.explode(block_keys("it.simhash")).alias("key"))
     # Every key's first line is its centre. Keys of a single line need no comparison.
     centres = stored(keyed.groupBy("key").agg(F.min("it").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n"), "line-keys")
     members = stored(keyed.join(small_side(centres, 1_000_000), "key"), "line-key-members")

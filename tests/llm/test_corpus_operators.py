@@ -132,6 +132,14 @@ def test_most_lines_with_one_changed_word_are_found(spark):
     assert found <= set(range(1000, 1040)) and len(found) >= 39
 
 
+def test_short_and_unspaced_lines_are_compared(spark):
+    """Copies of one word, of symbols and of Chinese text go."""
+    chinese = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏"
+    rows = [(1, f"Menu\n***\n{chinese}\npage 1\n \n"), (2, f"menu\n***\n{chinese}\npage 2\n \n")]
+    removed = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0, 1, 2]}
+
+
 def test_url_cascade_is_exact(spark):
     hosts = [f"h{k}.example.net" for k in range(3000)]
     rows = spark.createDataFrame([(h,) for h in [*hosts, None, ""]], "host string")
