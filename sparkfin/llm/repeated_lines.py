@@ -5,6 +5,10 @@ then gets a 64-bit SimHash in which similar lines differ in few bits. The hash i
 blocks: two lines that differ in at most three bits agree on at least two whole blocks, so lines
 are joined on every pair of blocks.
 
+One changed word flips many bits of a short line's hash. Lines are therefore also joined on their
+outer parts: some characters from the start and some from the end, three fifths of the line in all.
+Lines that differ in one stretch of up to a fifth of their length always agree on one such pair.
+
 Joined lines are compared letter by letter, and of every connected group only the first occurrence
 in the corpus is kept.
 """
@@ -71,6 +75,23 @@ def block_keys(simhash: str) -> Column:
     return F.array(*[F.lit(k << 32) + block[a] * (1 << 13) + block[b] for k, (a, b) in enumerate(combinations(range(5), 2))])
 
 
+def outer_keys(line: str) -> Column:
+    """Keys of a line's outer parts, all negative.
+
+    The parts' sizes follow from the line's length class. Each class reaches a quarter further than
+    the one before, and every line also has the keys of the next class, so lines of similar length
+    have a class in common.
+    """
+    keys = []
+    for step in (0, 1):
+        level = F.floor(F.log(F.length(line)) / F.log(F.lit(1.25))) + step
+        size = F.pow(F.lit(1.25), level)
+        for fifths in range(4):
+            start, end = (F.floor(size * (k / 5)).cast("int") for k in (fifths, 3 - fifths))
+            keys.append(F.xxhash64(F.lit(fifths), level, F.left(F.col(line), start), F.right(F.col(line), end)).bitwiseOR(F.lit(-(1 << 63))))
+    return F.array(*keys)
+
+
 def similar_lines(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of lines (a, b: doc_id and line_no) whose edit similarity reaches ``similarity``."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().select("line.*"), "wanted-lines")
@@ -87,9 +108,9 @@ def similar_lines(pairs: DataFrame, documents: DataFrame, similarity: float) ->
 
 
 def _close(x: str, y: str, similarity: float, max_bits: int) -> Column:
-    """Whether two lines may be similar, going by their SimHashes and lengths."""
+    """Whether two lines of a key may be similar, going by their lengths and, if it is one of SimHash blocks, their SimHashes."""
     shorter, longer = F.least(f"{x}.chars", f"{y}.chars"), F.greatest(f"{x}.chars", f"{y}.chars")
-    return (F.bit_count(F.col(f"{x}.simhash").bitwiseXOR(F.col(f"{y}.simhash"))) <= max_bits) & (shorter >= F.floor(longer * similarity))
+    return ((F.col("key") < 0) | (F.bit_count(F.col(f"{x}.simhash").bitwiseXOR(F.col(f"{y}.simhash"))) <= max_bits)) & (shorter >= F.floor(longer * similarity))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 10, max_bits: int = 12) -> DataFrame:
@@ -97,13 +118,18 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int
 
     Only documents with such lines are returned. Earlier means a smaller (doc_id, line number).
     Blank lines are never removed. Lines of fewer than ``min_chars`` characters go only if an earlier
-    line has the same words. Pairs whose SimHashes differ in more than ``max_bits`` bits are not compared. Rows that repeat a doc_id count as
+    line has the same words. Lines that differ in several places are compared if their SimHashes
+    differ in at most ``max_bits`` bits and agree on two blocks. Rows that repeat a doc_id count as
     one document.
     """
     lines = stored(simhashed_lines(documents), "lines")
     place = F.struct("doc_id", "line_no")
     distinct = stored(lines.groupBy("name", "name2").agg(F.min(F.struct(place.alias("line"), "simhash", "chars")).alias("it")), "different-lines")
-    keyed = distinct.where(F.col("it.chars") >= min_chars).select("it", F.explode(block_keys("it.simhash")).alias("key"))
+    outer = (_text_lines(documents, F.col("text").cast("string")).select("doc_id", "line_no", F.trim(_normal(F.col("line"))).alias("line"))
+             .where(F.length("line") >= min_chars).select(place.alias("place"), outer_keys("line").alias("outer")))
+    keyed = (distinct.where(F.col("it.chars") >= min_chars).join(outer, F.col("it.line") == F.col("place"))
+             .select("it", F.explode(F.array_distinct(F.concat(block_keys("it.simhash"), "outer"))).alias("key")))
+    keyed = stored(keyed, "keyed-lines")
     # Every key's first line is its centre. Keys of a single line need no comparison.
     centres = stored(keyed.groupBy("key").agg(F.min("it").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n"), "line-keys")
     members = stored(keyed.join(small_side(centres, 1_000_000), "key"), "line-key-members")

@@ -125,19 +125,25 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
 
 
 def test_most_lines_with_one_changed_word_are_found(spark):
-    """A hash of 64 bits misses some of them: here 1 of 40 long lines, the first."""
-    lines = [sentences(seed, 300) for seed in range(11, 51)]
-    rows = [*enumerate(lines), *((1000 + k, line[:-3] + "zzz") for k, line in enumerate(lines))]
+    """Forty made-up lines of each length; the new word takes up at most a fifth of its line."""
+    pick, rows, sizes = random.Random(5), [], (5, 8, 12, 20, 40, 300)
+    for n in sizes:
+        for k in range(40):
+            words = sentences(100 * n + k, n).split()
+            at = pick.choice([j for j, w in enumerate(words) if 5 * max(len(w), 3) <= len(" ".join(words))])
+            rows += [(1000 * n + k, " ".join(words)), (1_000_000 + 1000 * n + k, " ".join([*words[:at], "zzz", *words[at + 1:]]))]
     found = {r.doc_id for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found <= set(range(1000, 1040)) and len(found) >= 39
+    assert min(found) >= 1_000_000
+    for n in sizes:
+        assert sum(1_000_000 + 1000 * n + k in found for k in range(40)) >= 39
 
 
 def test_short_and_unspaced_lines_are_compared(spark):
-    """Copies of one word, of symbols and of Chinese text go."""
+    """Copies of one word, of symbols and of Chinese text go; so does a long Chinese line with one other character."""
     chinese = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏"
-    rows = [(1, f"Menu\n***\n{chinese}\npage 1\n \n"), (2, f"menu\n***\n{chinese}\npage 2\n \n")]
+    rows = [(1, f"Menu\n***\n{chinese}\npage 1\n \n"), (2, f"menu\n***\n{chinese}\npage 2\n \n"), (3, chinese.replace("日", "火"))]
     removed = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0, 1, 2]}
+    assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0, 1, 2], 3: [0]}
 
 
 def test_url_cascade_is_exact(spark):
