@@ -59,13 +59,13 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, row
 
 
-def order_keys(found: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """``KEYS`` keys per row, and a bit sketch in which similar rows differ in few bits."""
-    keys, sketch = np.zeros((rows, KEYS), np.uint64), np.zeros(rows, np.uint64)
+def order_keys(found: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """``KEYS`` keys per row."""
+    keys = np.zeros((rows, KEYS), np.uint64)
     first = np.searchsorted(row, np.arange(rows))
     full = np.flatnonzero(np.diff(np.append(first, len(row))))
     if not len(full):
-        return keys, sketch
+        return keys
     for k, seed in enumerate(_SEEDS):
         value = (found ^ seed) * np.uint64(0xFF51AFD7ED558CCD)
         value ^= value >> np.uint64(32)
@@ -78,32 +78,30 @@ def order_keys(found: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarra
             at = at[value[at] != _LAST]
             place[row[at], j], hashes[row[at], j] = at, value[at]
             value[at] = _LAST
-            if not j:
-                sketch |= ((least >> np.uint64(7)) & np.uint64(1)) << np.uint64(k)
         ordered = np.take_along_axis(hashes, place.argsort(1, kind="stable"), 1)
         key = np.full(rows, k + 1, np.uint64)
         for j in range(TAKEN):
             key = tx.mix(key * np.uint64(31) + ordered[:, j])
         keys[:, k] = key
-    return keys, sketch
+    return keys
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """Per document: two hashes that name its sequence of words, its word count, keys and sketch."""
+    """Per document: two hashes that name its sequence of words, its word count and keys."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in tx.pieces(batches):
             hashes, bounds = word_hashes(data, offsets)
-            keys, sketch = order_keys(*shingles(hashes, bounds), batch.num_rows)
+            keys = order_keys(*shingles(hashes, bounds), batch.num_rows)
             name = [tx.span_hash(tx.prefix_hashes(v), bounds[:-1], bounds[1:]).astype(np.int64)
                     for v in (hashes, tx.mix(hashes + np.uint64(1)))]
             ends = np.arange(0, keys.size + 1, KEYS, dtype=np.int32)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "words": pa.array(np.diff(bounds)), "name": pa.array(name[0]),
-                "name2": pa.array(name[1]), "sketch": pa.array(sketch.astype(np.int64)),
+                "name2": pa.array(name[1]),
                 "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().astype(np.int64)))})
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        sign, "doc_id long, words long, name long, name2 long, sketch long, keys array<long>")
+        sign, "doc_id long, words long, name long, name2 long, keys array<long>")
 
 
 def edit_distances(a: list[np.ndarray], b: list[np.ndarray], band: int) -> np.ndarray:
@@ -193,8 +191,8 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
     signed = stored(signatures(documents), "signatures")
     # Of equal texts, the smallest id stands for all.
     copies = signed.where("words > 0").groupBy("name", "name2").agg(
-        F.min("doc_id").alias("first"), F.min("words").alias("words"), F.min("sketch").alias("sketch"), F.min("keys").alias("keys"))
-    members = copies.select("first", "words", "sketch", F.explode("keys").alias("key"))
+        F.min("doc_id").alias("first"), F.min("words").alias("words"), F.min("keys").alias("keys"))
+    members = copies.select("first", "words", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("first").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(members.join(shared, "key"), "key-members")
     length_fits = lambda a, b: F.least(a, b) >= F.floor(threshold * F.greatest(a, b))
@@ -204,11 +202,10 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
     # What a key's smallest document did not bring together is compared pair by pair.
     placed = members.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn("group", F.coalesce("group", "first"))
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    placed = stored(placed.join(split, "key").select("key", "first", "centre", "group", "words", "sketch"), "split-keys")
+    placed = stored(placed.join(split, "key").select("key", "first", "centre", "group", "words"), "split-keys")
     x, y = placed.alias("x"), placed.alias("y")
     rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.first") < F.col("y.first")) & (F.col("x.group") != F.col("y.group"))
-                   & (F.col("x.first") != F.col("x.centre")) & length_fits(F.col("x.words"), F.col("y.words"))
-                   & (F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= KEYS // 3))
+                   & (F.col("x.first") != F.col("x.centre")) & length_fits(F.col("x.words"), F.col("y.words")))
             .select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct())
     more = stored(verified(rest, documents, threshold), "links")
     if not more.isEmpty():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkfin.llm import decontamination, language, packing, quality, toxicity, url_filter, vector_search
-from sparkfin.llm.near_duplicates import near_duplicate_groups
+from sparkfin.llm.near_duplicates import near_duplicate_groups, signatures
 from sparkfin.llm.repeated_lines import repeated_lines, without_repeated_lines
 from sparkfin.llm.repeated_passages import context_rows, crowded_anchors, repeated_spans, without_spans
 
@@ -41,6 +41,20 @@ def test_near_duplicates_group_edited_copies(documents):
     assert all(groups[k] == k for k in range(4, 11))
 
 
+def test_near_duplicates_are_linked_whatever_else_shares_their_key(spark):
+    """Made-up triples: a longer text with the smallest id, its beginning, and that with every tenth word changed."""
+    rows = []
+    for k in range(150):
+        words = sentences(k, 300).split()
+        edited = [f"new{j}" if j % 10 == 5 else w for j, w in enumerate(words)]
+        rows += [(3 * k, " ".join([*words, *sentences(7000 + k, 120).split()])), (3 * k + 1, " ".join(words)), (3 * k + 2, " ".join(edited))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = {r.doc_id: set(r["keys"]) for r in signatures(documents).collect()}
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(documents).collect()}
+    sharing = [k for k in range(1, 450, 3) if keys[k] & keys[k + 1]]
+    assert len(sharing) > 50 and all(groups[k] == groups[k + 1] for k in sharing)
+
+
 def assert_passages_match_brute_force(documents):
     kept = {r.doc_id: bytes(r.kept) for r in without_spans(documents, repeated_spans(documents)).collect()}
     first: dict[bytes, int] = {}
