@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from sparkfin.llm import decontamination, language, packing, quality, toxicity, url_filter, vector_search
 from sparkfin.llm import repeated_lines as line_repeats
+from sparkfin.llm.byte_tokens import read_definition
 from sparkfin.llm.near_duplicates import near_duplicate_groups
+from sparkfin.llm.online_packing import byte_pieces, pack_online
 from sparkfin.llm.repeated_passages import repeated_spans, without_spans
 from sparkfin.llm.shipping import ship_package
 from sparkfin.llm.store import stored
+from sparkfin.llm.vector_codes import compress_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,3 +119,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = table(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight codes, with its error and that of all vectors of its label."""
+    codes, books = compress_vectors(table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.listed())).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("of")))
+            .select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def online_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as byte-level tokens, packed as they arrive into sequences of 2048 tokens."""
+    return pack_online(byte_pieces(table(spark, data_dir, "documents"), read_definition("byte_bpe_50k.json", tokenizer_dir)))
