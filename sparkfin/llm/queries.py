@@ -16,6 +16,7 @@ from sparkfin.llm.online_packing import byte_pieces, pack_online
 from sparkfin.llm.repeated_passages import repeated_spans, without_spans
 from sparkfin.llm.shipping import ship_package
 from sparkfin.llm.store import stored
+from sparkfin.llm.token_alignment import align_tokens
 from sparkfin.llm.vector_codes import compress_vectors
 
 
@@ -133,3 +134,9 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as byte-level tokens, packed as they arrive into sequences of 2048 tokens."""
     return pack_online(byte_pieces(table(spark, data_dir, "documents"), read_definition("byte_bpe_50k.json", tokenizer_dir)))
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level tokens of every document align with its pieces, by corpus-wide counts of linked ids."""
+    return align_tokens(table(spark, data_dir, "documents"), read_definition("byte_bpe_50k.json", tokenizer_dir),
+                        read_definition("piece_bpe_32k.model", tokenizer_dir))[0]
