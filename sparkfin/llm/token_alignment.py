@@ -45,34 +45,46 @@ def piece_tokenizer(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor,
     return _pieces[hash(model)]
 
 
-def token_table(ids: pa.ListArray, spelled: pa.Array) -> pa.Table:
-    """All tokens in order: their document, id and the byte of the document where they end."""
-    token, doc = pc.list_flatten(ids), pc.list_parent_indices(ids)
-    ends = pc.cumulative_sum(pc.binary_length(spelled).take(token).cast(pa.int64()))
-    closed = np.append(0, ends.to_numpy())[ids.offsets.to_numpy()]  # running sum where each document starts
-    return pa.table({"doc": doc.cast(pa.int64()), "end": pc.subtract(ends, pa.array(closed[:-1]).take(doc)),
-                     "id": token.cast(pa.int64()), "at": pa.array(np.arange(len(token)))})
+def token_table(ids: pa.ListArray, lengths: pa.Array, longest: int) -> pa.Table:
+    """All tokens in order: their document, id and a key made of the document and the byte of it where they end.
+
+    No document has more than ``longest`` bytes.
+    """
+    token, doc = pc.list_flatten(ids), pc.list_parent_indices(ids).cast(pa.int64())
+    ends = pc.cumulative_sum(lengths.take(token))
+    before = np.append(0, ends.to_numpy())[ids.offsets.to_numpy()[:-1]]  # the running sum where each document starts
+    within = pc.subtract(ends, pa.array(before).take(doc))
+    return pa.table({"end": pc.add(pc.multiply(doc, longest + 1), within), "doc": doc, "id": token, "at": pa.array(np.arange(len(token), dtype=np.int32))})
 
 
 def common_ends(a: pa.Table, b: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``a`` and of ``b`` that end at the same byte of the same document, in order."""
-    both = a.select(["doc", "end", "at"]).join(b.select(["doc", "end", "at"]), ["doc", "end"], join_type="inner",
-                                               right_suffix="_b", use_threads=False)
+    both = a.select(["end", "at"]).join(b.select(["end", "at"]), "end", join_type="inner", right_suffix="_b", use_threads=False)
     return np.sort(both["at"].to_numpy()), np.sort(both["at_b"].to_numpy())
 
 
-def linked_pairs(a: pa.Table, b: pa.Table, group_a: np.ndarray, group_b: np.ndarray) -> pa.Table:
-    """doc, a, b and the number of links of every id pair linked in a document.
+def linked_pairs(a: pa.Table, b: pa.Table, last_a: np.ndarray, last_b: np.ndarray, n_a: int, n_b: int) -> pa.Table:
+    """key and links: how often each pair of ids is linked in a document, given the last token of every group.
 
-    Ids are counted within a group before they are paired, so a group that repeats few ids stays small.
+    The key is (document * n_a + id of ``a``) * n_b + id of ``b``, for vocabularies of ``n_a`` and ``n_b`` ids.
     """
-    sides = []
-    for tokens, group in ((a, group_a), (b, group_b)):
-        keyed = pa.table({"group": group, "doc": tokens["doc"], "id": tokens["id"]})
-        sides.append(keyed.group_by(["group", "doc", "id"], use_threads=False).aggregate([([], "count_all")]))
-    pairs = sides[0].join(sides[1].drop_columns("doc"), "group", join_type="inner", right_suffix="_b", use_threads=False)
-    pairs = pa.table({"doc": pairs["doc"], "a": pairs["id"], "b": pairs["id_b"], "links": pc.multiply(pairs["count_all"], pairs["count_all_b"])})
-    return pairs.group_by(["doc", "a", "b"], use_threads=False).aggregate([("links", "sum")]).rename_columns(["doc", "a", "b", "links"])
+    size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+    ids_a = (a["doc"].to_numpy() * n_a + a["id"].to_numpy()) * n_b
+    ids_b = b["id"].to_numpy().astype(np.int64)
+    # One token on a side: as many pairs as tokens on the other.
+    single = (size_a == 1) | (size_b == 1)
+    in_a, in_b = np.repeat(single, size_a), np.repeat(single, size_b)
+    keys = [np.repeat(ids_a[in_a], np.repeat(np.where(size_a == 1, size_b, 1)[single], size_a[single]))
+            + np.repeat(ids_b[in_b], np.repeat(np.where(size_b == 1, size_a, 1)[single], size_b[single]))]
+    # Several on both: equal ids are counted before they are paired, so a long group of few ids stays small.
+    sides = [pa.table({"group": np.repeat(np.arange(len(single)), size)[~inside], "id": ids[~inside]})
+             .group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")])
+             for size, inside, ids in ((size_a, in_a, ids_a), (size_b, in_b, ids_b))]
+    many = sides[0].join(sides[1], "group", join_type="inner", right_suffix="_b", use_threads=False)
+    keys.append(pc.add(many["id"], many["id_b"]).to_numpy())
+    links = [np.ones(len(keys[0]), np.int64), pc.multiply(many["count_all"], many["count_all_b"]).to_numpy()]
+    found = pa.table({"key": np.concatenate(keys), "links": np.concatenate(links)})
+    return found.group_by("key", use_threads=False).aggregate([("links", "sum")]).rename_columns(["key", "links"])
 
 
 def written_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, first: np.ndarray) -> list[bytes]:
@@ -81,53 +93,54 @@ def written_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.
     ``first`` is the number of each document's first group, closed by the number of all groups.
     """
     size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+    ids, sign = np.empty(len(a) + len(b), np.int32), np.full(len(a) + len(b), ord(","), np.uint8)
     place_a = np.arange(len(a)) + np.repeat(np.cumsum(size_b) - size_b, size_a)
     place_b = np.arange(len(b)) + np.repeat(np.cumsum(size_a), size_b)
-    ids, sign = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
     ids[place_a], ids[place_b] = a, b
     sign[place_a[last_a - size_a + 1]], sign[place_b[last_b - size_b + 1]] = ord(";"), ord("|")
-    # One line per token: the sign before it and its digits, right-aligned; then the empty places go.
-    powers = 10 ** np.arange(len(str(ids.max(initial=0))) - 1, -1, -1)
-    letters = np.concatenate([sign[:, None], ids[:, None] // powers % 10 + 48], 1).astype(np.uint8)
-    used = np.concatenate([np.ones((len(ids), 1), bool), (ids[:, None] >= powers) | (powers == 1)], 1)
-    line = letters[used].tobytes()
-    ends = np.append(0, np.cumsum(used.sum(1)))[np.append(0, np.cumsum(size_a + size_b))[first]].tolist()
+    # One line per token: the sign before it and its digits, right-aligned after zeros; then the zeros go.
+    known = np.arange(ids.max(initial=0) + 1)
+    powers = 10 ** np.arange(len(str(known[-1])) - 1, -1, -1)
+    digits = np.where((known[:, None] >= powers) | (powers == 1), known[:, None] // powers % 10 + ord("0"), 0).astype(np.uint8)
+    letters = np.concatenate([sign[:, None], digits[ids]], 1)
+    ends = np.append(0, np.cumsum(np.count_nonzero(letters, axis=1)))[np.append(0, np.cumsum(size_a + size_b))[first]].tolist()
+    line = letters[letters > 0].tobytes()
     return [line[x + 1:y] for x, y in zip(ends, ends[1:])]
 
 
 def align_chunk(ids: pa.Array, texts: list[str], byte_level, piece_level) -> dict:
     """One chunk's row: per document its figures and links, and the number of documents of every linked pair."""
     pieces, piece_bytes = piece_level
-    spelled_a, spelled_b = pa.array(byte_level.spelled, pa.binary()), pa.array(piece_bytes, pa.binary())
-    tokens_a = pa.array([byte_level.encode(" " + t) if t else [] for t in texts], pa.list_(pa.int32()))
-    tokens_b = pa.array([pieces.encode(t) if t else [] for t in texts], pa.list_(pa.int32()))
     # Keep only texts that both sides give back byte for byte.
-    wanted = pa.array([(" " + t).encode() if t else b"" for t in texts], pa.binary())
-    whole = np.ones(len(texts), bool)
-    for tokens, spelled in ((tokens_a, spelled_a), (tokens_b, spelled_b)):
-        lists = pa.ListArray.from_arrays(tokens.offsets, spelled.take(tokens.flatten()))
-        whole &= pc.equal(pc.binary_join(lists, b""), wanted).to_numpy(zero_copy_only=False)
-    none = pa.array([[]] * len(texts), tokens_a.type)
-    tokens_a, tokens_b = (pc.if_else(pa.array(whole), t, none) for t in (tokens_a, tokens_b))
-
-    a, b = token_table(tokens_a, spelled_a), token_table(tokens_b, spelled_b)
+    wanted, whole, sides = pa.array([(" " + t).encode() if t else b"" for t in texts], pa.binary()), np.ones(len(texts), bool), []
+    for spelled, encode in ((byte_level.spelled, lambda t: byte_level.encode(" " + t)), (piece_bytes, pieces.encode)):
+        spelled = pa.array(spelled, pa.binary())
+        tokens = pa.array([encode(t) if t else [] for t in texts], pa.list_(pa.int32()))
+        joined = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, spelled.take(tokens.flatten())), b"")
+        whole &= pc.equal(joined, wanted).to_numpy(zero_copy_only=False)
+        sides.append((tokens, pc.binary_length(spelled).cast(pa.int64())))
+    if not whole.all():
+        sides = [(pc.if_else(pa.array(whole), tokens, pa.array([[]] * len(texts), tokens.type)), lengths) for tokens, lengths in sides]
+
+    longest, n_a, n_b = pc.max(pc.binary_length(wanted)).as_py(), len(sides[0][1]), len(sides[1][1])
+    a, b = (token_table(tokens, lengths, longest) for tokens, lengths in sides)
     last_a, last_b = common_ends(a, b)
-    group_a, group_b = np.searchsorted(last_a, np.arange(len(a))), np.searchsorted(last_b, np.arange(len(b)))
-    doc = a["doc"].to_numpy()[last_a]
-    first = np.searchsorted(doc, np.arange(len(texts) + 1))
-    links = np.append(0, np.cumsum(np.diff(last_a, prepend=-1) * np.diff(last_b, prepend=-1)))
+    first = np.searchsorted(a["doc"].to_numpy()[last_a], np.arange(len(texts) + 1))
+    links = np.append(0, np.cumsum(np.diff(last_a, prepend=-1).astype(np.int64) * np.diff(last_b, prepend=-1)))
     groups = written_groups(a["id"].to_numpy(), b["id"].to_numpy(), last_a, last_b, first)
 
-    found = linked_pairs(a, b, group_a, group_b)
-    pairs = found.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-    pairs = pairs.append_column("pair", pa.array(np.arange(len(pairs))))
-    found = found.join(pairs.select(["a", "b", "pair"]), ["a", "b"], use_threads=False).sort_by([("doc", "ascending"), ("pair", "ascending")])
-    n_pairs = np.bincount(found["doc"].to_numpy(), minlength=len(texts))
-    return {"doc_ids": ids, "n_a": pc.list_value_length(tokens_a), "n_b": pc.list_value_length(tokens_b), "n_groups": np.diff(first),
+    found = linked_pairs(a, b, last_a, last_b, n_a, n_b)
+    doc, pair = np.divmod(found["key"].to_numpy(), n_a * n_b)
+    found = found.append_column("pair", pa.array(pair))
+    pairs = found.group_by("pair", use_threads=False).aggregate([([], "count_all")])
+    place = pc.index_in(found["pair"], pairs["pair"]).to_numpy()
+    order = np.argsort(doc << 32 | place)
+    pair_a, pair_b = np.divmod(pairs["pair"].to_numpy(), n_b)
+    return {"doc_ids": ids, "n_a": pc.list_value_length(sides[0][0]), "n_b": pc.list_value_length(sides[1][0]), "n_groups": np.diff(first),
             "n_links": np.diff(links[first]), "groups_sha256": [hashlib.sha256(g).hexdigest() if g else "" for g in groups],
-            "n_pairs": n_pairs, "links": packed_links(found["pair"].to_numpy(), found["links"].to_numpy()),
-            "pairs": pa.StructArray.from_arrays([pairs["a"].combine_chunks().cast(pa.int32()), pairs["b"].combine_chunks().cast(pa.int32()),
-                                                 pairs["count_all"].combine_chunks().cast(pa.int32())], ["a", "b", "documents"])}
+            "n_pairs": np.bincount(doc, minlength=len(texts)), "links": packed_links(place[order], found["links"].to_numpy()[order]),
+            "pairs": pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (pair_a, pair_b, pairs["count_all"].to_numpy())],
+                                                ["a", "b", "documents"])}
 
 
 def packed_links(pair: np.ndarray, links: np.ndarray) -> bytes:
