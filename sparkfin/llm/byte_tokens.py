@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -35,19 +34,18 @@ class ByteTokenizer:
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in special}
-        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.allowed = "all" if specials else set()
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special if specials else {})
         self.plain = Tokenizer.from_str(definition.decode())
         self.plain.encode_special_tokens = not specials
         spelled = {k: token for token, k in ranks.items()} | {k: token.encode() for token, k in special.items()}
         #: The bytes of every id.
         self.spelled = [spelled.get(k, b"") for k in range(max(spelled) + 1)]
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         try:
-            return self.fast.encode_to_numpy(text, allowed_special=self.allowed, disallowed_special=())
+            return self.fast.encode(text, allowed_special="all") if self.fast.special_tokens_set else self.fast.encode_ordinary(text)
         except ValueError:  # blank runs of about a million characters are too long for its pattern matcher
-            return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
+            return self.plain.encode(text, add_special_tokens=False).ids
 
 
 _tokenizers: dict[tuple[int, bool], ByteTokenizer] = {}

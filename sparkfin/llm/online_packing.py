@@ -18,6 +18,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -85,7 +86,7 @@ def byte_pieces(documents: DataFrame, definition: bytes, length: int = 2048, end
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = tokenizer.encode(text.as_py() or "").astype("<u4").tobytes() + end_id.to_bytes(4, "little")
+                ids = np.array([*tokenizer.encode(text.as_py() or ""), end_id], "<u4").tobytes()
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % length + 1, n + 1, length)]
                 rows += [(doc, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

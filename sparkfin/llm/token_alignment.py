@@ -15,7 +15,9 @@ empty result; other columns of the documents are not read.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ from sparkfin.llm.store import stored
 _CHUNK = """chunk long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,
     groups_sha256 array<string>, n_pairs array<int>, links binary, pairs array<struct<a: int, b: int, documents: int>>"""
 
+#: A single space inside a text. Neither tokenizer merges across the place before it, so both can work word by word.
+_GAP = re.compile(r"(?<=\S) (?=\S)")
+
 _pieces: dict[int, tuple[sentencepiece.SentencePieceProcessor, list[bytes]]] = {}
 
 
@@ -41,10 +46,24 @@ def piece_tokenizer(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor,
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [loaded.id_to_piece(k) for k in range(loaded.get_piece_size())]
         spelled = [bytes([int(n[3:5], 16)]) if loaded.is_byte(k) else n.replace("▁", " ").encode() for k, n in enumerate(names)]
+        if any("▁" in n.lstrip("▁") for n in names):
+            raise ValueError("pieces that go on after a space cannot be encoded word by word")
         _pieces[hash(model)] = loaded, spelled
     return _pieces[hash(model)]
 
 
+def word_lists(texts: list[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of all texts, each without the space before it, and where each text's words start."""
+    words = [_GAP.split(t) if t else [] for t in texts]
+    return pa.array(chain.from_iterable(words), pa.string()).dictionary_encode(), np.append(0, np.cumsum([len(w) for w in words]))
+
+
+def token_lists(words: pa.DictionaryArray, starts: np.ndarray, encode: Callable[[list[str]], list]) -> pa.ListArray:
+    """Every text's token ids; each different word is encoded once."""
+    tokens = pa.array(encode(words.dictionary.to_pylist()), pa.list_(pa.int32())).take(words.indices)
+    return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(starts)), tokens.flatten())
+
+
 def token_table(ids: pa.ListArray, lengths: pa.Array, longest: int) -> pa.Table:
     """All tokens in order: their document, id and a key made of the document and the byte of it where they end.
 
@@ -113,9 +132,11 @@ def align_chunk(ids: pa.Array, texts: list[str], byte_level, piece_level) -> dic
     pieces, piece_bytes = piece_level
     # Keep only texts that both sides give back byte for byte.
     wanted, whole, sides = pa.array([(" " + t).encode() if t else b"" for t in texts], pa.binary()), np.ones(len(texts), bool), []
-    for spelled, encode in ((byte_level.spelled, lambda t: byte_level.encode(" " + t)), (piece_bytes, pieces.encode)):
+    words, starts = word_lists(texts)
+    for spelled, encode in ((byte_level.spelled, lambda found: [byte_level.encode(" " + w) for w in found]),
+                            (piece_bytes, lambda found: pieces.encode(found, num_threads=1))):
         spelled = pa.array(spelled, pa.binary())
-        tokens = pa.array([encode(t) if t else [] for t in texts], pa.list_(pa.int32()))
+        tokens = token_lists(words, starts, encode)
         joined = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, spelled.take(tokens.flatten())), b"")
         whole &= pc.equal(joined, wanted).to_numpy(zero_copy_only=False)
         sides.append((tokens, pc.binary_length(spelled).cast(pa.int64())))
