@@ -89,27 +89,26 @@ class ContextTree:
 class Costs:
     """Code lengths of byte strings under all languages, computed once per string and then looked up."""
 
-    def __init__(self, trees: list[ContextTree]):
+    def __init__(self, trees: list[ContextTree], entries: int = COST_ENTRIES):
         self.trees = trees
-        self.shift = np.uint64(64 - int(np.log2(COST_ENTRIES // max(len(trees), 1))))
+        self.shift = np.uint64(64 - int(np.log2(max(entries // max(len(trees), 1), 2))))
         size = 1 << (64 - int(self.shift))
         self.known = np.full(size, np.iinfo(np.uint64).max, np.uint64)
         self.bits = np.zeros((size, len(trees)), np.float32)
 
+    def slots(self, packed: np.ndarray) -> np.ndarray:
+        return (packed * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
     def of(self, packed: np.ndarray) -> np.ndarray:
-        slot = (packed * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
-        new = np.unique(packed[self.known[slot] != packed])
-        if len(new):
-            at = (new * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+        slot = self.slots(packed)
+        out, missing = self.bits[slot], np.flatnonzero(self.known[slot] != packed)
+        if len(missing):
+            new, at = np.unique(packed[missing], return_inverse=True)
             bits = np.column_stack([tree.bits(new) for tree in self.trees]).astype(np.float32)
-            self.known[at], self.bits[at] = new, bits
-            lost = self.known[at] != new  # another new string took the slot
-            self.known[at[lost]] = np.iinfo(np.uint64).max
-            out = self.bits[slot]
-            missing = np.flatnonzero(self.known[slot] != packed)
-            out[missing] = bits[np.searchsorted(new, packed[missing])] if len(missing) else 0
-            return out
-        return self.bits[slot]
+            out[missing] = bits[at]
+            place, first = np.unique(self.slots(new), return_index=True)  # one string a slot; it may push out another
+            self.known[place], self.bits[place] = new[first], bits[first]
+        return out
 
 
 def fit_languages(documents: DataFrame, max_documents: int = 1000) -> dict[str, ContextTree]:
