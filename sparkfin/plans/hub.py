@@ -7,6 +7,7 @@ query the stored copy, as a user of the hub would.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,4 +267,22 @@ def department_rollup(spark: SparkSession, data_dir: str, dataset_id: str = GL)
     rows = stored_dataset(spark, data_dir, dataset_id)
     rules = read_table(spark, data_dir, "dept_rules").filter(F.col("dataset_id") == dataset_id)
     nodes = read_table(spark, data_dir, "dept_nodes")
-    return hier.department_rollup(rows, nodes, rules, ["_import_id", "_row_no"], "amount")
+    return hier.department_rollup(rows, nodes, rules)
+
+
+def dataset_rollup_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset rolled up the departments per period: rows and the sum of each numeric field."""
+    rec, maps = records(spark, data_dir), _maps(spark, data_dir)
+    rules, nodes = read_table(spark, data_dir, "dept_rules"), read_table(spark, data_dir, "dept_nodes")
+    pairs = hier.descendants(nodes)
+    parts = [spark.createDataFrame([], "dataset_id string, department_id string, period string, field string, row_count bigint, total double")]
+    types = ds.mapping_tables(maps)[1]
+    for (dataset_id,) in rec.select("dataset_id").distinct().orderBy("dataset_id").collect():
+        rows = _replayed(rec, maps, dataset_id)
+        numbers = sorted(f for f, t in types.get(dataset_id, {}).items() if t in ("number", "currency"))
+        rows = rows.withColumns({f: F.lit(None).cast("double") for f in numbers if f not in rows.columns})
+        totals = hier.subtree_totals(rows, nodes, rules.filter(F.col("dataset_id") == dataset_id), numbers, "_period", pairs)
+        fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"`{f}`").cast("double").alias("total")) for f in numbers])
+        if numbers:
+            parts.append(totals.select(F.lit(dataset_id).alias("dataset_id"), "department_id", "period", "row_count", F.inline(fields)))
+    return reduce(DataFrame.unionByName, parts)

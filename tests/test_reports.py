@@ -78,7 +78,7 @@ def test_rollup_counts_each_row_once_per_department(spark):
     rows = spark.createDataFrame([(1, "EMEA", "GB", Decimal(10)), (2, "EMEA", "DE", Decimal(5)),
                                   (3, "AMER", "US", Decimal(1)), (4, "emea", "GB", Decimal(2))],
                                  "rid bigint, region string, country string, amount decimal(18,2)")
-    got = {r[0]: (r[1], r[2]) for r in hierarchy.department_rollup(rows, nodes, rules, ["rid"]).collect()}
+    got = {r[0]: (r[1], r[2]) for r in hierarchy.department_rollup(rows, nodes, rules).collect()}
     assert got["p"] == (3, Decimal("17.00"))
     assert got["k"] == (2, Decimal("12.00"))
     assert got["z"] == (4, Decimal("18.00"))
