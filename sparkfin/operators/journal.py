@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfin.functions.periods import to_date
+from sparkfin.functions.periods import add_months, to_date
 
 CASH = "1000"
 RECEIVABLES = "1100"
@@ -53,9 +53,15 @@ def account_code() -> Column:
     return F.regexp_extract(F.col("account"), r"^\s*(\d+)", 1)
 
 
-def journal_lines(gl: DataFrame) -> DataFrame:
-    """Distinct journal lines with their account code."""
-    return gl.dropDuplicates(["entry_id", "line_no"]).withColumn("code", account_code())
+def journal_lines(gl: DataFrame, code: str | None = None) -> DataFrame:
+    """Distinct journal lines with their account code, of one code if given.
+
+    Repeated lines are copies, so lines of other accounts go before the shuffle that finds repeats.
+    """
+    lines = gl.withColumn("code", account_code())
+    if code is not None:
+        lines = lines.filter(F.col("code") == code)
+    return lines.dropDuplicates(["entry_id", "line_no"])
 
 
 def entry_balances(lines: DataFrame) -> DataFrame:
@@ -93,20 +99,58 @@ def _bucket_case(days: Column, buckets) -> list[tuple[str, Column]]:
 def receivables_aging(gl: DataFrame, as_of) -> DataFrame:
     """Open receivable balance per customer by invoice age, oldest invoices settled first."""
     as_of = to_date(as_of)
-    lines = journal_lines(gl.filter(F.col("posted") <= F.lit(as_of))).filter(
-        (F.col("code") == RECEIVABLES) & F.col("party_id").isNotNull())
+    lines = journal_lines(gl.filter((F.col("posted") <= F.lit(as_of)) & F.col("party_id").isNotNull()), RECEIVABLES)
     age = F.datediff(F.lit(as_of), F.col("posted"))
     cases = _bucket_case(age, RECEIVABLE_BUCKETS)
     sums = [dec(F.coalesce(F.sum(F.when(c & (F.col("amount") > 0), F.col("amount"))), zero())).alias(f"s_{n}")
             for n, c in cases]
     per = lines.groupBy("party_id").agg(dec(F.sum("amount")).alias("balance"), *sums).filter(F.col("balance") != 0)
-    # Newest-first allocation: buckets are in age order, so each takes what the younger ones left.
-    cols, left = [], F.greatest(F.col("balance"), zero())
-    for n, _ in cases:
-        part = F.least(left, F.col(f"s_{n}"))
-        cols.append(dec(part).alias(n))
-        left = left - part
-    return per.select("party_id", "balance", *cols)
+    parts = newest_first(F.col("balance"), [F.col(f"s_{n}") for n, _ in cases])
+    return per.select("party_id", "balance", *[part.alias(n) for part, (n, _) in zip(parts, cases)])
+
+
+def newest_first(balance: Column, invoiced: list[Column]) -> list[Column]:
+    """The open part of each age bucket, youngest first: each takes what the younger ones left of the balance."""
+    parts, left = [], F.greatest(balance, zero())
+    for bucket in invoiced:
+        parts.append(dec(F.least(left, bucket)))
+        left = left - parts[-1]
+    return parts
+
+
+def receivables_summary(gl: DataFrame, as_of, months: int = 6) -> DataFrame:
+    """Open receivables, their age and days sales outstanding at each of ``months`` month ends up to ``as_of``.
+
+    One aggregation per customer holds the sums of all dates, so the journal is read and shuffled once.
+    """
+    last = to_date(as_of)
+    ends = [add_months(last.replace(day=1), 1 - k) - dt.timedelta(days=1) for k in reversed(range(months))]
+    lines = journal_lines(gl.filter(F.col("posted") <= F.lit(ends[-1])), RECEIVABLES)
+
+    def total(condition: Column) -> Column:
+        return dec(F.coalesce(F.sum(F.when(condition, F.col("amount"))), zero()))
+
+    invoice, posted, sums = F.col("amount") > 0, F.col("posted"), []
+    for i, end in enumerate(ends):
+        age = F.datediff(F.lit(end), posted)
+        sums += [total(age >= 0).alias(f"balance_{i}"), total(invoice & age.between(0, 89)).alias(f"invoiced_{i}")]
+        sums += [total(invoice & (age >= 0) & case).alias(f"{n}_{i}") for n, case in _bucket_case(age, RECEIVABLE_BUCKETS)]
+    per = lines.groupBy("party_id").agg(*sums)
+
+    names, rows = [n for n, _, _ in RECEIVABLE_BUCKETS], []
+    for i, end in enumerate(ends):
+        # Lines without a customer count as invoiced but belong to no balance.
+        balance = F.when(F.col("party_id").isNotNull(), F.col(f"balance_{i}")).otherwise(zero())
+        parts = newest_first(balance, [F.col(f"{n}_{i}") for n in names])
+        figures = {"open_balance": F.greatest(balance, zero()), "credit_balance": F.least(balance, zero()), **dict(zip(names, parts)),
+                   "invoiced": F.col(f"invoiced_{i}")}
+        rows.append(F.struct(F.lit(end).alias("month_end"), F.count_if(balance > 0).alias("customers"),
+                             *[dec(F.coalesce(F.sum(v), zero())).alias(n) for n, v in figures.items()]))
+    out = per.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    open_balance = F.col("open_balance").cast("double")
+    shares = [F.when(F.col("open_balance") != 0, F.col(n).cast("double") / open_balance * 100).alias("pct_" + n.lstrip("d")) for n in names]
+    dso = F.when(F.col("invoiced") != 0, open_balance / F.col("invoiced").cast("double") * 90)
+    return out.select("month_end", "customers", "open_balance", "credit_balance", *names, *shares, dso.alias("dso"))
 
 
 def payables_aging(gl: DataFrame, as_of) -> DataFrame:
@@ -117,8 +161,7 @@ def payables_aging(gl: DataFrame, as_of) -> DataFrame:
     these day totals and once for the bills themselves.
     """
     as_of = to_date(as_of)
-    lines = journal_lines(gl.filter(F.col("posted") <= F.lit(as_of))).filter(
-        (F.col("code") == PAYABLES) & F.col("party_id").isNotNull())
+    lines = journal_lines(gl.filter((F.col("posted") <= F.lit(as_of)) & F.col("party_id").isNotNull()), PAYABLES)
     days = lines.groupBy("party_id", "posted").agg(
         F.sum("amount").alias("day_net"),
         F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero()).alias("day_bills"))
@@ -167,13 +210,54 @@ def balance_sheet(gl: DataFrame, date_1, date_2) -> DataFrame:
                     dec(F.col("raw_2") * sign).alias("balance_2"))
 
 
-def cash_lines(lines: DataFrame) -> DataFrame:
-    return lines.filter(F.col("code") == CASH)
+def balance_sheet_summary(gl: DataFrame, dates) -> DataFrame:
+    """Subtotals, current ratio and the balance check at each of the given dates, in one pass.
+
+    Short-term items are those with codes below 1500 (assets) and 2500 (liabilities).
+    """
+    dates = [to_date(d) for d in dates]
+    lines = journal_lines(gl.filter(F.col("posted") <= F.lit(max(dates))))
+    section, code = F.lower("section"), F.col("code").try_cast("int")
+    asset, liability = section == "asset", section == "liability"
+    short_asset = asset & F.coalesce(code.between(1000, 1499), F.lit(False))
+    short_liability = liability & F.coalesce(code.between(2000, 2499), F.lit(False))
+    figures = {"cash": (F.col("code") == CASH, 1), "current_assets": (short_asset, 1), "non_current_assets": (asset & ~short_asset, 1),
+               "current_liabilities": (short_liability, -1), "long_term_liabilities": (liability & ~short_liability, -1),
+               "equity": (section.isin("equity", "income", "expense"), -1)}
+    rows = [F.struct(F.lit(d).alias("as_of"), *[
+        dec(F.coalesce(F.sum(F.when(which & (F.col("posted") <= F.lit(d)), F.col("amount") * sign)), zero())).alias(n)
+        for n, (which, sign) in figures.items()]) for d in dates]
+    out = lines.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    out = out.withColumns({"total_assets": dec(F.col("current_assets") + F.col("non_current_assets")),
+                           "total_liabilities": dec(F.col("current_liabilities") + F.col("long_term_liabilities"))})
+    out = out.withColumn("difference", dec(F.col("total_assets") - F.col("total_liabilities") - F.col("equity")))
+    ratio = F.when(F.col("current_liabilities") != 0, F.col("current_assets").cast("double") / F.col("current_liabilities").cast("double"))
+    return out.select("as_of", "cash", "current_assets", "non_current_assets", "total_assets", "current_liabilities",
+                      "long_term_liabilities", "total_liabilities", "equity", "difference",
+                      (F.col("difference") == 0).alias("balanced"), ratio.alias("current_ratio"))
+
+
+def trial_balance(gl: DataFrame, from_date, to_date_) -> DataFrame:
+    """Opening balance, debits, credits and closing balance of every account; amounts are debit positive."""
+    first, last = F.lit(to_date(from_date)), F.lit(to_date(to_date_))
+    amount, inside = F.col("amount"), F.col("posted") >= first
+
+    def total(condition: Column, value: Column) -> Column:
+        return dec(F.coalesce(F.sum(F.when(condition, value)), zero()))
+
+    return (journal_lines(gl.filter(F.col("posted") <= last)).groupBy("account", "section")
+            .agg(total(~inside, amount).alias("opening"), total(inside & (amount > 0), amount).alias("debits"),
+                 total(inside & (amount < 0), -amount).alias("credits"))
+            .withColumn("closing", dec(F.col("opening") + F.col("debits") - F.col("credits"))))
+
+
+def cash_lines(gl: DataFrame) -> DataFrame:
+    return journal_lines(gl, CASH)
 
 
 def cash_flow_direct(gl: DataFrame) -> DataFrame:
     """Cash receipts and payments by month and activity, with opening and closing cash."""
-    cash = cash_lines(journal_lines(gl)).withColumn("month", F.trunc("posted", "month")).withColumn(
+    cash = cash_lines(gl).withColumn("month", F.trunc("posted", "month")).withColumn(
         "activity", F.coalesce(F.col("activity"), F.lit("unclassified")))
     g = cash.groupBy("month", "activity").agg(
         dec(F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero())).alias("receipts"),
@@ -196,7 +280,7 @@ def cash_13_week(gl: DataFrame, start, min_cash: float = 0.0, weeks: int = 13) -
     """
     start = to_date(start)
     end = start + dt.timedelta(days=7 * weeks)
-    cash = cash_lines(journal_lines(gl.filter(F.col("posted") < F.lit(end))))
+    cash = cash_lines(gl.filter(F.col("posted") < F.lit(end)))
     week = F.when(F.col("posted") < F.lit(start), F.lit(0)).otherwise(
         (F.floor(F.datediff(F.col("posted"), F.lit(start)) / 7) + 1).cast("int"))
     flows = cash.groupBy(week.alias("week")).agg(
@@ -251,7 +335,7 @@ def cash_flow_indirect(lines: DataFrame) -> DataFrame:
 
 def cash_reconciliation(lines: DataFrame) -> DataFrame:
     """Direct cash flow per month and section against the indirect method, with the variance."""
-    direct = (cash_lines(lines).withColumn("month", F.trunc("posted", "month"))
+    direct = (lines.filter(F.col("code") == CASH).withColumn("month", F.trunc("posted", "month"))
               .withColumn("section", F.coalesce(F.col("activity"), F.lit("unclassified")))
               .groupBy("month", "section").agg(dec(F.sum("amount")).alias("direct")))
     indirect = (cash_flow_indirect(lines).filter(F.col("line").isin("operating", "investing", "financing"))

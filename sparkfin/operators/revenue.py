@@ -433,3 +433,30 @@ def revenue_concentration(revenue: DataFrame) -> DataFrame:
         (total / F.col("paying_accounts")).alias("arpa"),
         (F.col("largest").cast("double") / total * 100.0).alias("largest_share_pct"),
         (F.col("sum_sq") / (total * total) * 10000.0).alias("hhi"))
+
+
+def revenue_cohorts(revenue: DataFrame) -> DataFrame:
+    """Accounts by the month they first paid: who still pays, and how much revenue is left, in each later month."""
+    per = revenue_rows(revenue).groupBy(USER, F.col("rev_month").alias("month")).agg(F.sum(AMOUNT).alias("revenue"))
+    # An account has at most one row a month here.
+    joined = F.min(F.when(F.col("revenue") > 0, F.col("month"))).over(Window.partitionBy(USER))
+    per = per.withColumn("cohort_month", joined).filter(F.col("month") >= F.col("cohort_month"))
+    cells = per.groupBy("cohort_month", "month").agg(F.count_if(F.col("revenue") > 0).alias("paying_accounts"),
+                                                     dec(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"))
+    # All accounts of a cohort pay in its first month, so that month holds the cohort's size and revenue.
+    cohort = Window.partitionBy("cohort_month").orderBy("month")
+    size, start = F.first("paying_accounts").over(cohort), F.first("revenue").over(cohort)
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return cells.select("cohort_month", "month", since.cast("int").alias("months_since"), size.alias("cohort_accounts"), "paying_accounts",
+                        "revenue", (F.col("paying_accounts") / size * 100).alias("account_pct"),
+                        (F.col("revenue").cast("double") / start.cast("double") * 100).alias("revenue_pct"))
+
+
+def revenue_restatements(revenue: DataFrame) -> DataFrame:
+    """What each load month added to every revenue month, and the revenue known by then."""
+    loads = (revenue_rows(revenue).groupBy(F.col("rev_month").alias("month"), F.trunc("loaded_at", "month").alias("load_month"))
+             .agg(F.count(F.lit(1)).alias("rows"), dec(F.coalesce(F.sum(AMOUNT), F.lit(0))).alias("added")))
+    so_far = Window.partitionBy("month").orderBy("load_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    loads = loads.withColumns({"revenue_to_date": dec(F.sum("added").over(so_far)), "first": F.first("added").over(so_far)})
+    change = (F.col("revenue_to_date") - F.col("first")).cast("double") / F.col("first").cast("double") * 100
+    return loads.select("month", "load_month", "rows", "added", "revenue_to_date", F.when(F.col("first") > 0, change).alias("change_pct"))

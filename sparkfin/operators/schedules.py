@@ -6,10 +6,12 @@ and each reported amount is rounded half-up to cents on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfin.functions.periods import to_date
+from sparkfin.functions.periods import add_months, to_date
 
 
 def dec(c: Column | str, precision: int = 18) -> Column:
@@ -36,8 +38,8 @@ def _prorate(amount: Column, used: Column, total: Column) -> Column:
     return F.round(amount.cast("decimal(38,12)") * used / total, 2)
 
 
-def depreciation(items: DataFrame, as_of_month) -> DataFrame:
-    """Straight-line charge, accumulated depreciation and net book value per asset."""
+def depreciation(items: DataFrame, as_of_month, keep: Sequence[str] = ()) -> DataFrame:
+    """Straight-line charge, accumulated depreciation and net book value per asset, with columns to ``keep``."""
     as_of = F.lit(to_date(as_of_month))
     a = items.filter(F.col("kind") == "asset")
     life = F.col("periods")
@@ -48,11 +50,26 @@ def depreciation(items: DataFrame, as_of_month) -> DataFrame:
     a = a.withColumn("accumulated", dec(acc))
     return a.select("item_id", "category", F.col("amount").alias("cost"), "months_used",
                     dec(F.when(valid, F.round(F.col("amount").cast("decimal(38,12)") / life, 2))).alias("monthly_charge"),
-                    "accumulated", dec(F.col("amount") - F.col("accumulated")).alias("net"))
+                    "accumulated", dec(F.col("amount") - F.col("accumulated")).alias("net"), *keep)
+
+
+def fixed_asset_summary(items: DataFrame, as_of_month) -> DataFrame:
+    """Assets by category, and over all in a row with category NULL: values, mean life and the month's charge."""
+    assets = depreciation(items, as_of_month, keep=["periods", "start_month"])
+    running = months_inclusive("start_month", F.lit(to_date(as_of_month))).between(F.lit(1), F.col("periods"))
+    measures = [F.count(F.lit(1)).alias("assets"), *[_total(c).alias(n) for c, n in (("cost", "gross"), ("accumulated", "accumulated"), ("net", "net"))],
+                (F.avg(F.when(F.col("periods") > 0, F.col("periods"))) / 12).alias("avg_life_years"),
+                _total(F.when(running, F.col("monthly_charge"))).alias("month_charge")]
+    overall = assets.agg(F.lit(None).cast("string").alias("category"), *measures)
+    return assets.groupBy("category").agg(*measures).unionByName(overall.withColumn("avg_life_years", F.lit(None).cast("double")))
+
+
+def _total(c: Column | str) -> Column:
+    return dec(F.coalesce(F.sum(c), F.lit(0)), 28)
 
 
-def loan_schedule(items: DataFrame) -> DataFrame:
-    """One row per loan and period: equal principal, interest on the opening balance."""
+def loan_schedule(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per loan and period: equal principal, interest on the opening balance, and columns to ``keep``."""
     loans = items.filter((F.col("kind") == "loan") & (F.col("periods") > 0)
                          & F.col("periods_per_year").isNotNull() & (F.col("periods_per_year") > 0)
                          & F.col("annual_rate").isNotNull())
@@ -67,7 +84,23 @@ def loan_schedule(items: DataFrame) -> DataFrame:
     return k.select("item_id", F.col("period").cast("int").alias("period"), due.alias("due_month"),
                     dec(F.round(opening, 2)).alias("opening"), dec(F.round(principal, 2)).alias("principal_paid"),
                     dec(F.round(interest, 2)).alias("interest"),
-                    dec(F.round(opening - principal, 2)).alias("closing"))
+                    dec(F.round(opening - principal, 2)).alias("closing"), *keep)
+
+
+def debt_maturity(items: DataFrame, as_of_month) -> DataFrame:
+    """Principal and interest still due per calendar year, and over all years in a row with year NULL.
+
+    Loans drawn after ``as_of_month`` are left out. The rate is weighted by the principal due.
+    """
+    as_of = to_date(as_of_month)
+    due = loan_schedule(items.filter(F.col("start_month") <= F.lit(as_of)), keep=["annual_rate"]).filter(F.col("due_month") > F.lit(as_of))
+    principal = F.col("principal_paid")
+    soon = F.when(F.col("due_month") <= F.lit(add_months(as_of, 12)), principal)
+    weighted = F.sum(principal.cast("double") * F.col("annual_rate").cast("double")) / F.sum(principal).cast("double") * 100
+    measures = [F.count_distinct("item_id").alias("loans"), _total(principal).alias("principal_due"), _total("interest").alias("interest_due"),
+                _total(soon).alias("due_12_months"), F.when(F.sum(principal) != 0, weighted).alias("weighted_rate_pct")]
+    return (due.groupBy(F.year("due_month").alias("year")).agg(*measures)
+            .unionByName(due.agg(F.lit(None).cast("int").alias("year"), *measures)))
 
 
 def _term_items(items: DataFrame, kind: str, as_of_month) -> DataFrame:

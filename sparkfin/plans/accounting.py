@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfin.operators import board
 from sparkfin.operators import journal as jr
 from sparkfin.operators import schedules as sch
 from sparkfin.session import new_work_dir, use_utc
@@ -52,6 +53,43 @@ def balance_sheet(spark: SparkSession, data_dir: str, date_1="2025-12-31", date_
     return jr.balance_sheet(_gl(spark, data_dir), date_1, date_2)
 
 
+def receivables_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Open receivables, their age and days sales outstanding at six month ends."""
+    return jr.receivables_summary(_gl(spark, data_dir), as_of)
+
+
+def balance_sheet_summary(spark: SparkSession, data_dir: str, dates=("2025-12-31", AS_OF)) -> DataFrame:
+    """Balance sheet subtotals, current ratio and balance check at two dates."""
+    return jr.balance_sheet_summary(_gl(spark, data_dir), dates)
+
+
+def trial_balance(spark: SparkSession, data_dir: str, from_date="2026-06-01", to_date=AS_OF) -> DataFrame:
+    """Opening balance, movements and closing balance of every account."""
+    return jr.trial_balance(_gl(spark, data_dir), from_date, to_date)
+
+
+def debt_maturity(spark: SparkSession, data_dir: str, as_of_month=AS_OF_MONTH) -> DataFrame:
+    """Principal and interest still due per year."""
+    return sch.debt_maturity(_items(spark, data_dir), as_of_month)
+
+
+def fixed_asset_summary(spark: SparkSession, data_dir: str, as_of_month=AS_OF_MONTH) -> DataFrame:
+    """Fixed assets by category with a grand total."""
+    return sch.fixed_asset_summary(_items(spark, data_dir), as_of_month)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of customer accounts, product ledger and journal side by side."""
+    return board.revenue_reconciliation(read_table(spark, data_dir, "account_revenue"), read_table(spark, data_dir, "product_ledger"),
+                                        _gl(spark, data_dir))
+
+
+def board_deck(spark: SparkSession, data_dir: str, month=AS_OF_MONTH) -> DataFrame:
+    """The monthly board package."""
+    return board.board_deck(read_table(spark, data_dir, "product_ledger"), read_table(spark, data_dir, "account_revenue"),
+                            _gl(spark, data_dir), read_table(spark, data_dir, "staff_records"), month)
+
+
 def cash_flow_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cash receipts and payments by activity."""
     return jr.cash_flow_direct(_gl(spark, data_dir))
@@ -258,3 +296,61 @@ SELECT bal.party_id, CAST(balance AS DECIMAL(28,2)) AS balance,
   CAST(coalesce(sum(CASE WHEN late > 90 THEN part END), 0) AS DECIMAL(28,2)) AS d90_plus
 FROM bal LEFT JOIN a USING (party_id) GROUP BY bal.party_id, balance
 """
+
+_MONEY_SUM = "CAST(coalesce(sum({}), 0) AS DECIMAL(28,2))"
+
+TRIAL_BALANCE_SQL = f"""
+WITH t AS (SELECT account, section,
+    {_MONEY_SUM.format("CASE WHEN posted < DATE '2026-06-01' THEN amount END")} AS opening,
+    {_MONEY_SUM.format("CASE WHEN posted >= DATE '2026-06-01' AND amount > 0 THEN amount END")} AS debits,
+    {_MONEY_SUM.format("CASE WHEN posted >= DATE '2026-06-01' AND amount < 0 THEN -amount END")} AS credits
+  FROM {_LINES} l WHERE posted <= DATE '2026-06-30' GROUP BY 1, 2)
+SELECT *, CAST(opening + debits - credits AS DECIMAL(28,2)) AS closing FROM t
+"""
+
+BALANCE_SHEET_SUMMARY_SQL = f"""
+WITH l AS (SELECT *, lower(section) AS part, coalesce(TRY_CAST(code AS INTEGER), 0) AS n FROM {_LINES} l),
+t AS (SELECT as_of, {_MONEY_SUM.format("CASE WHEN code = '1000' THEN amount END")} AS cash,
+    {_MONEY_SUM.format("CASE WHEN part = 'asset' AND n BETWEEN 1000 AND 1499 THEN amount END")} AS current_assets,
+    {_MONEY_SUM.format("CASE WHEN part = 'asset' THEN amount END")} AS total_assets,
+    {_MONEY_SUM.format("CASE WHEN part = 'liability' AND n BETWEEN 2000 AND 2499 THEN -amount END")} AS current_liabilities,
+    {_MONEY_SUM.format("CASE WHEN part = 'liability' THEN -amount END")} AS total_liabilities,
+    {_MONEY_SUM.format("CASE WHEN part IN ('equity', 'income', 'expense') THEN -amount END")} AS equity
+  FROM (VALUES (DATE '2025-12-31'), (DATE '2026-06-30')) d(as_of) LEFT JOIN l ON posted <= as_of GROUP BY 1)
+SELECT *, total_assets - current_assets AS non_current_assets, total_liabilities - current_liabilities AS long_term_liabilities,
+  total_assets - total_liabilities - equity AS difference, total_assets - total_liabilities - equity = 0 AS balanced,
+  CASE WHEN current_liabilities <> 0 THEN CAST(current_assets AS DOUBLE) / CAST(current_liabilities AS DOUBLE) END AS current_ratio
+FROM t
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH r AS (
+  SELECT date_trunc('month', month) AS month, month_revenue AS a, NULL AS b, NULL AS c FROM account_revenue WHERE month IS NOT NULL
+  UNION ALL SELECT date_trunc('month', month_year), NULL, value, NULL FROM product_ledger
+    WHERE metric_type = 'CSM Revenue' AND product_category = 'Total'
+  UNION ALL SELECT date_trunc('month', posted), NULL, NULL, -amount FROM {_LINES} l WHERE lower(section) = 'income')
+SELECT CAST(month AS DATE) AS month, CAST(sum(a) AS DECIMAL(28,2)) AS accounts_revenue, CAST(sum(b) AS DECIMAL(28,2)) AS ledger_revenue,
+  CAST(sum(c) AS DECIMAL(28,2)) AS journal_revenue, CAST(sum(b) - sum(a) AS DECIMAL(28,2)) AS accounts_difference,
+  CAST(sum(b) - sum(c) AS DECIMAL(28,2)) AS journal_difference
+FROM r GROUP BY 1
+"""
+
+FIXED_ASSET_SUMMARY_SQL = f"""
+WITH a AS (SELECT d.*, s.periods, date_diff('month', s.start_month, DATE '2026-06-01') + 1 AS span
+           FROM ({DEPRECIATION_SQL}) d JOIN schedule_items s USING (item_id))
+SELECT category, count(*) AS assets, {_MONEY_SUM.format("cost")} AS gross, {_MONEY_SUM.format("accumulated")} AS accumulated,
+  {_MONEY_SUM.format("net")} AS net, CASE WHEN grouping(category) = 0 THEN avg(CASE WHEN periods > 0 THEN periods END) / 12 END AS avg_life_years,
+  {_MONEY_SUM.format("CASE WHEN span BETWEEN 1 AND periods THEN monthly_charge END")} AS month_charge
+FROM a GROUP BY GROUPING SETS ((category), ())
+"""
+
+DEBT_MATURITY_SQL = f"""
+WITH p AS (SELECT l.*, s.annual_rate FROM ({LOAN_SCHEDULE_SQL}) l JOIN schedule_items s USING (item_id)
+           WHERE due_month > DATE '2026-06-01' AND s.start_month <= DATE '2026-06-01')
+SELECT CAST(year(due_month) AS INTEGER) AS year, count(DISTINCT item_id) AS loans, {_MONEY_SUM.format("principal_paid")} AS principal_due,
+  {_MONEY_SUM.format("interest")} AS interest_due,
+  {_MONEY_SUM.format("CASE WHEN due_month <= DATE '2027-06-01' THEN principal_paid END")} AS due_12_months,
+  CASE WHEN sum(principal_paid) <> 0 THEN sum(CAST(principal_paid AS DOUBLE) * annual_rate) / CAST(sum(principal_paid) AS DOUBLE) * 100 END
+    AS weighted_rate_pct
+FROM p GROUP BY GROUPING SETS ((year(due_month)), ())
+"""

@@ -307,6 +307,17 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.revenue_bridge(_revenue(spark, data_dir))
 
 
+def revenue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and revenue left of every cohort in each later month."""
+    return rev.revenue_cohorts(_revenue(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue changed as late rows were loaded."""
+    use_utc(spark)
+    return rev.revenue_restatements(read_table(spark, data_dir, "account_revenue"))
+
+
 def retention_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net, gross and logo retention measured in every month, against 11 months earlier."""
     return rev.retention_series(_revenue(spark, data_dir))
@@ -398,3 +409,29 @@ SELECT month, CAST(month - INTERVAL 11 MONTH AS DATE) AS base_month, CAST(b AS D
        CAST(strict AS DOUBLE) / CAST(b AS DOUBLE) * 100 AS grr_strict, kept * 100.0 / n AS logo_retention
 FROM g
 """
+
+REVENUE_COHORTS_SQL = """
+WITH p AS (SELECT user_id, CAST(date_trunc('month', month) AS DATE) AS month, sum(month_revenue) AS revenue
+           FROM account_revenue WHERE month IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT user_id, min(month) AS cohort_month FROM p WHERE revenue > 0 GROUP BY 1),
+g AS (SELECT cohort_month, month, count(CASE WHEN revenue > 0 THEN 1 END) AS paying_accounts, coalesce(sum(revenue), 0) AS revenue
+      FROM p JOIN c USING (user_id) WHERE month >= cohort_month GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_accounts FROM c GROUP BY 1)
+SELECT g.cohort_month, g.month, CAST(date_diff('month', g.cohort_month, g.month) AS INTEGER) AS months_since, cohort_accounts,
+  g.paying_accounts, CAST(g.revenue AS DECIMAL(28,2)) AS revenue, g.paying_accounts * 100.0 / cohort_accounts AS account_pct,
+  CAST(g.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) * 100 AS revenue_pct
+FROM g JOIN s USING (cohort_month) JOIN g b ON b.cohort_month = g.cohort_month AND b.month = g.cohort_month
+"""
+
+REVENUE_RESTATEMENTS_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', month) AS DATE) AS month, CAST(date_trunc('month', loaded_at) AS DATE) AS load_month, month_revenue
+           FROM account_revenue WHERE month IS NOT NULL),
+k AS (SELECT DISTINCT month, load_month FROM r),
+t AS (SELECT k.month, k.load_month, count(CASE WHEN r.load_month = k.load_month THEN 1 END) AS rows,
+             coalesce(sum(CASE WHEN r.load_month = k.load_month THEN month_revenue END), 0) AS added, coalesce(sum(month_revenue), 0) AS known
+      FROM k JOIN r ON r.month = k.month AND r.load_month <= k.load_month GROUP BY 1, 2),
+f AS (SELECT month, arg_min(known, load_month) AS first FROM t GROUP BY 1)
+SELECT t.month, load_month, rows, CAST(added AS DECIMAL(28,2)) AS added, CAST(known AS DECIMAL(28,2)) AS revenue_to_date,
+  CASE WHEN first > 0 THEN CAST(known - first AS DOUBLE) / CAST(first AS DOUBLE) * 100 END AS change_pct
+FROM t JOIN f USING (month)
+"""

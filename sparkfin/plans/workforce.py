@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkfin.operators import hierarchy as hier
 from sparkfin.operators import ledger as led
 from sparkfin.operators import workforce as wf
+from sparkfin.operators.datasets import calculated_columns
 from sparkfin.plans.accounting import cents_half_up_sql
 from sparkfin.session import new_work_dir, use_utc
 from sparkfin.sources.employees import read_employee_export, write_employee_export
@@ -70,6 +71,16 @@ def employee_export_refresh(spark: SparkSession, data_dir: str, path: str | None
     return read_employee_export(spark, path)
 
 
+#: Calculated fields of the employee export; dotted names are fields inside a struct.
+EMPLOYEE_FORMULAS = (("in_us", "IF(workLocation.country == 'US', 1, 0)"), ("site", "workLocation.city + ', ' + workLocation.country"),
+                     ("us_share", "SUM(in_us) / COUNT() * 100"), ("no_field", "workLocation.zip"))
+
+
+def employee_calculated_fields(spark: SparkSession, data_dir: str, formulas=EMPLOYEE_FORMULAS) -> DataFrame:
+    """Every person's calculated fields."""
+    return calculated_columns(_staff(spark, data_dir), formulas).select("id", *[F.col(f"`{name}`") for name, _ in formulas])
+
+
 def department_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department with each department below it and the depth between them."""
     return hier.descendants(read_table(spark, data_dir, "dept_nodes"))
@@ -174,3 +185,9 @@ SELECT region, headcount, headcount * 100.0 / n AS share_pct,
        CAST({cents_half_up_sql("CAST(t * 100 AS HUGEINT) * headcount", "n")} AS DECIMAL(18,2)) AS allocated
 FROM r, n, total
 """
+
+EMPLOYEE_CALCULATED_FIELDS_SQL = """
+SELECT id, CASE WHEN workLocation.country = 'US' THEN 1.0 ELSE 0.0 END AS in_us, workLocation.city || ', ' || workLocation.country AS site,
+  (SELECT count(*) FILTER (workLocation.country = 'US') * 100.0 / count(*) FROM staff_records) AS us_share, CAST(NULL AS DOUBLE) AS no_field
+FROM staff_records
+"""

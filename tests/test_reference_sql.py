@@ -68,6 +68,14 @@ CASES = [
     (A.cash_flow_direct, A.CASH_FLOW_DIRECT_SQL),
     (A.depreciation, A.DEPRECIATION_SQL),
     (A.prepaid_amortization, A.PREPAID_AMORTIZATION_SQL),
+    (A.trial_balance, A.TRIAL_BALANCE_SQL),
+    (A.balance_sheet_summary, A.BALANCE_SHEET_SUMMARY_SQL),
+    (A.revenue_reconciliation, A.REVENUE_RECONCILIATION_SQL),
+    (A.fixed_asset_summary, A.FIXED_ASSET_SUMMARY_SQL),
+    (A.debt_maturity, A.DEBT_MATURITY_SQL),
+    (R.revenue_cohorts, R.REVENUE_COHORTS_SQL),
+    (R.revenue_restatements, R.REVENUE_RESTATEMENTS_SQL),
+    (W.employee_calculated_fields, W.EMPLOYEE_CALCULATED_FIELDS_SQL),
 ]
 
 
