@@ -22,65 +22,64 @@ TREND = ("trend", "trends", "trended", "trending", "history")
 RANKING = ("top", "biggest", "largest", "best", "highest", "fastest", "quickest", "strongest", "most")
 COUNTING = ("many", "number", "count", "active", "total")
 
-# English month names with their abbreviations, in calendar order.
-MONTH_NAMES = (
-    ("january", "jan"), ("february", "feb"), ("march", "mar"), ("april", "apr"), ("may", "may"),
-    ("june", "jun"), ("july", "jul"), ("august", "aug"), ("september", "sep"), ("october", "oct"),
-    ("november", "nov"), ("december", "dec"),
-)
+# English month names in calendar order, and the words that stand for each.
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december")
+MONTH_WORDS = {word: number for number, name in enumerate(MONTHS, start=1) for word in (name, name[:3])} | {"sept": 9}
 
-# Digits are plain ASCII ones, and no more of them than a period can have.
-QUARTER = r"\bq([1-4])[\s'/-]*((?:20)?[0-9]{2})(?![0-9])"
-SPAN = r"\b(?:last|past|previous|latest)\s+([0-9]{1,3})\s+months?\b"
-YEAR = r"(?<![0-9])(20[0-9]{2})(?![0-9])"
 
+def words_of(question: Column) -> Column:
+    """The question's runs of letters and digits, in lower case."""
+    return F.filter(F.split(F.lower(F.coalesce(question, F.lit(""))), r"(?U)[^\p{L}\p{N}]+"), lambda word: word != "")
 
-def _u(pattern: str) -> str:
-    """Unicode mode, so ``\\s`` and ``\\b`` treat no-break spaces and letters as text does."""
-    return "(?U)" + pattern
 
-
-def _full_year(c: Column) -> Column:
-    y = c.cast("int")
-    return F.when(y < 100, y + 2000).otherwise(y)
+def _year(word: Column) -> Column:
+    """The year a word of two or four digits stands for, else NULL."""
+    return F.when(word.rlike("^(20)?[0-9]{2}$"), F.right(word, F.lit(2)).try_cast("int") + 2000)
 
 
 def question_periods(questions: DataFrame, question_col: str = "question", asked_col: str = "asked_at") -> DataFrame:
     """Add the periods a question names, relative to the day it was asked.
 
-    ``month`` (first day): "last month", "this month", or a month name followed by a year (two
-    digit years are 20xx; of several month names the earliest in the calendar wins).
-    ``quarter_1``/``quarter_2``: the first two ``Qn YYYY`` mentions. ``n_months``: "last N months", for
-    N below 1,000. ``year``: a standalone 20xx.
+    Every word is read together with the two after it. ``month`` (first day) is the first of "last month",
+    "this month" and a month's name followed by a year; ``quarter_1`` and ``quarter_2`` the first two of
+    q1 to q4 followed by a year; ``n_months`` the number in "last N months", for N below 1,000; ``year``
+    the first word from 2000 to 2099. Years may have two digits except when they stand alone.
     """
-    q = F.lower(F.coalesce(F.col(question_col), F.lit("")))
-    asked = F.to_date(F.col(asked_col))
-    this_month = F.trunc(asked, "month")
-    named = []
-    for number, (full, abbr) in enumerate(MONTH_NAMES, start=1):
-        for name in dict.fromkeys((full, abbr)):
-            y = F.regexp_extract(q, _u(rf"\b{name}\s+((?:20)?[0-9]{{2}})(?![0-9])"), 1)
-            named.append(F.when(y != "", F.make_date(_full_year(y), F.lit(number), F.lit(1))))
-    month = (F.when(q.contains("last month"), F.add_months(this_month, -1))
-             .when(q.contains("this month"), this_month)
-             .otherwise(F.coalesce(*named)))
-    qs = F.regexp_extract_all(q, F.lit(_u(QUARTER)), 1)
-    ys = F.regexp_extract_all(q, F.lit(_u(QUARTER)), 2)
-
-    def quarter(i: int) -> Column:
-        return F.when(F.size(qs) > i, F.format_string("%04d-Q%s", _full_year(F.get(ys, i)), F.get(qs, i)))
-
-    n = F.regexp_extract(q, _u(SPAN), 1)
-    year = F.regexp_extract(F.coalesce(F.col(question_col), F.lit("")), _u(YEAR), 1)
-    return questions.select(
-        "*", asked.alias("asked_on"), month.alias("month"), quarter(0).alias("quarter_1"), quarter(1).alias("quarter_2"),
-        F.when(n != "", n.cast("int")).alias("n_months"), F.when(year != "", year.cast("int")).alias("year"))
+    words = words_of(F.col(question_col))
+    this_month = F.trunc(F.to_date(F.col(asked_col)), "month")
+    numbers = F.create_map(*[F.lit(x) for pair in MONTH_WORDS.items() for x in pair])
+    read = questions.withColumn("_read", F.transform(words, lambda word, at: F.struct(
+        word.alias("word"), F.get(words, at + 1).alias("next"), F.get(words, at + 2).alias("after"))))
+
+    def named(period) -> Column:
+        """All periods that ``period`` finds at a word, in the order of the question."""
+        return F.filter(F.transform("_read", lambda r: period(r["word"], r["next"], r["after"])), lambda found: found.isNotNull())
+
+    def month(word: Column, following: Column, _: Column) -> Column:
+        return (F.when((word == "last") & (following == "month"), F.add_months(this_month, -1))
+                .when((word == "this") & (following == "month"), this_month)
+                .otherwise(F.make_date(_year(following), F.try_element_at(numbers, word), F.lit(1))))
+
+    def quarter(word: Column, following: Column, _: Column) -> Column:
+        return F.when(word.rlike("^q[1-4]$") & _year(following).isNotNull(), F.concat(_year(following).cast("string"), F.lit("-"), F.upper(word)))
+
+    def span(word: Column, following: Column, after: Column) -> Column:
+        return F.when(word.isin("last", "past", "previous", "latest") & after.isin("month", "months") & following.rlike("^[0-9]{1,3}$"),
+                      following.try_cast("int"))
+
+    def year(word: Column, *_: Column) -> Column:
+        return F.when(word.rlike("^20[0-9]{2}$"), _year(word))
+
+    quarters = named(quarter)
+    return read.select(*questions.columns, F.to_date(F.col(asked_col)).alias("asked_on"), F.get(named(month), F.lit(0)).alias("month"),
+                       F.get(quarters, F.lit(0)).alias("quarter_1"), F.get(quarters, F.lit(1)).alias("quarter_2"),
+                       F.get(named(span), F.lit(0)).alias("n_months"), F.get(named(year), F.lit(0)).alias("year"))
 
 
 def question_intents(questions: DataFrame, question_col: str = "question", asked_col: str = "asked_at") -> DataFrame:
     """Add ``intent``: the most specific report the question's words and periods ask for, else unknown."""
     p = question_periods(questions, question_col, asked_col)
-    words = F.split(F.lower(F.coalesce(F.col(question_col), F.lit(""))), _u(r"[^\p{L}\p{N}]+"))
+    words = words_of(F.col(question_col))
 
     def has(*names: str) -> Column:
         return F.arrays_overlap(words, F.array(*[F.lit(n) for n in names]))
@@ -103,7 +102,7 @@ def question_intents(questions: DataFrame, question_col: str = "question", asked
 
 
 def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, ledger_monthly: DataFrame,
-                     categories: DataFrame, top_accounts: DataFrame, fastest: DataFrame | None = None) -> DataFrame:
+                     categories: DataFrame, top_accounts: DataFrame) -> DataFrame:
     """Figures answering each tagged question for the period it names.
 
     Inputs are monthly report tables, each bounded by the calendar (one row per month, or per
@@ -114,9 +113,9 @@ def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, l
     * ``ledger_monthly``: ``month, revenue, gross_profit`` from the ledger's stored totals;
     * ``categories``: ``month, product_category, revenue`` of detail rows;
     * ``top_accounts``: ``asked_month, user_id, revenue`` of the best account over the three
-      months before each asked month;
-    * ``fastest``: categories ranked by growth (``product_category, growth_pct, rank``), whose
-      first row answers fastest-growing questions.
+      months before each asked month.
+
+    A fastest-growing question gets the category that grew most from twelve months before its month.
 
     Output: ``question_id, intent, period, label, value``. Without a named period the answer
     is for the last full month before the question (or its year). A trend question's value is
@@ -148,12 +147,20 @@ def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, l
     top = F.broadcast(top_accounts.select(F.col("asked_month").alias("ref_month"),
                                           F.col("user_id").alias("top_user"), F.col("revenue").alias("top_revenue")))
 
+    year_before = categories.select(F.add_months("month", 12).alias("ref_month"), "product_category", F.col("revenue").alias("before"))
+    growth_of = (F.col("revenue") - F.col("before")).cast("double") / F.col("before").cast("double") * 100.0
+    grown = (categories.withColumnRenamed("month", "ref_month").join(year_before, ["ref_month", "product_category"])
+             .filter("before > 0 AND revenue IS NOT NULL").withColumn("growth", growth_of))
+    fastest = F.broadcast(grown.groupBy("ref_month").agg(
+        F.max("growth").alias("f_growth"), F.max_by("product_category", F.struct("growth", "product_category")).alias("f_category")))
+
     n = F.coalesce(F.col("n_months"), F.lit(6))
     t = t.withColumn("span_month", F.add_months(F.col("ref_month"), 1 - n))
     j = (t.join(m, "ref_month", "left").join(a, "ref_month", "left").join(margin, "ref_month", "left")
          .join(years, "ref_year", "left").join(q1, "quarter_1", "left").join(q2, "quarter_2", "left")
          .join(prev, "ref_month", "left").join(span_start, "span_month", "left")
-         .join(best_cat, "ref_year", "left").join(top, "ref_month", "left"))
+         .join(best_cat, "ref_year", "left").join(top, "ref_month", "left")
+         .join(fastest, "ref_month", "left"))
     month_label = F.date_format("ref_month", "yyyy-MM")
     period = (F.when(F.col("intent") == "quarter_comparison", F.concat_ws(" vs ", "quarter_1", "quarter_2"))
               .when(F.col("intent").isin("year_revenue", "revenue_by_product"), F.col("ref_year").cast("string"))
@@ -174,12 +181,9 @@ def question_answers(tagged: DataFrame, monthly: DataFrame, active: DataFrame, l
              .when(F.col("intent") == "mom_growth", growth)
              .when(F.col("intent") == "revenue_trend", trend)
              .when(F.col("intent") == "revenue_by_product", F.col("top_category_revenue").cast("double"))
-             .when(F.col("intent") == "top_customers", F.col("top_revenue").cast("double")))
+             .when(F.col("intent") == "top_customers", F.col("top_revenue").cast("double"))
+             .when(F.col("intent") == "fastest_growing", F.col("f_growth")))
     label = (F.when(F.col("intent") == "revenue_by_product", F.col("top_category"))
-             .when(F.col("intent") == "top_customers", F.col("top_user").cast("string")))
-    if fastest is not None:
-        first = fastest.filter(F.col("rank") == 1)
-        is_fastest = F.col("intent") == "fastest_growing"
-        label = F.when(is_fastest, first.agg(F.max("product_category")).scalar()).otherwise(label)
-        value = F.when(is_fastest, first.agg(F.max("growth_pct")).scalar()).otherwise(value)
+             .when(F.col("intent") == "top_customers", F.col("top_user").cast("string"))
+             .when(F.col("intent") == "fastest_growing", F.col("f_category")))
     return j.select("question_id", "intent", period.alias("period"), label.alias("label"), value.alias("value"))

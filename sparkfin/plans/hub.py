@@ -136,12 +136,29 @@ def dataset_import(spark: SparkSession, data_dir: str, dataset_id: str = GL, dat
 
 def dataset_period_upsert(spark: SparkSession, data_dir: str, dataset_id: str = GL, date_field: str | None = None,
                           path: str | None = None) -> DataFrame:
-    """Every upload merged into the stored dataset by period, whatever its import mode."""
+    """Uploads merged into the stored dataset by period, whatever their import mode.
+
+    Uploads that arrived after the newest stored one replace the stored rows of their own periods and
+    leave other periods' files alone. Where nothing is stored yet, the uploads before the last day of
+    uploads are stored first, and that day's are then merged into them.
+    """
     path = path or new_work_dir(spark, f"{dataset_id}-upsert")
-    rec = records(spark, data_dir, dataset_id)
-    rows = ds.build_dataset(rec, _maps(spark, data_dir), dataset_id, date_field, all_update=True,
-                            fields=DATASET_FIELDS.get(dataset_id, ()))
-    store.upsert_periods(rows, path)
+    rec, maps = records(spark, data_dir, dataset_id), _maps(spark, data_dir)
+
+    def merge(uploads: DataFrame) -> None:
+        store.upsert_periods(ds.build_dataset(uploads, maps, dataset_id, date_field, all_update=True,
+                                              fields=DATASET_FIELDS.get(dataset_id, ())), path)
+
+    if store.is_stored(spark, path):
+        newest = store.read_dataset(spark, path).agg(F.max(F.struct("_imported_at", "_import_id"))).first()[0]
+        at, number = F.col("uploaded_at"), F.col("upload_id")
+        newer = rec if newest is None else rec.filter((at > newest[0]) | ((at == newest[0]) & (number > newest[1])))
+        if not newer.isEmpty():
+            merge(newer)
+    else:
+        last_day = rec.agg(F.max(F.to_date("uploaded_at"))).scalar()
+        merge(rec.filter(F.to_date("uploaded_at") < last_day))
+        merge(rec.filter(F.to_date("uploaded_at") == last_day))
     return store.read_dataset(spark, path)
 
 

@@ -1,32 +1,35 @@
 """Monthly revenue kept up to date from the account revenue feed read as a stream.
 
-Each micro-batch is reduced to partial aggregates per (month, account) and written to its own
-folder, named by batch id, under the job's state folder; every attempt writes a new attempt
-folder and readers keep one committed attempt per batch. The checkpoint records which batches
-are done, so a restart neither loses nor double-counts rows, and nothing is ever deleted. The
+Each micro-batch is reduced to partial aggregates per (month, account) and committed once. The
+checkpoint records which batches are done, so a restart neither loses nor double-counts rows. The
 report re-aggregates the partials: late rows simply land in their own month's partial and update
 it, and nothing is dropped for lateness.
 
-The partials hold one row per month and account per batch, so state grows with distinct
-accounts, not with raw rows; exact distinct counts come from re-grouping them.
+Partials of many batches are merged as the stream goes on, which adds up rows of the same month and
+account. State grows with distinct account-months, not with batches or raw rows, and a report reads a
+few folders however long the stream has run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from sparkfin.operators.revenue import revenue_rows
+from sparkfin.sources import batches
 from sparkfin.sources.tables import ACCOUNT_REVENUE
-from sparkfin.sources.versions import MARKER, commit, is_missing_path, new_version
 
-PARTIAL_SCHEMA = "month date, user_id bigint, revenue decimal(28,2), n_rows bigint"
+PARTIAL_SCHEMA = T.StructType([T.StructField("month", T.DateType()), T.StructField("user_id", T.LongType()),
+                               T.StructField("revenue", T.DecimalType(28, 2))])
+
+
+def _added_up(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("month", "user_id").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
 
 
 def _partials(batch: DataFrame) -> DataFrame:
-    return (revenue_rows(batch).groupBy(F.col("rev_month").alias("month"), "user_id")
-            .agg(F.sum("month_revenue").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("n_rows")))
+    return _added_up(revenue_rows(batch).select(F.col("rev_month").alias("month"), "user_id", F.col("month_revenue").alias("revenue")))
 
 
 def run_revenue_stream(spark: SparkSession, source: str, state_dir: str, base_path: str | None = None,
@@ -40,9 +43,7 @@ def run_revenue_stream(spark: SparkSession, source: str, state_dir: str, base_pa
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = new_version(f"{state_dir}/partials/batch={batch_id}", "attempt")
-        _partials(batch).write.parquet(f"{attempt}/data")
-        commit(batch.sparkSession, attempt)
+        add_batch(batch, batch_id, state_dir)
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -50,25 +51,14 @@ def run_revenue_stream(spark: SparkSession, source: str, state_dir: str, base_pa
     query.awaitTermination()
 
 
-def committed_partials(spark: SparkSession, state_dir: str) -> list[str]:
-    """One committed attempt folder per batch (the newest), as paths."""
-    try:
-        pattern = rf"/(batch=[^/]+)/(version=[^/]+)/{MARKER}/[^/]+$"
-        markers = (spark.read.format("binaryFile").load(f"{state_dir}/partials/batch=*/version=*/{MARKER}/part-*")
-                   .select(F.regexp_extract("path", pattern, 1).alias("b"),
-                           F.regexp_extract("path", pattern, 2).alias("v"))
-                   .groupBy("b").agg(F.max("v").alias("v")).collect())
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        return []
-    return sorted(f"{state_dir}/partials/{r['b']}/{r['v']}/data" for r in markers if r["b"])
+def add_batch(batch: DataFrame, batch_id: int, state_dir: str, merge: int = batches.MERGE) -> None:
+    """Add one micro-batch of revenue rows to the state, and merge earlier ones when due."""
+    batches.write_batches(_partials(batch), f"{state_dir}/partials", batch_id, batch_id)
+    batches.merge_due(batch.sparkSession, f"{state_dir}/partials", batch_id, PARTIAL_SCHEMA, _added_up, merge)
 
 
 def monthly_revenue_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Revenue and distinct accounts per month over every row the stream has received."""
-    paths = committed_partials(spark, state_dir)
-    partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(*paths) if paths
-                else spark.createDataFrame([], PARTIAL_SCHEMA))
+    partials = batches.read_batches(spark, f"{state_dir}/partials", PARTIAL_SCHEMA)
     return partials.groupBy("month").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
                                          F.count_distinct("user_id").alias("customers"))

@@ -12,6 +12,7 @@ from sparkfin.operators import datasets as ds
 from sparkfin.sources import datasets as store
 from sparkfin.sources.tables import HUB_UPLOADS
 from sparkfin.sources.uploads import cells, parse_uploads
+from sparkfin.streaming import imports
 from sparkfin.streaming.imports import read_incremental, run_incremental_import
 
 T0 = dt.datetime(2025, 1, 1, 9, 0)
@@ -104,6 +105,18 @@ def test_incremental_import_equals_batch_append(spark, scratch):
     assert keys(streamed) == keys(build(spark, appended)) == [(1, 1), (2, 1), (3, 1)]
 
 
+def test_incremental_import_adds_columns_and_parses_new_files_only(spark, scratch, monkeypatch):
+    """A later made-up upload brings a column of its own; only that upload is parsed by then."""
+    src, out, parsed = f"{scratch}/uploads", f"{scratch}/ds", []
+    parse = imports.parse_uploads
+    monkeypatch.setattr(imports, "parse_uploads", lambda batch: parsed.append({r[0] for r in batch.select("upload_id").collect()}) or parse(batch))
+    for part, row in enumerate([(1, 0, "append", True, "Date,Amount\n2025-01-05,10\n"), (2, 1, "append", True, "Date,Amount,Team\n2025-02-05,20,Ops\n")]):
+        uploads(spark, [row]).write.parquet(f"{src}/part{part}")
+        run_incremental_import(spark, f"{src}/*", maps(spark), "ds_t", FIELDS, out, base_path=src, date_field="posting_date")
+    assert parsed == [{1}, {2}]
+    assert {(r["_import_id"], r["Team"], r["_period"]) for r in read_incremental(spark, out, FIELDS).collect()} == {(1, None, "2025-01"), (2, "Ops", "2025-02")}
+
+
 def test_filters_split_rows_by_range(spark):
     head = "Date,Amount,Memo\n"
     df = build(spark, [(1, 0, "append", True, head + "2025-01-05,999.99,ticket 1\n2025-01-06,1000,x\n"

@@ -4,8 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 from sparkfin.operators import revenue
+from sparkfin.sources import batches
 from sparkfin.sources.tables import ACCOUNT_REVENUE
-from sparkfin.streaming.revenue import monthly_revenue_from_state, run_revenue_stream
+from sparkfin.streaming.revenue import add_batch, monthly_revenue_from_state, run_revenue_stream
 
 D = dt.date
 TS = dt.datetime(2026, 1, 1)
@@ -24,3 +25,15 @@ def test_stream_restart_matches_batch(spark, scratch):
     everything = spark.createDataFrame(batch1 + batch2, ACCOUNT_REVENUE)
     batch = sorted(tuple(r) for r in revenue.monthly_revenue(everything, "2000-01-01", 1).collect())
     assert streamed == batch == [(D(2025, 1, 1), Decimal("25.00"), 2), (D(2025, 2, 1), Decimal("-2.00"), 2)]
+
+
+def test_merged_batches_count_once(spark, scratch):
+    """Nine batches with a merge of two: few folders are read, and a repeated batch adds nothing."""
+    rows = [(k % 4, D(2025, 1 + k % 2, 1), Decimal(k), TS) for k in range(9)]
+    for k, row in enumerate(rows):
+        add_batch(spark.createDataFrame([row], ACCOUNT_REVENUE), k, scratch, merge=2)
+        if k == 7:
+            add_batch(spark.createDataFrame([row], ACCOUNT_REVENUE), k, scratch, merge=2)
+    assert [(b.first, b.last) for b in batches.committed_batches(spark, f"{scratch}/partials")] == [(0, 7), (8, 8)]
+    got = {r.month: (r.revenue, r.customers) for r in monthly_revenue_from_state(spark, scratch).collect()}
+    assert got == {D(2025, 1, 1): (0 + 2 + 4 + 6 + 8, 2), D(2025, 2, 1): (1 + 3 + 5 + 7, 2)}
