@@ -35,7 +35,7 @@ _CHUNK = """chunk long, doc_ids array<long>, n_a array<long>, n_b array<long>, n
     groups_sha256 array<string>, n_pairs array<int>, links binary, pairs array<struct<a: int, b: int, documents: int>>"""
 
 #: A single space inside a text. Neither tokenizer merges across the place before it, so both can work word by word.
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+_GAP = re.compile(r" (?<=\S )(?=\S)")
 
 _pieces: dict[int, tuple[sentencepiece.SentencePieceProcessor, list[bytes]]] = {}
 
@@ -58,10 +58,16 @@ def word_lists(texts: list[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]
     return pa.array(chain.from_iterable(words), pa.string()).dictionary_encode(), np.append(0, np.cumsum([len(w) for w in words]))
 
 
-def token_lists(words: pa.DictionaryArray, starts: np.ndarray, encode: Callable[[list[str]], list]) -> pa.ListArray:
-    """Every text's token ids; each different word is encoded once."""
-    tokens = pa.array(encode(words.dictionary.to_pylist()), pa.list_(pa.int32())).take(words.indices)
-    return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(starts)), tokens.flatten())
+def token_lists(words: pa.DictionaryArray, starts: np.ndarray, encode: Callable[[list[str]], list],
+                spelled: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """Every text's token ids, and whether they give it back byte for byte; each different word is encoded once."""
+    found = words.dictionary.to_pylist()
+    tokens = pa.array(encode(found), pa.list_(pa.int32()))
+    joined = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, spelled.take(tokens.flatten())), b"")
+    wrong = pc.not_equal(joined, pa.array([f" {w}".encode() for w in found], pa.binary())).to_numpy(zero_copy_only=False)
+    whole = tx.row_sums(wrong[words.indices.to_numpy()], starts) == 0
+    tokens = tokens.take(words.indices)
+    return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(starts)), tokens.flatten()), whole
 
 
 def token_table(ids: pa.ListArray, lengths: pa.Array, longest: int) -> pa.Table:
@@ -121,8 +127,10 @@ def written_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.
     known = np.arange(ids.max(initial=0) + 1)
     powers = 10 ** np.arange(len(str(known[-1])) - 1, -1, -1)
     digits = np.where((known[:, None] >= powers) | (powers == 1), known[:, None] // powers % 10 + ord("0"), 0).astype(np.uint8)
-    letters = np.concatenate([sign[:, None], digits[ids]], 1)
-    ends = np.append(0, np.cumsum(np.count_nonzero(letters, axis=1)))[np.append(0, np.cumsum(size_a + size_b))[first]].tolist()
+    letters = np.empty((len(ids), 1 + len(powers)), np.uint8)
+    letters[:, 0], letters[:, 1:] = sign, digits[ids]
+    written = 1 + np.count_nonzero(digits, axis=1)
+    ends = np.append(0, np.cumsum(written[ids]))[np.append(0, np.cumsum(size_a + size_b))[first]].tolist()
     line = letters[letters > 0].tobytes()
     return [line[x + 1:y] for x, y in zip(ends, ends[1:])]
 
@@ -131,19 +139,18 @@ def align_chunk(ids: pa.Array, texts: list[str], byte_level, piece_level) -> dic
     """One chunk's row: per document its figures and links, and the number of documents of every linked pair."""
     pieces, piece_bytes = piece_level
     # Keep only texts that both sides give back byte for byte.
-    wanted, whole, sides = pa.array([(" " + t).encode() if t else b"" for t in texts], pa.binary()), np.ones(len(texts), bool), []
+    whole, sides = np.ones(len(texts), bool), []
     words, starts = word_lists(texts)
     for spelled, encode in ((byte_level.spelled, lambda found: [byte_level.encode(" " + w) for w in found]),
                             (piece_bytes, lambda found: pieces.encode(found, num_threads=1))):
         spelled = pa.array(spelled, pa.binary())
-        tokens = token_lists(words, starts, encode)
-        joined = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, spelled.take(tokens.flatten())), b"")
-        whole &= pc.equal(joined, wanted).to_numpy(zero_copy_only=False)
+        tokens, same = token_lists(words, starts, encode, spelled)
+        whole &= same
         sides.append((tokens, pc.binary_length(spelled).cast(pa.int64())))
     if not whole.all():
         sides = [(pc.if_else(pa.array(whole), tokens, pa.array([[]] * len(texts), tokens.type)), lengths) for tokens, lengths in sides]
 
-    longest, n_a, n_b = pc.max(pc.binary_length(wanted)).as_py(), len(sides[0][1]), len(sides[1][1])
+    longest, n_a, n_b = 1 + 4 * max(len(t or "") for t in texts), len(sides[0][1]), len(sides[1][1])  # a character has at most four bytes
     a, b = (token_table(tokens, lengths, longest) for tokens, lengths in sides)
     last_a, last_b = common_ends(a, b)
     first = np.searchsorted(a["doc"].to_numpy()[last_a], np.arange(len(texts) + 1))
