@@ -6,17 +6,20 @@ documents agree on such a key with a probability that falls as their edit distan
 that share a key are compared by aligning their words; those whose edit similarity reaches the
 threshold are linked, and linked documents form a group.
 
-Texts with the same words are one text here: each stands for all of its copies. Within a key only
-links to its smallest document are tried first; pairs that these leave in different groups are then
-tried too, so groups of thousands of copies cost one comparison per copy.
+Texts with the same words are one text here: each stands for all of its copies. Within a key every
+document is compared with the smallest one only, the key's centre, so a group of thousands of copies
+costs one comparison per copy. Documents that turn out to differ from their centre may still be alike
+among themselves. They get new keys from what the centre lacks, which leaves out a passage that they
+all merely quote; documents that lie almost wholly inside the centre get keys from the part they
+share. Then the next round begins, until no two documents have a key in common.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +62,8 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, row
 
 
-def order_keys(found: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """``KEYS`` keys per row."""
+def order_keys(found: np.ndarray, row: np.ndarray, rows: int, taken: int = TAKEN) -> np.ndarray:
+    """``KEYS`` keys per row, each of ``taken`` shingles; rows without shingles have zeros."""
     keys = np.zeros((rows, KEYS), np.uint64)
     first = np.searchsorted(row, np.arange(rows))
     full = np.flatnonzero(np.diff(np.append(first, len(row))))
@@ -70,8 +73,8 @@ def order_keys(found: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
         value = (found ^ seed) * np.uint64(0xFF51AFD7ED558CCD)
         value ^= value >> np.uint64(32)
         value[value == _LAST] -= np.uint64(1)
-        place, hashes = np.full((rows, TAKEN), -1), np.zeros((rows, TAKEN), np.uint64)
-        for j in range(TAKEN):
+        place, hashes = np.full((rows, taken), -1), np.zeros((rows, taken), np.uint64)
+        for j in range(taken):
             least = np.full(rows, _LAST)
             least[full] = np.minimum.reduceat(value, first[full])
             at = np.flatnonzero(value == least[row])
@@ -80,7 +83,7 @@ def order_keys(found: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
             value[at] = _LAST
         ordered = np.take_along_axis(hashes, place.argsort(1, kind="stable"), 1)
         key = np.full(rows, k + 1, np.uint64)
-        for j in range(TAKEN):
+        for j in range(taken):
             key = tx.mix(key * np.uint64(31) + ordered[:, j])
         keys[:, k] = key
     return keys
@@ -161,24 +164,64 @@ def similar(a: list[np.ndarray], b: list[np.ndarray], threshold: float) -> np.nd
     return result
 
 
-def verified(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
-    """Those of the pairs (a, b) of document ids whose texts are similar."""
+def further_keys(centre: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], threshold: float) -> np.ndarray:
+    """Keys of each ``other`` text that differs from its ``centre``: ``2 * KEYS`` per row, 0 where there is none.
+
+    The first half comes from shingles that the centre lacks, if any words lie outside the shared
+    ones; the second from the shared shingles, if nearly all words lie inside them.
+    """
+    rows = len(other[1]) - 1
+    (theirs, their_row), (found, row) = shingles(*centre), shingles(*other)
+    tag = lambda hashes, rows: tx.mix(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    shared = np.isin(tag(found, row), tag(theirs, their_row))
+    first = np.searchsorted(row, np.arange(rows))
+    start = (np.arange(len(row)) - first[row] + other[1][row])[shared]
+    change = np.zeros(len(other[0]) + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, np.minimum(start + SHINGLE_WORDS, other[1][row[shared] + 1]), -1)
+    outside = tx.row_sums(np.cumsum(change[:-1]) == 0, other[1]) / np.maximum(np.diff(other[1]), 1)
+    own = order_keys(found[~shared], row[~shared], rows, 2)
+    inside = order_keys(found[shared], row[shared], rows, 1)
+    inside[outside > 1 - threshold] = 0
+    return np.concatenate([own, np.where(inside > 0, tx.mix(inside + np.uint64(1)), inside)], 1)
+
+
+def compared(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of document ids with ``alike``, and further keys of b where the texts are not."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def compare(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                sides = []
-                for side in ("text_a", "text_b"):
-                    hashes, bounds = word_hashes(*tx.text_bytes(part.column(side)))
-                    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-                    sides.append([hashes[x:y] for x, y in zip(bounds[:-1], bounds[1:])])
-                keep = pa.array(similar(*sides, threshold))
-                yield pa.RecordBatch.from_arrays([part.column("a").filter(keep), part.column("b").filter(keep)], ["a", "b"])
+            for part, _, _ in tx.pieces(iter([batch]), "text_b"):
+                a, b = (word_hashes(*tx.text_bytes(part.column(side))) for side in ("text_a", "text_b"))
+                short = [[(hashes[x:y] >> np.uint64(32)).astype(np.uint32) for x, y in zip(bounds[:-1], bounds[1:])] for hashes, bounds in (a, b)]
+                alike = similar(*short, threshold)
+                keys = further_keys(a, b, threshold).view(np.int64)
+                keys[alike] = 0
+                ends = np.append(0, np.cumsum((keys != 0).sum(1))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(alike),
+                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[keys != 0]))], ["a", "b", "alike", "keys"])
 
     return (pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-            .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b").mapInArrow(compare, "a long, b long"))
+            .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, alike boolean, keys array<long>"))
+
+
+def linked_pairs(members: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of similar documents that connect all those found through the keys of ``members`` (first, key)."""
+    done: list[DataFrame] = []
+    while True:
+        centres = members.groupBy("key").agg(F.min("first").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+        pairs = members.join(centres, "key").where("first <> a").select("a", F.col("first").alias("b")).distinct()
+        for earlier in done:
+            pairs = pairs.join(earlier.select("a", "b"), ["a", "b"], "left_anti")
+        done.append(stored(compared(pairs, documents, threshold), "compared"))
+        if done[-1].where("not alike").isEmpty():
+            break
+        # New keys hold within one centre: all its documents lack or share the same text.
+        members = (done[-1].where("not alike").select("a", F.col("b").alias("first"), F.explode("keys").alias("key"))
+                   .select("first", F.xxhash64("a", "key").alias("key")))
+    return reduce(DataFrame.unionByName, [found.where("alike").select("a", "b") for found in done])
 
 
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -190,26 +233,8 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
     """
     signed = stored(signatures(documents), "signatures")
     # Of equal texts, the smallest id stands for all.
-    copies = signed.where("words > 0").groupBy("name", "name2").agg(
-        F.min("doc_id").alias("first"), F.min("words").alias("words"), F.min("keys").alias("keys"))
-    members = copies.select("first", "words", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min("first").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(shared, "key"), "key-members")
-    length_fits = lambda a, b: F.least(a, b) >= F.floor(threshold * F.greatest(a, b))
-    stars = members.where("first <> centre").select(F.col("centre").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(verified(stars, documents, threshold), "links")
-    groups = connected_groups(links)
-    # What a key's smallest document did not bring together is compared pair by pair.
-    placed = members.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn("group", F.coalesce("group", "first"))
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    placed = stored(placed.join(split, "key").select("key", "first", "centre", "group", "words"), "split-keys")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.first") < F.col("y.first")) & (F.col("x.group") != F.col("y.group"))
-                   & (F.col("x.first") != F.col("x.centre")) & length_fits(F.col("x.words"), F.col("y.words")))
-            .select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct())
-    more = stored(verified(rest, documents, threshold), "links")
-    if not more.isEmpty():
-        groups = connected_groups(groups.select(F.col("id").alias("a"), F.col("group").alias("b")).unionByName(more))
+    copies = signed.where("words > 0").groupBy("name", "name2").agg(F.min("doc_id").alias("first"), F.min("keys").alias("keys"))
+    groups = connected_groups(linked_pairs(copies.select("first", F.explode("keys").alias("key")), documents, threshold))
     stands_for = signed.where("words > 0").join(copies.select("name", "name2", "first"), ["name", "name2"]).select("doc_id", "first")
     return (signed.select("doc_id").distinct().join(stands_for.groupBy("doc_id").agg(F.min("first").alias("first")), "doc_id", "left")
             .join(groups.select(F.col("id").alias("first"), "group"), "first", "left")

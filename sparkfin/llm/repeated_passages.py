@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfin.llm import text as tx
-from sparkfin.llm.broadcasts import small_side
 from sparkfin.llm.store import stored
 
 LENGTH, ANCHOR = 50, 20
 #: Contexts are transformed together up to about this many bytes.
 TRANSFORM_BYTES = 3_000_000
+#: Bytes of text whose contexts one task judges.
+TASK_BYTES = 8_000_000
 #: An anchor is crowded from about this many different contexts; one document in ``SAMPLED`` is looked at.
 CROWD, SAMPLED = 2_000, 50
 _SIDE = (LENGTH - ANCHOR) // 2
@@ -280,12 +281,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     short texts have none. Rows that repeat a doc_id do not count as earlier than one another.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # A stated number of partitions keeps adaptive execution from merging them by their small compressed size.
+    tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES + 1
     judged = stored(context_rows(texts, crowded_anchors(texts))
-                    .repartition(F.shiftright("key", 24)).mapInArrow(_judge, "doc_id long, place long, anchor long, open boolean"), "anchors")
+                    .repartition(tasks, F.shiftright("key", 24)).mapInArrow(_judge, "doc_id long, place long, anchor long, open boolean"), "anchors")
     open_ = judged.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
-    expanded = (texts.join(small_side(stored(open_, "open-contexts")), "doc_id")
+    expanded = (texts.join(stored(open_, "open-contexts"), "doc_id")
                 .mapInArrow(_contexts, "doc_id long, place long, anchor long, context binary")
-                .repartition("anchor").mapInArrow(_expand, "doc_id long, place long"))
+                .repartition(tasks, "anchor").mapInArrow(_expand, "doc_id long, place long"))
     covered = judged.where("not open").select("doc_id", "place").unionByName(expanded)
     return (covered.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
             .mapInArrow(_merge, "doc_id long, spans array<struct<start: long, stop: long>>"))
@@ -310,5 +313,5 @@ def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .join(small_side(stored(spans, "repeated-spans")), "doc_id", "left")
+            .join(stored(spans, "repeated-spans"), "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
