@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfin.functions.periods import add_months, to_date
-from sparkfin.operators import journal, revenue, workforce
+from sparkfin.operators import journal, revenue, schedules, workforce
 
 REVENUE, GROSS_PROFIT, TOTAL = "CSM Revenue", "CSM Gross Profit", "Total"
 
@@ -41,6 +41,38 @@ def _figures(rows: DataFrame, months: list[dt.date], metrics: dict[str, Callable
     return rows.agg(listed.alias("metrics")).select(F.inline("metrics"))
 
 
+def subledger_reconciliation(gl: DataFrame, items: DataFrame, as_of) -> DataFrame:
+    """Journal balance of each account that has a subledger, the subledger's own total, and the difference.
+
+    Assets are debit positive; accumulated depreciation and liabilities are credit positive.
+    """
+    as_of = to_date(as_of)
+    month = as_of.replace(day=1)
+    items = items.filter(F.col("start_month") <= F.lit(as_of))
+    assets = schedules.depreciation(items, month)
+    loans = schedules.loan_schedule(items, keep=["amount"])
+    paid = F.sum(F.when(F.col("due_month") <= F.lit(as_of), F.col("principal_paid")))
+    owed = loans.groupBy("item_id").agg((F.first("amount") - F.coalesce(paid, F.lit(0))).alias("owed"))
+    subledgers = {
+        "1100": (1, journal.receivables_aging(gl, as_of), "balance"),
+        "1200": (1, schedules.prepaid_amortization(items, month), "balance"),
+        "1500": (1, assets, "cost"),
+        "1590": (-1, assets, "accumulated"),
+        "2000": (-1, journal.payables_aging(gl, as_of), "balance"),
+        "2200": (-1, schedules.deferred_revenue(items, month), "deferred"),
+        "2500": (-1, owed, "owed")}
+    own = reduce(DataFrame.unionByName, [
+        rows.agg(F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias("subledger_balance"))
+        .select(F.lit(code).alias("account_code"), F.lit(sign).alias("sign"), "subledger_balance")
+        for code, (sign, rows, amount) in subledgers.items()])
+    lines = journal.journal_lines(gl.filter((F.col("posted") <= F.lit(as_of)) & journal.account_code().isin(*subledgers)))
+    booked = lines.groupBy(F.col("code").alias("account_code")).agg(F.sum("amount").alias("booked"))
+    balance = F.coalesce(F.col("booked") * F.col("sign"), F.lit(0)).cast("decimal(28,2)")
+    return (own.join(booked, "account_code", "left").withColumn("journal_balance", balance)
+            .select("account_code", "journal_balance", "subledger_balance",
+                    (F.col("journal_balance") - F.col("subledger_balance")).cast("decimal(28,2)").alias("difference")))
+
+
 def board_deck(ledger: DataFrame, accounts: DataFrame, gl: DataFrame, staff: DataFrame, month) -> DataFrame:
     """Key figures of profit, cash, customers and staff for a month, the month before and a year before.
 

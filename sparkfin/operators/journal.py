@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkfin.functions.periods import add_months, to_date
@@ -153,6 +153,62 @@ def receivables_summary(gl: DataFrame, as_of, months: int = 6) -> DataFrame:
     return out.select("month_end", "customers", "open_balance", "credit_balance", *names, *shares, dso.alias("dso"))
 
 
+def before_in_day(lines: DataFrame, value: str, newest_first: bool = False, entries: int = 10_000) -> DataFrame:
+    """``lines`` with ``before_in_day``: what the party's lines of the same day that come before add up to.
+
+    Lines are ordered by entry and line number. A crowded day is summed in ranges of ``entries``
+    entry ids, so its lines spread over tasks and only one row per range is ordered in one place.
+    """
+    def before(total: str, day_part: WindowSpec, *order: str) -> Column:
+        by = [F.desc(c) if newest_first else F.asc(c) for c in order]
+        return F.coalesce(F.sum(total).over(day_part.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)), zero())
+
+    lines = lines.withColumn("entry_range", F.floor(F.col("entry_id") / entries))
+    ranges = lines.groupBy("party_id", "posted", "entry_range").agg(F.sum(value).alias("range_total"))
+    ranges = ranges.select("party_id", "posted", "entry_range",
+                           before("range_total", Window.partitionBy("party_id", "posted"), "entry_range").alias("before_range"))
+    within = before(value, Window.partitionBy("party_id", "posted", "entry_range"), "entry_id", "line_no")
+    return (lines.withColumn("before_line", within).join(ranges, ["party_id", "posted", "entry_range"])
+            .withColumn("before_in_day", dec(F.col("before_range") + F.col("before_line")))
+            .drop("entry_range", "before_range", "before_line"))
+
+
+def invoice_settlement(gl: DataFrame, as_of) -> DataFrame:
+    """What each invoice still has open, when payments settled it and how late, oldest invoices paid first.
+
+    Invoices are laid end to end in posting order, and so are the credits; an invoice is settled on
+    the day whose credits reach its end. Per customer only days are compared, whose number the
+    calendar bounds; an invoice then looks at the few credit days that fall within its own day's stretch.
+    """
+    as_of = to_date(as_of)
+    lines = journal_lines(gl.filter((F.col("posted") <= F.lit(as_of)) & F.col("party_id").isNotNull()), RECEIVABLES)
+    amount = F.col("amount")
+    days = lines.groupBy("party_id", "posted").agg(
+        F.coalesce(F.sum(F.when(amount > 0, amount)), zero()).alias("invoiced"),
+        F.coalesce(F.sum(F.when(amount < 0, -amount)), zero()).alias("credited"))
+    so_far = Window.partitionBy("party_id").orderBy("posted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.select("party_id", "posted", "invoiced", "credited", F.sum("invoiced").over(so_far).alias("claimed"),
+                       F.sum("credited").over(so_far).alias("paid"))
+    credits = days.groupBy("party_id").agg(
+        F.max("paid").alias("paid_in_all"),
+        F.sort_array(F.collect_list(F.when(F.col("credited") > 0, F.struct("paid", F.col("posted").alias("day"))))).alias("credits"))
+    # A credit day settles invoices of this day if its stretch overlaps the day's own.
+    earlier = F.col("claimed") - F.col("invoiced")
+    days = (days.filter("invoiced > 0").join(credits, "party_id")
+            .withColumn("reaching", F.filter("credits", lambda c: c.paid > earlier))
+            .withColumn("within", F.size(F.filter("reaching", lambda c: c.paid < F.col("claimed"))))
+            .select("party_id", "posted", earlier.alias("before_day"), "paid_in_all", F.slice("reaching", 1, F.col("within") + 1).alias("credits")))
+    invoices = before_in_day(lines.filter(amount > 0).select("entry_id", "line_no", "party_id", "posted", "due_date", "amount"), "amount")
+    claim = F.col("before_day") + F.col("before_in_day") + amount
+    settling = F.try_element_at(F.filter("credits", lambda c: c.paid >= F.col("claim")), F.lit(1))["day"]
+    out = (invoices.join(days, ["party_id", "posted"]).withColumn("claim", claim)
+           .withColumn("open_amount", dec(F.greatest(F.least(F.col("claim") - F.col("paid_in_all"), amount), zero())))
+           .withColumn("settled_on", F.when(F.col("open_amount") == 0, F.greatest(settling, "posted"))))
+    return out.select("entry_id", "line_no", "party_id", "posted", "due_date", "amount", "open_amount", "settled_on",
+                      F.datediff("settled_on", "posted").alias("days_to_pay"),
+                      F.datediff(F.coalesce("settled_on", F.lit(as_of)), "due_date").alias("days_late"))
+
+
 def payables_aging(gl: DataFrame, as_of) -> DataFrame:
     """Open payable balance per vendor by days past due, newest bills kept open first.
 
@@ -173,9 +229,7 @@ def payables_aging(gl: DataFrame, as_of) -> DataFrame:
     bills = lines.filter(F.col("amount") < 0).select(
         "party_id", "posted", "entry_id", "line_no", dec(-F.col("amount")).alias("open_amount"),
         F.coalesce(F.col("due_date"), F.col("posted")).alias("due"))
-    within = Window.partitionBy("party_id", "posted").orderBy(F.desc("entry_id"), F.desc("line_no")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    bills = bills.withColumn("before_in_day", F.coalesce(F.sum("open_amount").over(within), zero()))
+    bills = before_in_day(bills, "open_amount", newest_first=True)
     # Every party-day drives the result, so parties whose lines are all payments still appear.
     b = days.join(bills, ["party_id", "posted"], "left")
     newer = F.col("before_day") + F.col("before_in_day")

@@ -367,6 +367,21 @@ def scenario_forecast(ledger: DataFrame, year: int,
     return monthly.unionByName(totals)
 
 
+def forecast_vs_actual(ledger: DataFrame, run_rate_months: int = 3) -> DataFrame:
+    """Actual revenue of each category and month against the run rate of the months before it.
+
+    The run rate is the mean of the category's last ``run_rate_months`` earlier months with revenue
+    rows. A category's first month has no forecast and is left out, as are rows without a category.
+    """
+    revenue = ledger.filter((F.col(METRIC) == REVENUE) & F.col(CATEGORY).isNotNull())
+    months = revenue.groupBy(CATEGORY, F.trunc(MONTH, "month").alias("month")).agg(dec(F.sum(VALUE)).alias("actual"))
+    earlier = Window.partitionBy(CATEGORY).orderBy("month").rowsBetween(-run_rate_months, -1)
+    out = months.withColumn("forecast", dec(F.round(F.avg("actual").over(earlier), 2))).filter("forecast IS NOT NULL")
+    variance = F.col("actual") - F.col("forecast")
+    pct = F.when(F.col("forecast") != 0, variance.cast("double") / F.abs("forecast").cast("double") * 100)
+    return out.select(CATEGORY, "month", "forecast", "actual", dec(variance).alias("variance"), pct.alias("variance_pct"))
+
+
 def budget_variance(ledger: DataFrame, year: int, budget_growth: float = 10.0) -> DataFrame:
     """Actual totals against last year's same month grown by ``budget_growth`` %, and the prior month."""
     rows = total_rows(ledger).filter(

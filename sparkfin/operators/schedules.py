@@ -6,7 +6,7 @@ and each reported amount is rounded half-up to cents on its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from sparkfin.functions.periods import add_months, to_date
 
 
+#: Accounts debited and credited by the monthly entry of each kind of item.
+POSTING_ACCOUNTS = {"asset": ("6800 Depreciation", "1590 Accumulated Depreciation"), "prepaid": ("6200 Software", "1200 Prepaid Expenses"),
+                    "deferred": ("2200 Deferred Revenue", "4000 Subscription Revenue")}
+
+
 def dec(c: Column | str, precision: int = 18) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.cast(f"decimal({precision},2)")
@@ -135,3 +140,29 @@ def deferred_revenue(items: DataFrame, as_of_month, horizon: int = 12) -> DataFr
     return t.groupBy("category").agg(
         F.count(F.lit(1)).alias("contracts"),
         *[dec(F.sum(c), 28).alias(c) for c in ("recognized", "deferred", "next_12", "later")])
+
+
+def month_end_postings(items: DataFrame, to_month) -> DataFrame:
+    """What depreciation, prepaid amortization and revenue recognition post for each item and month up to ``to_month``.
+
+    Each amount is the rounded total by its month less the one by the month before, so an item's
+    postings add up to its amount with no cent left over.
+    """
+    last = F.lit(to_date(to_month))
+    asset, term = F.col("kind") == "asset", F.col("kind").isin("prepaid", "deferred")
+    months = F.when(asset, F.col("periods")).when(term, months_inclusive("start_month", "end_month"))
+    k = (items.withColumn("months", months).filter("months > 0")
+         .withColumn("elapsed", F.least("months", months_inclusive("start_month", last))).filter("elapsed > 0")
+         .select("item_id", "kind", "amount", "start_month", "months", F.explode(F.sequence(F.lit(1), F.col("elapsed"))).alias("k")))
+    total = _prorate(F.col("amount"), F.col("k"), F.col("months"))
+    before = _prorate(F.col("amount"), F.col("k") - 1, F.col("months"))
+    return k.select("item_id", F.add_months(F.trunc("start_month", "month"), F.col("k").cast("int") - 1).alias("month"), "kind",
+                    dec(total - before).alias("posted"), dec(F.col("amount") - total).alias("balance")).filter("posted <> 0")
+
+
+def posting_lines(postings: DataFrame, accounts: Mapping[str, tuple[str, str]] = POSTING_ACCOUNTS) -> DataFrame:
+    """Two journal lines per posting, debit first, that cancel out; they are posted on the month's last day."""
+    sides = F.create_map(*[x for kind, (debit, credit) in accounts.items() for x in (F.lit(kind), F.array(F.lit(debit), F.lit(credit)))])
+    return (postings.select("item_id", "month", "posted", F.posexplode(sides[F.col("kind")]).alias("side", "account"))
+            .select("item_id", (F.col("side") + 1).alias("line_no"), F.last_day("month").alias("posted"), "account",
+                    dec(F.when(F.col("side") == 0, F.col("posted")).otherwise(-F.col("posted"))).alias("amount")))

@@ -84,6 +84,27 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _gl(spark, data_dir))
 
 
+def invoice_settlement(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Open amount, settlement day and delay of every customer invoice."""
+    return jr.invoice_settlement(_gl(spark, data_dir), as_of)
+
+
+def month_end_postings(spark: SparkSession, data_dir: str, to_month=AS_OF_MONTH, out_dir: str | None = None) -> DataFrame:
+    """Monthly postings of all schedule items.
+
+    Writes their journal entries, two lines each, as Parquet into a new version folder below ``out_dir``.
+    """
+    postings = sch.month_end_postings(_items(spark, data_dir), to_month)
+    run = new_version(out_dir or new_work_dir(spark, "postings"))
+    sch.posting_lines(postings).write.parquet(f"{run}/entries")
+    return postings
+
+
+def subledger_reconciliation(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Journal accounts against the subledgers behind them."""
+    return board.subledger_reconciliation(_gl(spark, data_dir), _items(spark, data_dir), as_of)
+
+
 def board_deck(spark: SparkSession, data_dir: str, month=AS_OF_MONTH) -> DataFrame:
     """The monthly board package."""
     return board.board_deck(read_table(spark, data_dir, "product_ledger"), read_table(spark, data_dir, "account_revenue"),
@@ -354,3 +375,49 @@ SELECT CAST(year(due_month) AS INTEGER) AS year, count(DISTINCT item_id) AS loan
     AS weighted_rate_pct
 FROM p GROUP BY GROUPING SETS ((year(due_month)), ())
 """
+
+INVOICE_SETTLEMENT_SQL = f"""
+WITH l AS (SELECT * FROM {_LINES} x WHERE posted <= DATE '2026-06-30' AND code = '1100' AND party_id IS NOT NULL),
+i AS (SELECT *, sum(amount) OVER (PARTITION BY party_id ORDER BY posted, entry_id, line_no ROWS UNBOUNDED PRECEDING) AS claim
+      FROM l WHERE amount > 0),
+c AS (SELECT party_id, posted AS day, sum(-sum(amount)) OVER (PARTITION BY party_id ORDER BY posted) AS paid
+      FROM l WHERE amount < 0 GROUP BY 1, 2),
+s AS (SELECT i.entry_id, i.line_no, i.party_id, i.posted, i.due_date, i.amount, claim, coalesce(max(paid), 0) AS paid_in_all,
+             min(CASE WHEN paid >= claim THEN greatest(day, i.posted) END) AS settled_on
+      FROM i LEFT JOIN c USING (party_id) GROUP BY ALL)
+SELECT entry_id, line_no, party_id, posted, due_date, amount,
+       CAST(greatest(least(claim - paid_in_all, amount), 0) AS DECIMAL(28,2)) AS open_amount, settled_on,
+       date_diff('day', posted, settled_on) AS days_to_pay,
+       date_diff('day', due_date, coalesce(settled_on, DATE '2026-06-30')) AS days_late
+FROM s
+"""
+
+MONTH_END_POSTINGS_SQL = f"""
+WITH t AS (SELECT *, {_CENTS} AS c, CASE kind WHEN 'asset' THEN periods ELSE date_diff('month', start_month, end_month) + 1 END AS n
+           FROM schedule_items WHERE kind IN ('asset', 'prepaid', 'deferred')),
+k AS (SELECT *, unnest(range(1, least(n, date_diff('month', start_month, DATE '2026-06-01') + 1) + 1)) AS k FROM t WHERE n > 0),
+p AS (SELECT *, {cents_half_up_sql("c * k", "n")} AS total, {cents_half_up_sql("c * (k - 1)", "n")} AS before FROM k)
+SELECT item_id, CAST(date_trunc('month', start_month) + to_months(CAST(k - 1 AS INTEGER)) AS DATE) AS month, kind,
+       CAST(total - before AS DECIMAL(18,2)) AS posted, CAST(amount - total AS DECIMAL(18,2)) AS balance
+FROM p WHERE total <> before
+"""
+
+SUBLEDGER_RECONCILIATION_SQL = f"""
+WITH started AS (SELECT item_id FROM schedule_items WHERE start_month <= DATE '2026-06-30'),
+deferred AS (SELECT s.amount - coalesce(sum(p.posted), 0) AS left_over
+             FROM schedule_items s JOIN started USING (item_id) LEFT JOIN ({MONTH_END_POSTINGS_SQL}) p USING (item_id)
+             WHERE s.kind = 'deferred' AND s.end_month >= s.start_month GROUP BY s.item_id, s.amount),
+loans AS (SELECT s.amount - coalesce(sum(CASE WHEN l.due_month <= DATE '2026-06-30' THEN l.principal_paid END), 0) AS owed
+          FROM ({LOAN_SCHEDULE_SQL}) l JOIN schedule_items s USING (item_id) JOIN started USING (item_id) GROUP BY s.item_id, s.amount),
+own AS (SELECT '1100' AS account_code, 1 AS sign, (SELECT sum(balance) FROM ({RECEIVABLES_AGING_SQL})) AS b
+        UNION ALL SELECT '2000', -1, (SELECT sum(balance) FROM ({PAYABLES_AGING_SQL}))
+        UNION ALL SELECT '1500', 1, (SELECT sum(cost) FROM ({DEPRECIATION_SQL}) JOIN started USING (item_id))
+        UNION ALL SELECT '1590', -1, (SELECT sum(accumulated) FROM ({DEPRECIATION_SQL}) JOIN started USING (item_id))
+        UNION ALL SELECT '1200', 1, (SELECT sum(balance) FROM ({PREPAID_AMORTIZATION_SQL}) JOIN started USING (item_id))
+        UNION ALL SELECT '2200', -1, (SELECT sum(left_over) FROM deferred)
+        UNION ALL SELECT '2500', -1, (SELECT sum(owed) FROM loans)),
+j AS (SELECT code, sum(amount) AS booked FROM {_LINES} x WHERE posted <= DATE '2026-06-30' GROUP BY 1)
+SELECT account_code, CAST(coalesce(booked * sign, 0) AS DECIMAL(28,2)) AS journal_balance, CAST(coalesce(b, 0) AS DECIMAL(28,2)) AS subledger_balance,
+       CAST(coalesce(booked * sign, 0) - coalesce(b, 0) AS DECIMAL(28,2)) AS difference
+FROM own LEFT JOIN j ON code = account_code
+"""

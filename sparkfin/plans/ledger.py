@@ -127,6 +127,11 @@ def scenario_forecast(spark: SparkSession, data_dir: str, year: int = 2026) -> D
     return led.scenario_forecast(_ledger(spark, data_dir), year)
 
 
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue per category against the forecast from the months before it."""
+    return led.forecast_vs_actual(_ledger(spark, data_dir))
+
+
 def budget_variance(spark: SparkSession, data_dir: str, year: int = 2026, budget_growth: float = 10.0) -> DataFrame:
     """Actual totals against a prior-year-based budget and the prior month."""
     return led.budget_variance(_ledger(spark, data_dir), year, budget_growth)
@@ -406,3 +411,15 @@ SELECT l.month AS latest_month, l.revenue, l.gross_profit, l.margin_pct, s.chang
        s.ebitda_proxy_pct, (SELECT count(*) FROM staff_records WHERE roleState = 'ACTIVE') AS headcount
 FROM l, s
 """
+
+FORECAST_VS_ACTUAL_SQL = """
+WITH m AS (SELECT product_category, CAST(date_trunc('month', month_year) AS DATE) AS month, sum(value) AS actual
+           FROM product_ledger WHERE metric_type = 'CSM Revenue' AND product_category IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, CAST(sum(actual * 100) OVER p AS HUGEINT) AS cents, count(*) OVER p AS n FROM m
+      WINDOW p AS (PARTITION BY product_category ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)),
+f AS (SELECT *, CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) AS DECIMAL(30,0)) * 0.01 AS forecast FROM w WHERE n > 0)
+SELECT product_category, month, CAST(forecast AS DECIMAL(28,2)) AS forecast, CAST(actual AS DECIMAL(28,2)) AS actual,
+       CAST(actual - forecast AS DECIMAL(28,2)) AS variance,
+       CASE WHEN forecast <> 0 THEN CAST(actual - forecast AS DOUBLE) / abs(CAST(forecast AS DOUBLE)) * 100 END AS variance_pct
+FROM f
+"""

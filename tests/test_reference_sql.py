@@ -73,6 +73,10 @@ CASES = [
     (A.revenue_reconciliation, A.REVENUE_RECONCILIATION_SQL),
     (A.fixed_asset_summary, A.FIXED_ASSET_SUMMARY_SQL),
     (A.debt_maturity, A.DEBT_MATURITY_SQL),
+    (A.invoice_settlement, A.INVOICE_SETTLEMENT_SQL),
+    (A.month_end_postings, A.MONTH_END_POSTINGS_SQL),
+    (A.subledger_reconciliation, A.SUBLEDGER_RECONCILIATION_SQL),
+    (L.forecast_vs_actual, L.FORECAST_VS_ACTUAL_SQL),
     (R.revenue_cohorts, R.REVENUE_COHORTS_SQL),
     (R.revenue_restatements, R.REVENUE_RESTATEMENTS_SQL),
     (W.employee_calculated_fields, W.EMPLOYEE_CALCULATED_FIELDS_SQL),
