@@ -213,15 +213,15 @@ def linked_pairs(members: DataFrame, documents: DataFrame, threshold: float) ->
     while True:
         centres = members.groupBy("key").agg(F.min("first").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
         pairs = members.join(centres, "key").where("first <> a").select("a", F.col("first").alias("b")).distinct()
-        for earlier in done:
-            pairs = pairs.join(earlier.select("a", "b"), ["a", "b"], "left_anti")
+        if done:
+            pairs = pairs.join(reduce(DataFrame.unionByName, done).select("a", "b"), ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, done).where("alike").select("a", "b") if done else pairs
         done.append(stored(compared(pairs, documents, threshold), "compared"))
-        if done[-1].where("not alike").isEmpty():
-            break
         # New keys hold within one centre: all its documents lack or share the same text.
         members = (done[-1].where("not alike").select("a", F.col("b").alias("first"), F.explode("keys").alias("key"))
                    .select("first", F.xxhash64("a", "key").alias("key")))
-    return reduce(DataFrame.unionByName, [found.where("alike").select("a", "b") for found in done])
 
 
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
