@@ -5,6 +5,7 @@ import pytest
 from sparkfin.plans import accounting as A
 from sparkfin.plans import ledger as L
 from sparkfin.plans import revenue as R
+from sparkfin.plans import streams as S
 from sparkfin.plans import workforce as W
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -76,6 +77,7 @@ CASES = [
     (A.invoice_settlement, A.INVOICE_SETTLEMENT_SQL),
     (A.month_end_postings, A.MONTH_END_POSTINGS_SQL),
     (A.subledger_reconciliation, A.SUBLEDGER_RECONCILIATION_SQL),
+    (S.account_balances_stream, S.ACCOUNT_BALANCES_SQL),
     (L.forecast_vs_actual, L.FORECAST_VS_ACTUAL_SQL),
     (R.revenue_cohorts, R.REVENUE_COHORTS_SQL),
     (R.revenue_restatements, R.REVENUE_RESTATEMENTS_SQL),

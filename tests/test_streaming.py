@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from sparkfin.operators import revenue
 from sparkfin.sources import batches
-from sparkfin.sources.tables import ACCOUNT_REVENUE
+from sparkfin.sources.tables import ACCOUNT_REVENUE, GL_LINES
+from sparkfin.streaming.balances import balances_from_state, run_balances_stream
 from sparkfin.streaming.revenue import add_batch, monthly_revenue_from_state, run_revenue_stream
 
 D = dt.date
@@ -37,3 +38,19 @@ def test_merged_batches_count_once(spark, scratch):
     assert [(b.first, b.last) for b in batches.committed_batches(spark, f"{scratch}/partials")] == [(0, 7), (8, 8)]
     got = {r.month: (r.revenue, r.customers) for r in monthly_revenue_from_state(spark, scratch).collect()}
     assert got == {D(2025, 1, 1): (0 + 2 + 4 + 6 + 8, 2), D(2025, 2, 1): (1 + 3 + 5 + 7, 2)}
+
+
+def test_balances_count_repeated_lines_once_and_take_in_late_ones(spark, scratch):
+    """Made-up lines: the second file repeats a line of the first and brings one for an earlier month."""
+    src, state = f"{scratch}/feed", f"{scratch}/state"
+
+    def deliver(name, *lines):
+        rows = spark.createDataFrame(lines, "entry_id bigint, line_no int, posted date, amount decimal(18,2)")
+        rows = rows.selectExpr("*", "'1000 Cash' AS account", "'asset' AS section")
+        missing = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in GL_LINES if f.name not in rows.columns]
+        rows.selectExpr("*", *missing).select(*GL_LINES.fieldNames()).write.parquet(f"{src}/{name}")
+        run_balances_stream(spark, f"{src}/*", state, base_path=src)
+        return {r.month.month: (r.line_count, r.movement, r.closing) for r in balances_from_state(spark, state).collect()}
+
+    assert deliver("a", (1, 1, D(2026, 3, 9), Decimal(5)), (1, 2, D(2026, 3, 9), Decimal(2))) == {3: (2, 7, 7)}
+    assert deliver("b", (1, 1, D(2026, 3, 9), Decimal(5)), (2, 1, D(2026, 1, 31), Decimal(-4))) == {1: (1, -4, -4), 3: (2, 7, 3)}
