@@ -55,6 +55,17 @@ def test_near_duplicates_are_linked_whatever_else_shares_their_key(spark):
     assert len(sharing) > 50 and all(groups[k] == groups[k + 1] for k in sharing)
 
 
+def test_copies_are_found_among_documents_that_quote_one_passage(spark):
+    """Made-up texts, half of each a passage that all share; every text has a copy with two other words."""
+    passage, rows = sentences(50, 60), []
+    for k in range(250):
+        words = f"{sentences(20_000 + k, 30)} {passage} {sentences(30_000 + k, 30)}".split()
+        rows += [(k, " ".join(words)), (1000 + k, " ".join("new" if j in (7, 99) else w for j, w in enumerate(words)))]
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(groups[k] == k and groups[1000 + k] in (k, 1000 + k) for k in range(250))
+    assert sum(groups[1000 + k] == k for k in range(250)) >= 0.99 * 250
+
+
 def assert_passages_match_brute_force(documents):
     kept = {r.doc_id: bytes(r.kept) for r in without_spans(documents, repeated_spans(documents)).collect()}
     first: dict[bytes, int] = {}
