@@ -209,8 +209,10 @@ def invoice_settlement(gl: DataFrame, as_of) -> DataFrame:
                       F.datediff(F.coalesce("settled_on", F.lit(as_of)), "due_date").alias("days_late"))
 
 
-def payables_aging(gl: DataFrame, as_of) -> DataFrame:
-    """Open payable balance per vendor by days past due, newest bills kept open first.
+def open_bills(gl: DataFrame, as_of) -> DataFrame:
+    """party_id, balance, due and open_part of every bill, newest bills kept open first.
+
+    A vendor without bills has rows too, with due NULL and nothing open.
 
     Per party and posting day one aggregation gives both the net movement (for the balance) and
     the bills' total (for the newest-first running sum); the lines are scanned twice, once for
@@ -234,11 +236,15 @@ def payables_aging(gl: DataFrame, as_of) -> DataFrame:
     b = days.join(bills, ["party_id", "posted"], "left")
     newer = F.col("before_day") + F.col("before_in_day")
     assigned = F.greatest(F.least(F.col("open_amount"), F.col("balance") - newer), zero())
-    past_due = F.datediff(F.lit(as_of), F.col("due"))
-    cases = _bucket_case(past_due, PAYABLE_BUCKETS)
-    out = b.groupBy("party_id").agg(
+    return b.select("party_id", "balance", "due", assigned.alias("open_part"))
+
+
+def payables_aging(gl: DataFrame, as_of) -> DataFrame:
+    """Open payable balance per vendor by days past due."""
+    cases = _bucket_case(F.datediff(F.lit(to_date(as_of)), F.col("due")), PAYABLE_BUCKETS)
+    out = open_bills(gl, as_of).groupBy("party_id").agg(
         F.first("balance").alias("balance"),
-        *[dec(F.coalesce(F.sum(F.when(c, assigned)), zero())).alias(n) for n, c in cases])
+        *[dec(F.coalesce(F.sum(F.when(c, F.col("open_part"))), zero())).alias(n) for n, c in cases])
     out = out.filter(F.col("balance") != 0)
     return out.select("party_id", "balance",
                       *[dec(F.when(F.col("balance") > 0, F.coalesce(F.col(n), zero())).otherwise(zero())).alias(n)
@@ -354,6 +360,35 @@ def cash_13_week(gl: DataFrame, start, min_cash: float = 0.0, weeks: int = 13) -
                     lowest.alias("lowest"), (F.col("closing") < F.lit(min_cash)).alias("below_minimum"))
 
 
+def cash_projection(gl: DataFrame, as_of, weeks: int = 13) -> DataFrame:
+    """Cash of the coming ``weeks``: open invoices and bills when they fall due, and the usual other operating cash.
+
+    Overdue parts are expected in the first week. Other operating cash is the weekly mean of the same
+    number of weeks before, over lines that name no customer or vendor.
+    """
+    as_of = to_date(as_of)
+    cash = cash_lines(gl.filter(F.col("posted") <= F.lit(as_of)))
+    usual = (F.col("activity") == "operating") & F.col("party_id").isNull() & (F.col("posted") > F.lit(as_of - dt.timedelta(days=7 * weeks)))
+    opening = cash.agg(dec(F.coalesce(F.sum("amount"), zero()))).scalar()
+    other = cash.agg(dec(F.round(F.coalesce(F.sum(F.when(usual, F.col("amount"))), zero()) / weeks, 2))).scalar()
+
+    def due_by_week(parts: DataFrame, due: Column, amount: str, name: str) -> DataFrame:
+        week = F.greatest(F.ceil(F.datediff(due, F.lit(as_of)) / 7), F.lit(1)).cast("int")
+        return parts.filter(F.col(amount) > 0).groupBy(week.alias("week")).agg(F.sum(amount).alias(name))
+
+    collections = due_by_week(invoice_settlement(gl, as_of), F.coalesce("due_date", "posted"), "open_amount", "collections")
+    payments = due_by_week(open_bills(gl, as_of), F.col("due"), "open_part", "vendor_payments")
+    w = gl.sparkSession.range(1, weeks + 1).select(F.col("id").cast("int").alias("week")).join(collections, "week", "left").join(payments, "week", "left")
+    w = w.select("week", *[dec(F.coalesce(c, zero())).alias(c) for c in ("collections", "vendor_payments")], other.alias("other_operating"))
+    w = w.withColumn("net", dec(F.col("collections") - F.col("vendor_payments") + F.col("other_operating")))
+    # One row per week: the windows are as small as the report.
+    so_far = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = w.withColumn("closing", dec(F.sum("net").over(so_far) + opening)).withColumn("opening", dec(F.col("closing") - F.col("net")))
+    lowest = F.row_number().over(Window.orderBy("closing", "week")) == 1
+    return w.select("week", F.date_add(F.lit(as_of), F.col("week") * 7).alias("week_end"), "opening", "collections", "vendor_payments",
+                    "other_operating", "net", "closing", lowest.alias("lowest"))
+
+
 def indirect_section(sections=INDIRECT_SECTIONS) -> Column:
     code = account_code().cast("int")
     expr = F.when(code < 1100, F.lit("cash")).when(code >= 4000, F.lit("net_income"))

@@ -89,6 +89,11 @@ def invoice_settlement(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
     return jr.invoice_settlement(_gl(spark, data_dir), as_of)
 
 
+def cash_projection(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Expected cash of the next thirteen weeks."""
+    return jr.cash_projection(_gl(spark, data_dir), as_of)
+
+
 def month_end_postings(spark: SparkSession, data_dir: str, to_month=AS_OF_MONTH, out_dir: str | None = None) -> DataFrame:
     """Monthly postings of all schedule items.
 
@@ -421,3 +426,27 @@ SELECT account_code, CAST(coalesce(booked * sign, 0) AS DECIMAL(28,2)) AS journa
        CAST(coalesce(booked * sign, 0) - coalesce(b, 0) AS DECIMAL(28,2)) AS difference
 FROM own LEFT JOIN j ON code = account_code
 """
+
+CASH_PROJECTION_SQL = f"""
+WITH l AS (SELECT * FROM {_LINES} x WHERE posted <= DATE '2026-06-30'),
+cash AS (SELECT coalesce(sum(amount), 0) AS held,
+                CAST(coalesce(sum(CASE WHEN activity = 'operating' AND party_id IS NULL AND posted > DATE '2026-06-30' - 91 THEN amount END), 0) * 100 AS HUGEINT) AS c
+         FROM l WHERE code = '1000'),
+bal AS (SELECT party_id, -sum(amount) AS balance FROM l WHERE code = '2000' AND party_id IS NOT NULL GROUP BY 1),
+bills AS (SELECT party_id, coalesce(due_date, posted) AS due, -amount AS amt,
+                 sum(-amount) OVER (PARTITION BY party_id ORDER BY posted DESC, entry_id DESC, line_no DESC ROWS UNBOUNDED PRECEDING) AS upto
+          FROM l WHERE code = '2000' AND party_id IS NOT NULL AND amount < 0),
+parts AS (SELECT coalesce(due_date, posted) AS due, open_amount AS inflow, 0 AS outflow FROM ({INVOICE_SETTLEMENT_SQL})
+          UNION ALL SELECT due, 0, greatest(least(amt, balance - upto + amt), 0) FROM bills JOIN bal USING (party_id)),
+w AS (SELECT k AS week, coalesce(sum(inflow), 0) AS collections, coalesce(sum(outflow), 0) AS vendor_payments
+      FROM range(1, 14) r(k) LEFT JOIN parts ON due <= DATE '2026-06-30' + CAST(7 * k AS INTEGER)
+                                            AND (k = 1 OR due > DATE '2026-06-30' + CAST(7 * k - 7 AS INTEGER)) GROUP BY 1),
+n AS (SELECT *, {cents_half_up_sql("c", "13")} AS other_operating FROM w, cash),
+t AS (SELECT *, collections - vendor_payments + other_operating AS net,
+             held + sum(collections - vendor_payments + other_operating) OVER (ORDER BY week) AS closing FROM n)
+SELECT CAST(week AS INTEGER) AS week, DATE '2026-06-30' + CAST(7 * week AS INTEGER) AS week_end, CAST(closing - net AS DECIMAL(28,2)) AS opening,
+       CAST(collections AS DECIMAL(28,2)) AS collections, CAST(vendor_payments AS DECIMAL(28,2)) AS vendor_payments,
+       CAST(other_operating AS DECIMAL(28,2)) AS other_operating, CAST(net AS DECIMAL(28,2)) AS net,
+       CAST(closing AS DECIMAL(28,2)) AS closing, row_number() OVER (ORDER BY closing, week) = 1 AS lowest
+FROM t
+"""

@@ -75,6 +75,7 @@ CASES = [
     (A.fixed_asset_summary, A.FIXED_ASSET_SUMMARY_SQL),
     (A.debt_maturity, A.DEBT_MATURITY_SQL),
     (A.invoice_settlement, A.INVOICE_SETTLEMENT_SQL),
+    (A.cash_projection, A.CASH_PROJECTION_SQL),
     (A.month_end_postings, A.MONTH_END_POSTINGS_SQL),
     (A.subledger_reconciliation, A.SUBLEDGER_RECONCILIATION_SQL),
     (S.account_balances_stream, S.ACCOUNT_BALANCES_SQL),
