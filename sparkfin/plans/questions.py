@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkfin.operators import ledger as led
 from sparkfin.operators import questions as qs
 from sparkfin.operators import revenue as rev
-from sparkfin.session import use_utc
+from sparkfin.session import ensure_checkpoint_dir, use_utc
 from sparkfin.sources.tables import read_table
 
 
@@ -35,17 +35,19 @@ def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue = read_table(spark, data_dir, "account_revenue").select("user_id", "month", "month_revenue")
     ledger = read_table(spark, data_dir, "product_ledger")
     tagged = qs.question_intents(questions)
-    monthly = rev.month_revenue(revenue, ledger)
-    active = (rev.revenue_rows(revenue).groupBy(F.col("rev_month").alias("month"))
-              .agg(F.count_distinct(F.when(F.col("month_revenue") > 0, F.col("user_id"))).alias("active_customers")))
+    ensure_checkpoint_dir(spark)
+    # One row per month, used for several figures: the accounts are counted once.
+    totals = rev.account_totals(revenue).checkpoint()
+    monthly = rev.month_revenue_from_totals(totals, ledger)
+    active = totals.select("month", "active_customers")
     ledger_monthly = led.monthly_pnl_totals(ledger)
     categories = led.detail_revenue(ledger).groupBy("month", led.CATEGORY).agg(F.sum(led.VALUE).alias("revenue"))
     asked = tagged.select(F.trunc("asked_on", "month").alias("asked_month")).distinct()
-    positive = (rev.revenue_rows(revenue).filter(F.col("month_revenue") > 0)
-                .groupBy("user_id", "rev_month").agg(F.sum("month_revenue").alias("revenue")))
+    paid = rev.revenue_rows(revenue).filter(F.col("month_revenue") > 0)
+    partitions = rev.partitions_for(paid)
     # Each account-month counts toward the three asked months after it: an equi-join, no range join.
-    spread = positive.select("user_id", "revenue", F.explode(F.array(
-        *[F.add_months("rev_month", k) for k in (1, 2, 3)])).alias("asked_month"))
+    spread = rev.summed_account_months(paid, partitions).select("user_id", "rev_month", "revenue").repartition(partitions, "user_id").select(
+        "user_id", "revenue", F.explode(F.array(*[F.add_months("rev_month", k) for k in (1, 2, 3)])).alias("asked_month"))
     # Asked months are bounded by the calendar, so they are broadcast.
     window = spread.join(F.broadcast(asked), "asked_month", "left_semi")
     per = window.groupBy("asked_month", "user_id").agg(F.sum("revenue").alias("revenue"))
