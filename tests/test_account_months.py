@@ -28,3 +28,15 @@ def test_summed_account_months_stay_in_small_partitions(spark, monkeypatch):
     for m in range(1, 13):
         assert (totals[m]["account_value"], totals[m]["customers"]) == (sum(range(400)) + 400 * m - 500, 400)
         assert totals[m]["active_customers"] == 400
+
+
+def test_typed_account_months_stay_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(rev, "ROWS_PER_PARTITION", 200)
+    types = spark.createDataFrame([(u, "VARIABLE" if u % 2 else None) for u in range(400)] + [(1, "VARIABLE"), (2, "BASE"), (3, "BASE")],
+                                  "user_id bigint, rev_type string")
+    revenue = made_up_revenue(spark)
+    assert fullest_partition(rev.typed_account_months(revenue, types)) < 400
+    january = {r["revenue_type"]: (r["revenue"], r["account_count"]) for r in rev.revenue_by_type(revenue, types, "2025-01-01").collect()
+               if r["month"].month == 1}
+    # Accounts 1 and 2 are listed twice with one type, so their revenue counts twice; account 3 has two types.
+    assert january == {"BASE": (sum(range(0, 400, 2)) + 200 - 500 + 3 + 4, 201), "VARIABLE": (sum(range(1, 400, 2)) + 200 + 2, 200)}
