@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,16 @@ def test_a_very_long_cell_is_parsed():
 def test_range_bounds_keep_their_decimals(spark):
     df = spark.createDataFrame([(Decimal("999.99"),), (Decimal("1000.00"),)], "amount decimal(18,2)")
     assert [r[0] for r in apply_filters(df, [("amount", "gt", 999.995)]).collect()] == [Decimal("1000.00")]
+
+
+def test_parsed_records_leave_in_small_batches():
+    # Made-up uploads: 30 files of 1,500 rows and one of 5,000.
+    sizes = [1_500] * 30 + [5_000]
+    n = len(sizes)
+    batch = pa.RecordBatch.from_pydict({
+        "upload_id": list(range(n)), "content": ["a,b\n" + "1,x\n" * size for size in sizes], "dataset_id": ["d"] * n, "source_file": ["f"] * n,
+        "uploaded_at": [dt.datetime(2025, 1, 1)] * n, "import_mode": ["append"] * n, "has_header": [True] * n})
+    out = list(uploads._parse_batches(iter([batch])))
+    assert max(b.num_rows for b in out) <= 2_000
+    assert sum(b.num_rows for b in out) == sum(sizes) + n
+    assert [r for b in out for r in b["row_no"].to_pylist()] == [r for size in sizes for r in range(size + 1)]
