@@ -46,7 +46,7 @@ def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = rev.revenue_rows(revenue).filter(F.col("month_revenue") > 0)
     partitions = rev.partitions_for(paid)
     # Each account-month counts toward the three asked months after it: an equi-join, no range join.
-    spread = rev.summed_account_months(paid, partitions).select("user_id", "rev_month", "revenue").repartition(partitions, "user_id").select(
+    spread = rev.summed_account_months(paid, partitions).select(
         "user_id", "revenue", F.explode(F.array(*[F.add_months("rev_month", k) for k in (1, 2, 3)])).alias("asked_month"))
     # Asked months are bounded by the calendar, so they are broadcast.
     window = spread.join(F.broadcast(asked), "asked_month", "left_semi")
