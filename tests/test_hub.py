@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkfin.operators import datasets as ds
 from sparkfin.sources import datasets as store
+from sparkfin.sources import uploads as upload_files
 from sparkfin.sources.tables import HUB_UPLOADS
 from sparkfin.sources.uploads import cells, parse_uploads
 from sparkfin.streaming import imports
@@ -47,6 +48,15 @@ def test_csv_parsing_edge_cases(spark):
     assert preview == {3: (None, [], 0), 4: (None, ["a", "b"], 0)}
 
 
+def test_uploads_are_dealt_out_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(upload_files, "BYTES_PER_PARTITION", 500)
+    up = uploads(spark, [(k, k, "append", True, "a,b\n" + f"{k},x\n" * 20) for k in range(100)]).coalesce(1)
+    files = parse_uploads(up).where("row_no = 1").select("upload_id", F.col("cells")[0].alias("cell"), F.spark_partition_id().alias("part")).collect()
+    assert sorted((r["upload_id"], r["cell"]) for r in files) == [(k, str(k)) for k in range(100)]
+    parts = [r["part"] for r in files]
+    assert max(parts.count(p) for p in parts) <= 30
+
+
 def build(spark, rows, all_update=False):
     rec = parse_uploads(uploads(spark, rows))
     return ds.build_dataset(rec, maps(spark), "ds_t", "posting_date", all_update=all_update, fields=FIELDS)
