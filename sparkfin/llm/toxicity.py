@@ -27,6 +27,8 @@ SLOTS = 1 << 20
 STEM_BYTES = 5
 #: A chain holds at most so many words; longer documents are tagged chain by chain.
 CHAIN = 128
+#: So many chains are worked on at a time, which bounds the memory of training and scoring.
+CHAINS_AT_ONCE = 512
 
 
 @dataclass
@@ -59,9 +61,18 @@ def chains(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def forward_backward(evidence: np.ndarray, moves: np.ndarray, place: np.ndarray, lengths: np.ndarray):
     """Each word's probability of being toxic, and the expected number of moves between states.
 
-    ``evidence`` is the log-odds of toxic against clean from the word alone. All chains advance
-    together, one position at a time.
+    ``evidence`` is the log-odds of toxic against clean from the word alone.
     """
+    marginal, expected = np.empty(len(place)), np.zeros((2, 2))
+    for first in range(0, len(lengths), CHAINS_AT_ONCE):
+        here = slice(*np.searchsorted(place, [first * CHAIN, (first + CHAINS_AT_ONCE) * CHAIN]))
+        marginal[here], moved = _some_chains(evidence[here], moves, place[here] - first * CHAIN, lengths[first:first + CHAINS_AT_ONCE])
+        expected += moved
+    return marginal, expected
+
+
+def _some_chains(evidence: np.ndarray, moves: np.ndarray, place: np.ndarray, lengths: np.ndarray):
+    """``forward_backward`` of a few chains, which advance together, one position at a time."""
     grid = np.zeros(len(lengths) * CHAIN)
     grid[place] = evidence
     odds = np.exp(np.clip(grid.reshape(-1, CHAIN).T, -30, 30))
@@ -135,8 +146,7 @@ def token_labels(toxic: np.ndarray, row: np.ndarray, slots: list[np.ndarray], ke
     counted[kept] = True
     n = np.maximum(np.bincount(toxic[kept], minlength=2), 1)
     min_documents = max(3, round(min_share * n[1]))
-    seen = np.unique(np.concatenate(
-        [(row.astype(np.int64) * len(slots) + k) * SLOTS + slot for k, slot in enumerate(slots)]))
+    seen = np.concatenate([np.unique((row.astype(np.int64) * len(slots) + k) * SLOTS + slot) for k, slot in enumerate(slots)])
     at, key = seen // (len(slots) * SLOTS), seen % (len(slots) * SLOTS)
     at, key = at[counted[at]], key[counted[at]]
     bad = toxic[at] == 1
@@ -179,15 +189,17 @@ def fit_tagger(documents: DataFrame, labels: DataFrame, max_toxic: int = 1000, m
     y = token_labels(toxic, row, [whole, stem], kept)
     balanced = np.isin(row, np.concatenate([np.flatnonzero(toxic == 1), np.flatnonzero(toxic == 0)[:toxic.sum()]]))
     whole, stem, y, row = whole[balanced], stem[balanced], y[balanced], row[balanced]
+    slots, used = np.unique(np.concatenate([whole, stem]), return_inverse=True)  # other slots keep weight 0
+    whole, stem = used[:len(whole)], used[len(whole):]
     place, lengths = chains(row)
     follows = np.flatnonzero(place % CHAIN > 0)
     seen = np.bincount(y[follows - 1] * 2 + y[follows], minlength=4).reshape(2, 2)
-    weights, scale, bias, moves = np.zeros(SLOTS), np.full(SLOTS, 1e-8), -6.0, np.zeros((2, 2))
+    weights, scale, bias, moves = np.zeros(len(slots)), np.full(len(slots), 1e-8), -6.0, np.zeros((2, 2))
     bias_scale, move_scale = 1e-8, np.full((2, 2), 1e-8)
     for _ in range(steps):  # gradient ascent on the conditional likelihood, with per-weight step sizes
         p, expected = forward_backward(weights[whole] + weights[stem] + bias, moves, place, lengths)
         miss = y - p
-        grad = np.bincount(whole, miss, SLOTS) + np.bincount(stem, miss, SLOTS) - penalty * weights
+        grad = np.bincount(whole, miss, len(slots)) + np.bincount(stem, miss, len(slots)) - penalty * weights
         scale += grad**2
         weights += grad / np.sqrt(scale)
         bias_scale += miss.sum() ** 2
@@ -195,7 +207,8 @@ def fit_tagger(documents: DataFrame, labels: DataFrame, max_toxic: int = 1000, m
         step = (seen - expected) - penalty * moves
         move_scale += step**2
         moves += 0.1 * step / np.sqrt(move_scale)
-    return Tagger(weights.astype(np.float32), float(bias), moves)
+    tagger.weights[slots] = weights
+    return Tagger(tagger.weights, float(bias), moves)
 
 
 def tag_toxicity(documents: DataFrame, tagger: Tagger, threshold: float = 0.5) -> DataFrame:
