@@ -177,39 +177,46 @@ def common_strings(symbols: np.ndarray, length: int) -> np.ndarray:
     """For each place, the number of its interval: places with equal ``length`` next symbols share one.
 
     ``symbols`` are byte values plus one, with 0 after each text. Places whose string occurs once get
-    -1. Intervals grow by one preceding symbol per round, and single places drop out.
+    -1. Sorting tells the suffixes apart by prefixes of doubling length; the last prefix no longer than
+    ``length`` gives the first intervals. These grow by one preceding symbol per round, and single
+    places drop out.
     """
     n = len(symbols)
+    depth = min(7, length)
     padded = np.concatenate([symbols.astype(np.uint64), np.zeros(8, np.uint64)])
     rank = np.zeros(n, np.uint64)
-    for k in range(7):
+    for k in range(depth):
         rank = (rank << np.uint64(9)) | padded[k:n + k]
-    depth = 7
-    while True:  # sort the suffixes by prefixes of doubling length
-        order = np.argsort(rank, kind="stable")
-        rank_of = np.empty(n, np.int64)
-        rank_of[order] = np.cumsum(_heads(rank[order]))
-        if depth >= length:
-            break
-        follow = np.zeros(n, np.int64)
-        follow[:n - depth] = rank_of[depth:]
-        rank, depth = (rank_of.astype(np.uint64) << np.uint64(32)) | follow.astype(np.uint64), depth * 2
+    order = np.argsort(rank)
+    head = _heads(rank[order])
+    known, start = depth, head
+    while depth < length:  # only suffixes that are still alike have to be sorted further
+        known, start = depth, head
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(head)
+        alike = np.flatnonzero(~(head & np.append(head[1:], True)))
+        place = order[alike]
+        follow = np.where(place + depth < n, rank[np.minimum(place + depth, n - 1)], 0)
+        both = (rank[place] << 32) | follow
+        by = np.argsort(both)
+        order[alike] = place[by]
+        head = head.copy()
+        head[alike] = _heads(both[by])
+        depth *= 2
     inverse = np.empty(n, np.int32)
     inverse[order] = np.arange(n, dtype=np.int32)
-    after = inverse[np.minimum(order + 1, n - 1)]  # where the suffix without its first symbol stands
-    first = _heads(symbols[order])
-    interval = np.cumsum(first, dtype=np.int32)
-    places = np.flatnonzero(symbols[order] > 0)
-    interval[symbols[order] == 0] = 0  # no string runs over the end of its text
-    for _ in range(length - 1):
-        follow = interval[after[places]]
+    ends = np.append(0, np.cumsum(symbols == 0))
+    whole = ends[np.minimum(order + known, n)] == ends[order]  # no string runs over the end of its text
+    interval = np.where(whole & ~(start & np.append(start[1:], True)), np.cumsum(start, dtype=np.int32), 0)
+    places = np.flatnonzero(interval)
+    after = inverse[np.minimum(order[places] + 1, n - 1)]  # where the suffix without its first symbol stands
+    for _ in range(length - known):
+        follow, within = interval[after], interval[places]
         new = np.ones(len(places), bool)
-        new[1:] = (np.diff(places) > 1) | first[places[1:]] | (follow[1:] != follow[:-1]) | (interval[places[1:]] != interval[places[:-1]])
-        alone = new & np.append(new[1:], True)
-        step = np.zeros(n, np.int32)
-        step[places] = np.where((follow == 0) | alone, 0, np.cumsum(new))
-        interval = step
-        places = places[interval[places] > 0]
+        new[1:] = (follow[1:] != follow[:-1]) | (within[1:] != within[:-1])
+        kept = (follow > 0) & ~(new & np.append(new[1:], True))
+        interval[places] = np.where(kept, np.cumsum(new), 0)
+        places, after = places[kept], after[kept]
     result = np.full(n, -1, np.int64)
     result[order[places]] = interval[places]
     return result
