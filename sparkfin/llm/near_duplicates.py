@@ -121,7 +121,8 @@ def edit_distances(a: list[np.ndarray], b: list[np.ndarray], band: int) -> np.nd
     for i in range(la.max() + 1):
         done = np.flatnonzero((la == i) & (abs(lb - la) <= band))
         result[done] = np.minimum(cost[done, (lb - la)[done] + band], band + 1)
-        if i == la.max():
+        # Costs never fall again, so pairs that are all too far apart need no further steps.
+        if i == la.max() or i % 32 == 31 and cost.min() > band:
             break
         step = cost + (left[:, i:i + 1] != right[:, i:i + width])
         np.minimum(step[:, :-1], cost[:, 1:] + 1, out=step[:, :-1])
@@ -133,10 +134,13 @@ def edit_distances(a: list[np.ndarray], b: list[np.ndarray], band: int) -> np.nd
     return result
 
 
-def similar(a: list[np.ndarray], b: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Whether the edit similarity (1 - distance / longer length) of each pair reaches ``threshold``."""
+def similar(a: list[np.ndarray], b: list[np.ndarray], threshold: float, lengths: np.ndarray | None = None) -> np.ndarray:
+    """Whether the edit similarity (1 - distance / longer length) of each pair reaches ``threshold``.
+
+    Pairs without their common start and end need ``lengths``, the longer length of each whole pair.
+    """
     longest = np.array([max(len(x), len(y), 1) for x, y in zip(a, b)])
-    allowed = np.floor((1 - threshold) * longest + 1e-9).astype(int)
+    allowed = np.floor((1 - threshold) * (longest if lengths is None else lengths) + 1e-9).astype(int)
     result = np.zeros(len(a), bool)
     open_ = []
     for k, (x, y) in enumerate(zip(a, b)):

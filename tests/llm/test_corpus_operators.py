@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from sparkfin.llm import decontamination, language, packing, quality, toxicity, url_filter, vector_search
 from sparkfin.llm.near_duplicates import near_duplicate_groups, signatures
-from sparkfin.llm.repeated_lines import repeated_lines, without_repeated_lines
+from sparkfin.llm.repeated_lines import lines_with_centres, repeated_lines, sketched_lines, without_repeated_lines
 from sparkfin.llm.repeated_passages import context_rows, crowded_anchors, repeated_spans, without_spans
 
 TEXT = "doc_id long, text string, group_id string"
@@ -171,6 +171,24 @@ def test_short_and_unspaced_lines_are_compared(spark):
     assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0, 1, 2], 3: [0]}
 
 
+def test_lines_that_share_a_key_by_chance_are_not_carried_on(spark):
+    """Made-up SimHashes that agree on two blocks only; two of them are alike but not like the smallest name."""
+    pick = random.Random(8)
+    rows = [(k, (pick.getrandbits(37) << 26) + 5, list(range(-8 * k - 8, -8 * k))) for k in range(20)]
+    rows += [(20, rows[7][1] ^ (1 << 40), list(range(-168, -160)))]
+    met = lines_with_centres(spark.createDataFrame(rows, "name long, simhash long, outer array<long>"), 3).where("key = 5 * 8192").collect()
+    assert {(r.name, r.centre, r.close, r.crowded) for r in met} == {(7, 0, False, True), (20, 0, False, True)}
+
+
+def test_near_copies_of_one_line_are_each_compared_with_few_others(spark):
+    """Made-up copies of one line, each with another word changed."""
+    words = sentences(61, 40).split()
+    rows = [(k, " ".join([*words[:k % 40], f"new{k}", *words[k % 40 + 1:]])) for k in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert lines_with_centres(sketched_lines(documents, 10), 12).select("name", "centre").distinct().count() <= 18 * 600
+    assert {r.doc_id for r in repeated_lines(documents).collect()} == set(range(1, 600))
+
+
 def test_url_cascade_is_exact(spark):
     hosts = [f"h{k}.example.net" for k in range(3000)]
     rows = spark.createDataFrame([(h,) for h in [*hosts, None, ""]], "host string")
